@@ -58,7 +58,7 @@ EVAL_CTE = PREPARED_CTE + ",\n" + TRUTH_CTE + """,
 eval AS (
   SELECT p.comment_id, p.forum_id, p.clean_text, CAST(t.truth AS DOUBLE) AS label,
          CAST(len(list_filter(string_split(p.clean_text, ' '),
-                              x -> list_contains(""" + LEXICON_LIST + """, x))) AS DOUBLE) AS score
+                              lambda x: list_contains(""" + LEXICON_LIST + """, x))) AS DOUBLE) AS score
   FROM prepared p JOIN truth t ON p.comment_id = t.comment_id
   WHERE t.truth IS NOT NULL),
 scored AS (SELECT *, CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM eval)"""

@@ -83,7 +83,7 @@ def _norm(v):
     if v is pd.NaT or v is pd.NA:
         return None
     if hasattr(v, "isoformat"):
-        return v.isoformat()
+        return pd.Timestamp(v).isoformat()
     return v
 
 
