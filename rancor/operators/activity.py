@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rancor.operators.versions import latest_versions
+
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -103,20 +105,31 @@ def reply_to_flagged(flagged: DataFrame, flag: str = "flag") -> DataFrame:
             .withColumn("share", F.col("flagged_replies") / F.col("replies")))
 
 
-def repeated_bodies(latest: DataFrame, k: int = 50, min_comments: int = 2,
+def repeated_bodies(comments: DataFrame, k: int = 50, min_comments: int = 2,
                     placeholders: tuple[str, ...] = ("[deleted]", "[removed]")) -> DataFrame:
-    """Bodies posted verbatim by at least ``min_comments`` comments, top ``k``.
-
-    Distinct authors are counted in two steps, first per (body, author) and
-    then per body, so spam posted by many accounts is spread over tasks
-    instead of landing in the one task that owns its body.
+    """Bodies posted verbatim by at least ``min_comments`` latest comments, top ``k``.
+
+    Bodies are compared by their SHA-256, computed map-side, so neither the
+    latest-version shuffle nor the counting shuffles carry comment text.
+    Distinct authors are counted per (body, author) first and then per body,
+    so spam posted by many accounts is spread over tasks.  Only the text of
+    bodies that repeat is fetched, by a second scan semi-joined on their
+    hashes.
     """
-    rows = latest.where(F.col("body").isNotNull() & ~F.col("body").isin(*placeholders))
-    per_author = rows.groupBy("body", "author").agg(F.count(F.lit(1)).alias("n"))
-    per_body = per_author.groupBy("body").agg(
-        F.sum("n").cast("bigint").alias("comments"),
-        F.count("author").alias("authors"))
-    return (per_body.where(F.col("comments") >= min_comments)
+    usable = F.col("body").isNotNull() & ~F.col("body").isin(*placeholders)
+    digest = F.sha2(F.col("body"), 256)
+    hashed = comments.select("comment_id", "retrieved_on", "author",
+                             F.when(usable, digest).alias("body_hash"))
+    latest = latest_versions(hashed).where(F.col("body_hash").isNotNull())
+    per_author = latest.groupBy("body_hash", "author").agg(F.count(F.lit(1)).alias("n"))
+    repeated = (per_author.groupBy("body_hash")
+                .agg(F.sum("n").cast("bigint").alias("comments"), F.count("author").alias("authors"))
+                .where(F.col("comments") >= min_comments))
+    texts = (comments.where(usable).select(digest.alias("body_hash"), "body")
+             .join(repeated.select("body_hash"), "body_hash", "left_semi")
+             .groupBy("body_hash").agg(F.min("body").alias("body")))
+    return (repeated.join(texts, "body_hash")
+            .select("body", "comments", "authors")
             .orderBy(F.col("comments").desc(), F.col("body")).limit(k))
 
 

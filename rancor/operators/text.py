@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rancor.functions import text as tx
+from rancor.operators.versions import latest_versions
 
 TOKEN_MODES = ("words", "space", "char")
 
@@ -34,6 +35,22 @@ def prepare_comments(latest: DataFrame, body: str = "body",
     return prepared
 
 
+def prepare_latest(comments: DataFrame, keep: tuple[str, ...] = ("comment_id", "forum_id", "created_utc"),
+                   key: str = "comment_id", order: str = "retrieved_on", body: str = "body") -> DataFrame:
+    """Prepared rows straight from raw comment rows: latest version, usable text.
+
+    Text is cleaned on the map side, before the latest-version shuffle, and
+    only ``clean_text`` (not ``body``) travels through it.  The non-blank
+    filter then sits above the window and reads the column, so the cleaning
+    regexes run once per row; a filter directly over the cleaning projection
+    would be pushed below it by the optimizer and evaluate them twice.
+    """
+    cols = list(dict.fromkeys([*keep, key, order]))
+    cleaned = comments.select(*cols, tx.strip_whitespace(tx.clean_text(body)).alias("clean_text"))
+    latest = latest_versions(cleaned, key, order)
+    return latest.where(F.length("clean_text") > 0).select(*keep, "clean_text")
+
+
 def tokenize(df: DataFrame, mode: str = "words", text: str = "clean_text",
              out: str = "tokens") -> DataFrame:
     """Add ``out``: ``words`` (whitespace runs, default), ``space`` (every single

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rancor.operators import activity as act
 from rancor.operators import threads
-from rancor.operators.text import prepare_comments
+from rancor.operators.text import prepare_latest
 from rancor.operators.validation import with_problem
 from rancor.plans import corpus
 from rancor.plans.sql_common import FLAGGED_CTE, LATEST_CTE
@@ -112,7 +112,7 @@ FROM ends"""
 
 def repeated_bodies(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The ``k`` bodies posted verbatim by the most comments (at least two)."""
-    return act.repeated_bodies(corpus.latest(spark, folder), k)
+    return act.repeated_bodies(tables.comments(spark, folder), k)
 
 
 REPEATED_BODIES_SQL = "WITH " + LATEST_CTE + """
@@ -143,8 +143,10 @@ def approx_distinct_authors_per_forum(spark: SparkSession, folder: str) -> DataF
 
 def comment_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per forum: prepared comments and approximate 50th/90th/99th percentile lengths."""
-    rows = prepare_comments(corpus.latest(spark, folder), keep=("comment_id", "forum_id", "body"))
-    return act.length_quantiles(rows, F.char_length("body"))
+    # The length is taken map-side, so the shuffle carries a number, not the body.
+    comments = tables.comments(spark, folder).withColumn("body_length", F.char_length("body"))
+    rows = prepare_latest(comments, keep=("comment_id", "forum_id", "body_length"))
+    return act.length_quantiles(rows, F.col("body_length"))
 
 
 def validate_comments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

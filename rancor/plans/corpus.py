@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rancor.operators import annotations as an
 from rancor.operators import labeling as lb
-from rancor.operators.text import prepare_comments
+from rancor.operators.text import prepare_latest
 from rancor.operators.versions import latest_versions
 from rancor.sources import tables
 
@@ -27,7 +27,7 @@ def latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared(spark: SparkSession, folder: str,
              keep: Sequence[str] = ("comment_id", "forum_id", "created_utc")) -> DataFrame:
-    return prepare_comments(latest(spark, folder), keep=tuple(keep))
+    return prepare_latest(tables.comments(spark, folder), keep=tuple(keep))
 
 
 def flagged(spark: SparkSession, folder: str,

@@ -8,6 +8,8 @@ saturate into ties at 0 or 1.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -91,24 +93,32 @@ def train_toxicity_model(spark: SparkSession, folder: str, model_path: str | Non
                          overwrite: bool = True) -> DataFrame:
     """Fit on 'train' rows, save the whole model, report split sizes and hold-out AUC."""
     model_path = model_path or f"{job_folder(spark, 'model')}/toxicity"
-    rows = labelled_rows(spark, folder)
-    model = clf.fit_classifier(_part(rows, "train"))
-    model_io.save_model(model, model_path, overwrite=overwrite)
-    train_rows, test_rows = _split_counts(rows)
-    auc = _auc_value(clf.score(model, _part(rows, "test"), keep=("comment_id", "label")))
+    # Read three times (fit, split sizes, hold-out scores): computed once.
+    rows = labelled_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = clf.fit_classifier(_part(rows, "train"))
+        model_io.save_model(model, model_path, overwrite=overwrite)
+        train_rows, test_rows = _split_counts(rows)
+        auc = _auc_value(clf.score(model, _part(rows, "test"), keep=("comment_id", "label")))
+    finally:
+        rows.unpersist()
     return spark.createDataFrame([(train_rows, test_rows, auc)],
                                  "train_rows bigint, test_rows bigint, test_auc double")
 
 
 def evaluation_report(model, test: DataFrame) -> dict:
     """Counts, accuracy, weighted metrics and AUC of a model on labelled rows."""
-    scored = clf.score(model, test, keep=("comment_id", "label"))
-    m = mx.metrics_from_counts(mx.confusion_counts(scored)).first()
+    scored = clf.score(model, test, keep=("comment_id", "label")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = mx.metrics_from_counts(mx.confusion_counts(scored)).first()
+        auc = _auc_value(scored)
+    finally:
+        scored.unpersist()
     return {
         "test_rows": m["rows"], "tn": m["tn"], "fp": m["fp"], "fn": m["fn"], "tp": m["tp"],
         "accuracy": m["accuracy"], "weighted_precision": m["weighted_precision"],
         "weighted_recall": m["weighted_recall"], "weighted_f1": m["weighted_f1"],
-        "auc": _auc_value(scored),
+        "auc": auc,
     }
 
 
@@ -197,12 +207,15 @@ def model_roundtrip(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def train_on_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """Train on human truth instead of keyword labels; report hold-out quality."""
-    rows = truth_rows(spark, folder)
-    train_rows, test_rows = _split_counts(rows)
-    test = _part(rows, "test")
-    positives = test.where(F.col("label") == 1.0).count()
-    model = clf.fit_classifier(_part(rows, "train"))
-    auc = _auc_value(clf.score(model, test, keep=("comment_id", "label")))
+    rows = truth_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train_rows, test_rows = _split_counts(rows)
+        test = _part(rows, "test")
+        positives = test.where(F.col("label") == 1.0).count()
+        model = clf.fit_classifier(_part(rows, "train"))
+        auc = _auc_value(clf.score(model, test, keep=("comment_id", "label")))
+    finally:
+        rows.unpersist()
     return spark.createDataFrame([(train_rows, test_rows, positives, auc)],
                                  "train_rows bigint, test_rows bigint, test_positives bigint, test_auc double")
 
@@ -227,23 +240,28 @@ def tune_regularization(spark: SparkSession, folder: str, folds: int = 3,
     """Cross-validated AUC of each regularisation setting on the 'train' comments.
 
     Labels are the human truth.  Folds come from a key hash, so they do not
-    depend on partitioning.  One row per setting: ``reg_param,
+    depend on partitioning.  Term counts are hashed once up front (hashing is
+    stateless); IDF and the classifier are refitted inside every fold so no
+    fold sees its own held-out rows.  One row per setting: ``reg_param,
     elastic_net_param, mean_auc, chosen`` (the best setting is chosen).
     """
     rows = truth_rows(spark, folder)
     train = _part(rows, "train").select(
         "clean_text", "label", (md5_draw(F.col("comment_id"), "fold") % folds).cast("int").alias("fold"))
     clf.check_two_classes(train)
-    pipeline = clf.classifier_pipeline()
-    lr = pipeline.getStages()[-1]
+    full = clf.classifier_pipeline().getStages()
+    hashed = Pipeline(stages=full[:2]).fit(train).transform(train).select("term_counts", "label", "fold")
+    idf, lr = full[2], full[3]
     grid = (ParamGridBuilder().addGrid(lr.regParam, list(reg_params))
             .addGrid(lr.elasticNetParam, list(elastic_nets)).build())
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, numFolds=folds, foldCol="fold",
-                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
-                        parallelism=2)
-    train = train.persist()
-    fitted = cv.fit(train)
-    train.unpersist()
+    cv = CrossValidator(estimator=Pipeline(stages=[idf, lr]), estimatorParamMaps=grid, numFolds=folds,
+                        foldCol="fold", parallelism=4,
+                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0))
+    hashed = hashed.persist()
+    try:
+        fitted = cv.fit(hashed)
+    finally:
+        hashed.unpersist()
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     out = [(float(p[lr.regParam]), float(p[lr.elasticNetParam]), float(m), i == best)
            for i, (p, m) in enumerate(zip(grid, fitted.avgMetrics))]

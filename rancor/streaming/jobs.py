@@ -7,6 +7,11 @@ again with the same checkpoint resumes where it stopped; offsets, state and
 sink commits are in the checkpoint and the output, so a restart loses and
 repeats nothing.
 
+State lives in the session's state store; for large state (one entry per
+comment) configure ``spark.sql.streaming.stateStore.providerClass`` to
+Spark's RocksDB provider, which keeps state on local disk instead of the
+executor heap.
+
 Sinks are either Spark's file sink (exactly-once appends recorded in the
 sink's own log) or a keyed merge per micro-batch (:func:`merge_into`), which
 replaces rows by key with the running values a stateful aggregate emits and
@@ -36,9 +41,14 @@ def _append_files(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
+# Result tables of streaming aggregates hold one row per forum (and hour),
+# far fewer than the comments, so a few merge buckets suffice.
+RESULT_BUCKETS = 16
+
+
 def _merge_updates(df: DataFrame, out: str, checkpoint: str, keys: list[str]) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, out, batch, keys)
+        merge_into(batch.sparkSession, out, batch, keys, buckets=RESULT_BUCKETS)
 
     return (df.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint)
