@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rancor.functions import text as tx
-from rancor.operators.versions import latest_versions
+from rancor.operators.versions import latest_versions, spread_small_input
 
 TOKEN_MODES = ("words", "space", "char")
 
@@ -46,7 +46,7 @@ def prepare_latest(comments: DataFrame, keep: tuple[str, ...] = ("comment_id", "
     would be pushed below it by the optimizer and evaluate them twice.
     """
     cols = list(dict.fromkeys([*keep, key, order]))
-    cleaned = comments.select(*cols, tx.strip_whitespace(tx.clean_text(body)).alias("clean_text"))
+    cleaned = spread_small_input(comments).select(*cols, tx.strip_whitespace(tx.clean_text(body)).alias("clean_text"))
     latest = latest_versions(cleaned, key, order)
     return latest.where(F.length("clean_text") > 0).select(*keep, "clean_text")
 

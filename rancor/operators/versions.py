@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 BUCKET_COLUMN = "key_bucket"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task, which
+    would then do all of the text work alone.  Such inputs are dealt
+    round-robin over the cores first (no key, so no skew); inputs that already
+    split into enough partitions are returned unchanged and cost no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def latest_versions(df: DataFrame, key: str = "comment_id",
                     order: str = "retrieved_on") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, nulls oldest."""
@@ -84,6 +98,44 @@ def merge_into(spark: SparkSession, table_path: str, updates: DataFrame,
            .parquet(table_path))
 
 
+def add_into(spark: SparkSession, table_path: str, deltas: DataFrame, keys: Sequence[str],
+             values: Sequence[str], batch_id: int, buckets: int = 16) -> None:
+    """Add ``deltas`` (one row per key) to the counts stored at ``table_path``.
+
+    Each stored row remembers the last batch added to it (``applied_batch``);
+    a replayed batch whose delta a row already holds leaves that row alone,
+    so re-running a batch after a partial write adds nothing twice.  Only the
+    hash buckets the deltas touch are rewritten.
+    """
+    key_cols = [F.col(k) for k in keys]
+    bucket = key_bucket(F.struct(*key_cols) if len(keys) > 1 else key_cols[0], buckets)
+    batch = deltas.select(*keys, *values).withColumn(BUCKET_COLUMN, bucket)
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path)
+        touched = batch.select(BUCKET_COLUMN).distinct()
+        # At most `buckets` rows: a proven bound, so broadcasting is safe.
+        stored = stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+        s, d = stored.alias("s"), batch.alias("d")
+        cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys] + \
+               [F.col(f"s.{BUCKET_COLUMN}") == F.col(f"d.{BUCKET_COLUMN}")]
+        joined = s.join(d, cond, "full_outer")
+        done = F.coalesce(F.col("s.applied_batch") >= F.lit(batch_id), F.lit(False))
+        merged = joined.select(
+            *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],
+            *[F.when(done | F.col(f"d.{v}").isNull(), F.col(f"s.{v}"))
+               .otherwise(F.coalesce(F.col(f"s.{v}"), F.lit(0)) + F.col(f"d.{v}")).alias(v) for v in values],
+            F.when(F.col("d." + BUCKET_COLUMN).isNull(), F.col("s.applied_batch"))
+             .otherwise(F.greatest(F.coalesce(F.col("s.applied_batch"), F.lit(-1)), F.lit(batch_id)))
+             .alias("applied_batch"),
+            F.coalesce(F.col(f"s.{BUCKET_COLUMN}"), F.col(f"d.{BUCKET_COLUMN}")).alias(BUCKET_COLUMN))
+    else:
+        merged = batch.withColumn("applied_batch", F.lit(batch_id))
+    (merged.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BUCKET_COLUMN)
+           .parquet(table_path))
+
+
 def _latest_by(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
     return (df.withColumn("_version_rank", F.row_number().over(w))

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from rancor.operators import annotations as an
 from rancor.operators import labeling as lb
 from rancor.operators.text import prepare_latest
-from rancor.operators.versions import latest_versions
+from rancor.operators.versions import latest_versions, spread_small_input
 from rancor.sources import tables
 
 
 def latest(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_versions(tables.comments(spark, folder))
+    return latest_versions(spread_small_input(tables.comments(spark, folder)))
 
 
 def prepared(spark: SparkSession, folder: str,

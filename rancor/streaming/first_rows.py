@@ -1,76 +1,79 @@
-"""First row per key of a stream, in arrival order, with bounded work per key.
-
-Spark's streaming ``dropDuplicates`` keeps an arbitrary row among several of
-one key in the same micro-batch.  Here the rows of a key are grouped per
-micro-batch (``applyInPandasWithState``); the earliest by arrival position is
-emitted unless the key's state says one was emitted before, and the state
-then remembers the key.  State is one boolean per key in the state store, so
-restarts from the checkpoint neither lose nor repeat a first row.
-
-With ``event_time`` rows older than the watermark are dropped, and the
-state of a key expires once the watermark passes the emitted row's event time
-plus ``delay``; later rows of that key are late by then and are dropped too,
-so state stays bounded.
+"""First row per key of a stream, in arrival order, kept in the JVM state store.
+
+A streaming aggregate keyed by comment keeps, per key, the minimum of
+``struct(arrival, values...)``: the first-arriving row's values, because the
+arrival position leads the struct.  It also keeps the largest arrival seen.
+In update mode every micro-batch emits the keys it touched; a key is new in
+the batch exactly when its first row arrived after everything earlier
+batches read.  :class:`NewKeys` tracks that boundary: after each batch it
+records the batch's largest arrival in a small log keyed by batch id, so a
+replayed batch reads the same boundary and selects the same new keys.
+
+Only the values a job needs (a flag, a score, a few columns) are kept in
+state, never comment text.  With an event-time column among the keys and a
+watermark on it, Spark drops late rows and evicts the state of keys older
+than the watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rancor.operators.versions import path_exists
 from rancor.streaming.sources import ARRIVAL_COLUMNS
 
-STATE_SCHEMA = "emitted boolean"
-
-
-def _epoch_millis(ts: pd.Series) -> pd.Series:
-    ts = pd.to_datetime(ts)
-    if ts.dt.tz is None:
-        ts = ts.dt.tz_localize("UTC")
-    return (ts - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(milliseconds=1)
-
-
-def _emit_first(columns: list[str], event_time: str | None, delay_ms: int):
-    order = list(ARRIVAL_COLUMNS)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        if event_time is not None:
-            millis = _epoch_millis(rows[event_time])
-            rows = rows[millis >= state.getCurrentWatermarkMs()]
-            if rows.empty:
-                return
-        first = rows.sort_values(order, kind="stable").head(1)
-        state.update((True,))
-        if event_time is not None:
-            state.setTimeoutTimestamp(int(_epoch_millis(first[event_time]).iloc[0]) + delay_ms)
-        yield first[columns]
-
-    return step
-
-
-def first_rows(stream: DataFrame, key: str, columns: list[str],
-               event_time: str | None = None, delay_ms: int = 0) -> DataFrame:
-    """The earliest-arriving row of each ``key`` (``columns`` only).
-
-    ``stream`` must carry the arrival columns of :func:`comment_stream` and,
-    with ``event_time``, a watermark on that column.
+ARRIVAL_TYPES = ("bigint", "string", "bigint")
+
+
+def _arrival() -> Column:
+    return F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS])
+
+
+def first_row_updates(stream: DataFrame, keys: Sequence[str], values: Sequence[Column | str]) -> DataFrame:
+    """Streaming aggregate: per key, ``first`` (struct of arrival and values) and ``last_arrival``.
+
+    ``stream`` must carry the arrival columns of :func:`comment_stream`.
+    Run it in update output mode.
     """
-    schema = T.StructType([stream.schema[c] for c in columns])
-    timeout = GroupStateTimeout.EventTimeTimeout if event_time else GroupStateTimeout.NoTimeout
-    return stream.groupBy(key).applyInPandasWithState(
-        _emit_first(columns, event_time, delay_ms), schema, STATE_SCHEMA, "append", timeout)
+    cols = [F.col(v) if isinstance(v, str) else v for v in values]
+    return stream.groupBy(*keys).agg(
+        F.min(F.struct(_arrival().alias("arrival"), *cols)).alias("first"),
+        F.max(_arrival()).alias("last_arrival"))
+
+
+class NewKeys:
+    """Select, in each micro-batch, the keys whose first row arrived in that batch."""
+
+    def __init__(self, log_path: str):
+        self.log_path = log_path.rstrip("/")
+
+    def _boundary(self, spark: SparkSession, batch_id: int):
+        if batch_id == 0:
+            return None
+        path = f"{self.log_path}/batch_id={batch_id - 1}"
+        if not path_exists(spark, path):
+            raise RuntimeError(f"arrival log has no entry for batch {batch_id - 1} at {path}")
+        return spark.read.parquet(path).first()["boundary"]
+
+    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """New keys of this batch, with ``first`` flattened to columns; records the boundary."""
+        spark = batch.sparkSession
+        before = self._boundary(spark, batch_id)
+        latest = batch.agg(F.max("last_arrival").alias("m")).first()["m"]
+        boundary = latest if before is None or (latest is not None and latest > before) else before
+        fresh = batch if before is None else batch.where(
+            F.col("first.arrival") > F.struct(*[F.lit(v).cast(t).alias(c) for c, v, t in
+                                                zip(ARRIVAL_COLUMNS, before, ARRIVAL_TYPES)]))
+        self._record = (spark, batch_id, boundary)
+        return fresh.select(*[c for c in batch.columns if c not in ("first", "last_arrival")], "first.*") \
+            .drop("arrival")
+
+    def commit(self) -> None:
+        """Record the batch's boundary; call after the batch's output is written."""
+        spark, batch_id, boundary = self._record
+        schema = "boundary struct<_arrival_time: bigint, _arrival_file: string, _arrival_row: bigint>"
+        (spark.createDataFrame([(boundary,)], schema).coalesce(1)
+              .write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}"))

@@ -26,15 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rancor.functions import text as tx
 from rancor.operators import classifier as clf
-from rancor.operators.versions import merge_into, read_merged
+from rancor.operators.activity import utc_hour_start
+from rancor.operators.versions import add_into, merge_into, read_merged
 from rancor.sources import models as model_io
 from rancor.sources.tables import COMMENTS_SCHEMA
-from rancor.streaming.first_rows import first_rows
+from rancor.streaming.first_rows import NewKeys, first_row_updates
 from rancor.streaming.sources import body_flag, comment_stream
 
-DAY_MS = 24 * 3600 * 1000
-
-
 def _append_files(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     return (df.writeStream.format("parquet").outputMode("append")
             .option("path", out).option("checkpointLocation", checkpoint)
@@ -85,22 +83,51 @@ def forum_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
     return read_merged(spark, out).select("forum_id", "rows", "null_bodies", "flagged")
 
 
-def _hourly(first: DataFrame) -> DataFrame:
-    counts = first.withColumn("flag", body_flag()).groupBy(
-        "forum_id", F.window("created_utc", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("comments"), F.count_if(F.col("flag") == 1.0).alias("flagged"))
-    return counts.select("forum_id", F.col("w.start").alias("window_start"), "comments", "flagged")
+FIRST_ROW_VALUES = ["forum_id", "author", "created_utc"]
+
+
+def _first_row_job(spark: SparkSession, stream: DataFrame, keys: list[str], values: list,
+                   checkpoint: str, handle) -> StreamingQuery:
+    """Run ``handle(new_first_rows, batch_id)`` on the keys first seen in each micro-batch."""
+    updates = first_row_updates(stream, keys, values)
+    tracker = NewKeys(f"{checkpoint.rstrip('/')}/first-row-arrivals")
+    staged = f"{checkpoint.rstrip('/')}/first-row-batch"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (arrival boundary, new keys); writing it once
+        # to the checkpoint folder avoids recomputing the stateful aggregate.
+        batch.write.mode("overwrite").parquet(staged)
+        rows = batch.sparkSession.read.parquet(staged)
+        handle(tracker.select(rows, batch_id), batch_id)
+        tracker.commit()
+
+    return (updates.writeStream.outputMode("update").foreachBatch(each)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def _append_batch(rows: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id``; a replay replaces it."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
 
 
-FIRST_ROW_COLUMNS = ["comment_id", "forum_id", "author", "body", "created_utc"]
+def _hourly_handler(out: str):
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        counts = fresh.groupBy("forum_id", utc_hour_start(F.col("created_utc")).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("comments"), F.count_if(F.col("flag") == 1.0).alias("flagged"))
+        add_into(fresh.sparkSession, out, counts, ["forum_id", "window_start"], ["comments", "flagged"],
+                 batch_id, buckets=RESULT_BUCKETS)
+    return handle
 
 
 def hourly_flag_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
     """Hourly comments and flagged comments per forum, each comment counted by its first row."""
-    stream = comment_stream(spark, source, max_files)
-    first = first_rows(stream, "comment_id", FIRST_ROW_COLUMNS)
-    _drain(_merge_updates(_hourly(first), out, checkpoint, ["forum_id", "window_start"]))
+    stream = comment_stream(spark, source, max_files).withColumn("flag", body_flag())
+    query = _first_row_job(spark, stream, ["comment_id"], ["forum_id", "created_utc", "flag"],
+                           checkpoint, _hourly_handler(out))
+    _drain(query)
     return read_merged(spark, out).select("forum_id", "window_start", "comments", "flagged")
 
 
@@ -108,25 +135,15 @@ def hourly_flag_counts_watermarked(spark: SparkSession, source: str, out: str, c
                                    max_files: int | None = None, delay: str = "24 hours") -> DataFrame:
     """As :func:`hourly_flag_counts` with bounded state.
 
-    Rows more than ``delay`` behind the latest event time seen in earlier
-    micro-batches may be dropped; first-row state and window state older
-    than the watermark are released.
+    The first-row state is keyed by comment and posting time with a watermark
+    ``delay`` behind the latest posting time seen: rows later than that are
+    dropped and a comment's state is released once the watermark passes its
+    posting time.  Hourly counts live in the result table, not in state.
     """
-    stream = comment_stream(spark, source, max_files).withWatermark("created_utc", delay)
-    first = first_rows(stream, "comment_id", FIRST_ROW_COLUMNS, event_time="created_utc", delay_ms=DAY_MS)
-    counts = _hourly(first.withWatermark("created_utc", delay))
-    # Spark refuses a stateful operator after one with an event-time timeout,
-    # because in general the first may emit rows the second treats as late.
-    # Here it cannot: the first-row operator drops rows older than the
-    # watermark before emitting, and the window aggregate filters with the same
-    # watermark, so the check is lifted for starting this query only.
-    key = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        query = _merge_updates(counts, out, checkpoint, ["forum_id", "window_start"])
-    finally:
-        spark.conf.set(key, previous)
+    stream = (comment_stream(spark, source, max_files).withColumn("flag", body_flag())
+              .withWatermark("created_utc", delay))
+    query = _first_row_job(spark, stream, ["comment_id", "created_utc"], ["forum_id", "flag"],
+                           checkpoint, _hourly_handler(out))
     _drain(query)
     return read_merged(spark, out).select("forum_id", "window_start", "comments", "flagged")
 
@@ -134,21 +151,35 @@ def hourly_flag_counts_watermarked(spark: SparkSession, source: str, out: str, c
 def keyword_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
                    max_files: int | None = None) -> DataFrame:
     """One alert per comment whose first row the lexicon flags."""
-    stream = comment_stream(spark, source, max_files)
-    first = first_rows(stream, "comment_id", FIRST_ROW_COLUMNS)
-    alerts = first.where(body_flag() == 1.0).select("comment_id", "forum_id", "author", "created_utc")
-    _drain(_append_files(alerts, out, checkpoint))
+    stream = comment_stream(spark, source, max_files).withColumn("flag", body_flag())
+
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        alerts = fresh.where(F.col("flag") == 1.0).select("comment_id", "forum_id", "author", "created_utc")
+        _append_batch(alerts, out, batch_id)
+
+    _drain(_first_row_job(spark, stream, ["comment_id"], [*FIRST_ROW_VALUES, "flag"], checkpoint, handle))
     return spark.read.parquet(out).select("comment_id", "forum_id", "author", "created_utc")
 
 
 def score_stream(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
                  max_files: int | None = None) -> DataFrame:
-    """Score each comment's first row with a saved model (loaded once) as it arrives."""
+    """Score each comment's first row with a saved model (loaded once) as it arrives.
+
+    Every arriving row is scored before the first-row state, so the state
+    holds two numbers per comment instead of its text; comments whose first
+    row is blank after cleaning are not scored.
+    """
     model = model_io.load_model(model_path)
-    stream = comment_stream(spark, source, max_files)
-    first = first_rows(stream, "comment_id", ["comment_id", "body"])
-    prepared = first.select("comment_id", tx.strip_whitespace(tx.clean_text("body")).alias("clean_text")) \
-        .where(F.length("clean_text") > 0)
-    scored = clf.score(model, prepared).select("comment_id", "probability", "prediction")
-    _drain(_append_files(scored, out, checkpoint))
+    stream = comment_stream(spark, source, max_files).withColumn(
+        "clean_text", tx.strip_whitespace(tx.clean_text("body")))
+    arrival = ["_arrival_time", "_arrival_file", "_arrival_row"]
+    scored = clf.score(model, stream.withColumn("clean_text", F.coalesce("clean_text", F.lit(""))),
+                       keep=("comment_id", *arrival, (F.length("clean_text") > 0).alias("usable")))
+
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        _append_batch(fresh.where("usable").select("comment_id", "probability", "prediction"), out, batch_id)
+
+    query = _first_row_job(spark, scored, ["comment_id"], ["usable", "probability", "prediction"],
+                           checkpoint, handle)
+    _drain(query)
     return spark.read.parquet(out).select("comment_id", "probability", "prediction")

@@ -2,8 +2,8 @@
 
 Files are taken oldest first (by modification time), ``max_files`` per
 micro-batch.  Each row carries its arrival position as three columns read
-from the file metadata (modification time, path, row index), which order rows
-exactly as they arrived, also within one micro-batch.
+from the file metadata (modification time in microseconds, path, row index),
+which order rows exactly as they arrived, also within one micro-batch.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def comment_stream(spark: SparkSession, source: str, max_files: int | None = Non
     if with_arrival:
         stream = stream.select(
             "*",
-            F.col("_metadata.file_modification_time").alias("_arrival_time"),
+            F.unix_micros(F.col("_metadata.file_modification_time")).alias("_arrival_time"),
             F.col("_metadata.file_path").alias("_arrival_file"),
             F.col("_metadata.row_index").alias("_arrival_row"))
     return stream
