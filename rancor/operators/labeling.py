@@ -71,10 +71,12 @@ def label_by_lists(prepared: DataFrame, lists: dict[str, list[str]],
     Each list is an array literal tested with ``arrays_overlap``: no join, no
     shuffle, one pass over the comments.
     """
-    tokens = tx.tokenize_words(text)
+    tokens = F.col("_tokens")
     entries = [F.struct(F.lit(name).alias("list_name"),
                         lx.keyword_label(tokens, terms).alias("label"))
                for name, terms in sorted(lists.items())]
     if not entries:
         return prepared.sparkSession.createDataFrame([], f"{key} bigint, list_name string, label double")
-    return prepared.select(key, F.inline(F.array(*entries)))
+    # Tokenize once in a projection; every list then tests the same array.
+    words = prepared.select(key, tx.tokenize_words(text).alias("_tokens"))
+    return words.select(key, F.inline(F.array(*entries)))
