@@ -76,6 +76,27 @@ SELECT link_id, count(*) AS comments, count(*) FILTER (WHERE flag = 1.0) AS flag
 FROM flagged GROUP BY link_id"""
 
 
+def weekly_flag_rate_by_forum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forum and posting week (Monday, UTC): comments, flagged comments, flag rate.
+
+    Shows how the keyword flag moves over time in each community; one
+    aggregate with map-side combining, then the ratio.
+    """
+    flagged = corpus.flagged(spark, folder, ["comment_id", "forum_id", "created_utc"])
+    day = act.utc_day(F.col("created_utc"))
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    return (flagged.groupBy("forum_id", week.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("comments"), F.count_if(F.col("flag") == 1.0).alias("flagged"))
+            .withColumn("flag_rate", F.col("flagged") / F.col("comments")))
+
+
+WEEKLY_FLAG_RATE_SQL = "WITH " + FLAGGED_CTE + """
+SELECT forum_id, CAST(date_trunc('week', CAST(timezone('UTC', created_utc) AS DATE)) AS DATE) AS week_start,
+       count(*) AS comments, count(*) FILTER (WHERE flag = 1.0) AS flagged,
+       (count(*) FILTER (WHERE flag = 1.0))::DOUBLE / count(*) AS flag_rate
+FROM flagged GROUP BY 1, 2"""
+
+
 def reply_to_flagged(spark: SparkSession, folder: str) -> DataFrame:
     """How often replies are flagged, by whether the comment they answer is flagged."""
     return act.reply_to_flagged(corpus.flagged(spark, folder, ["comment_id", "parent_id"]))

@@ -16,7 +16,7 @@ from rancor.operators import activity as act
 from rancor.operators import annotations as an
 from rancor.operators import metrics as mx
 from rancor.plans import corpus
-from rancor.plans.sql_common import EVAL_CTE, LEXICON_LIST, TRUTH_CTE
+from rancor.plans.sql_common import EVAL_CTE, LEXICON_LIST, PREPARED_CTE, TRUTH_CTE
 from rancor.sources import tables
 
 
@@ -202,3 +202,26 @@ SELECT w.term, count(s.comment_id) AS matched, count(s.comment_id) FILTER (WHERE
             ELSE (count(s.comment_id) FILTER (WHERE s.label = 1))::DOUBLE / count(s.comment_id) END AS precision
 FROM words w LEFT JOIN scored s ON list_contains(string_split(s.clean_text, ' '), w.term)
 GROUP BY w.term"""
+
+
+def annotation_coverage_by_forum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forum: prepared comments, those with a human truth, and the covered share.
+
+    Tells where the keyword labels can be checked against people and where
+    more annotation is needed.  Truth is one row per comment, so the join is
+    keyed and balanced; the forum aggregate combines map-side.
+    """
+    known = corpus.truth(spark, folder).where(F.col("truth").isNotNull()).select(
+        "comment_id", F.lit(True).alias("_known"))
+    rows = corpus.prepared(spark, folder, ["comment_id", "forum_id"]).join(known, "comment_id", "left")
+    return (rows.groupBy("forum_id")
+            .agg(F.count(F.lit(1)).alias("comments"), F.count("_known").alias("annotated"))
+            .withColumn("coverage", F.col("annotated") / F.col("comments")))
+
+
+ANNOTATION_COVERAGE_SQL = "WITH " + PREPARED_CTE + ",\n" + TRUTH_CTE + """
+SELECT p.forum_id, count(*) AS comments, count(t.comment_id) AS annotated,
+       count(t.comment_id)::DOUBLE / count(*) AS coverage
+FROM prepared p LEFT JOIN (SELECT comment_id FROM truth WHERE truth IS NOT NULL) t
+  ON p.comment_id = t.comment_id
+GROUP BY p.forum_id"""

@@ -32,6 +32,8 @@ CASES = [
     (activity.repeated_bodies, activity.REPEATED_BODIES_SQL),
     (activity.late_arrivals, activity.LATE_ARRIVALS_SQL),
     (activity.validate_comments, activity.VALIDATE_COMMENTS_SQL),
+    (activity.weekly_flag_rate_by_forum, activity.WEEKLY_FLAG_RATE_SQL),
+    (evaluation.annotation_coverage_by_forum, evaluation.ANNOTATION_COVERAGE_SQL),
 ]
 
 
