@@ -36,7 +36,8 @@ def prepare_comments(latest: DataFrame, body: str = "body",
 
 
 def prepare_latest(comments: DataFrame, keep: tuple[str, ...] = ("comment_id", "forum_id", "created_utc"),
-                   key: str = "comment_id", order: str = "retrieved_on", body: str = "body") -> DataFrame:
+                   key: str = "comment_id", order: str = "retrieved_on", body: str = "body",
+                   max_rows: int | None = None) -> DataFrame:
     """Prepared rows straight from raw comment rows: latest version, usable text.
 
     Text is cleaned on the map side, before the latest-version shuffle, and
@@ -44,11 +45,16 @@ def prepare_latest(comments: DataFrame, keep: tuple[str, ...] = ("comment_id", "
     filter then sits above the window and reads the column, so the cleaning
     regexes run once per row; a filter directly over the cleaning projection
     would be pushed below it by the optimizer and evaluate them twice.
+    ``max_rows`` optionally keeps only the first rows by ``key``; it is off by
+    default.
     """
     cols = list(dict.fromkeys([*keep, key, order]))
     cleaned = spread_small_input(comments).select(*cols, tx.strip_whitespace(tx.clean_text(body)).alias("clean_text"))
     latest = latest_versions(cleaned, key, order)
-    return latest.where(F.length("clean_text") > 0).select(*keep, "clean_text")
+    prepared = latest.where(F.length("clean_text") > 0)
+    if max_rows is not None:
+        prepared = prepared.orderBy(key).limit(max_rows)
+    return prepared.select(*keep, "clean_text")
 
 
 def tokenize(df: DataFrame, mode: str = "words", text: str = "clean_text",

@@ -10,6 +10,12 @@ States still open after ``ceil(log2 N) + 2`` rounds lie on or lead into a
 loop.  The state table is checkpointed every round (reliable checkpoint in
 the shared checkpoint folder), which cuts the lineage and lets a lost
 executor recompute one round, not all of them.
+
+Each round shuffles two narrow tables (id, ancestor, steps, stop): the open
+rows by ancestor and the state by id.  Both sides are shuffled on purpose:
+when one comment is the ancestor of a large share of all rows, adaptive
+execution can then split that hot key over several tasks (skew join), which
+it cannot do against an unshuffled side.
 """
 
 from __future__ import annotations
