@@ -9,6 +9,7 @@ from rancor.operators import activity as act
 from rancor.operators import threads
 from rancor.operators.text import prepare_latest
 from rancor.operators.validation import with_problem
+from rancor.operators.versions import spread_small_input
 from rancor.plans import corpus
 from rancor.plans.sql_common import FLAGGED_CTE, LATEST_CTE
 from rancor.sources import tables
@@ -133,7 +134,7 @@ FROM ends"""
 
 def repeated_bodies(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The ``k`` bodies posted verbatim by the most comments (at least two)."""
-    return act.repeated_bodies(tables.comments(spark, folder), k)
+    return act.repeated_bodies(spread_small_input(tables.comments(spark, folder)), k)
 
 
 REPEATED_BODIES_SQL = "WITH " + LATEST_CTE + """
@@ -178,7 +179,7 @@ def validate_comments(spark: SparkSession, folder: str, out: str | None = None)
     rows: ``comment_id, retrieved_on, dump_month, problem``.
     """
     out = out or job_folder(spark, "validated")
-    tagged = with_problem(tables.comments(spark, folder), tables.forums(spark, folder))
+    tagged = with_problem(spread_small_input(tables.comments(spark, folder)), tables.forums(spark, folder))
     tagged.write.mode("overwrite").partitionBy("problem").parquet(f"{out}/tagged")
     stored = spark.read.parquet(f"{out}/tagged")
     stored.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rancor.operators.validation import with_problem
-from rancor.operators.versions import merge_into, read_merged
+from rancor.operators.versions import merge_into, read_merged, spread_small_input
 from rancor.sources.tables import COMMENT_COLUMNS, COMMENTS_SCHEMA, read_parquet
 
 INGEST_SCHEMA = T.StructType(COMMENTS_SCHEMA.fields + [
@@ -37,7 +37,7 @@ def ingest_dumps(spark: SparkSession, paths: Sequence[str], forums: DataFrame, r
     Both tables are partitioned by ``dump_month``; a quarantined row keeps its
     ``problem``.  Returns the valid rows read back (16 columns).
     """
-    raw = scan_corpus(spark, paths)
+    raw = spread_small_input(scan_corpus(spark, paths))
     tagged = with_problem(raw, forums).withColumn(
         "table", F.when(F.col("problem").isNull(), F.lit("comments")).otherwise(F.lit("quarantine")))
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
