@@ -27,9 +27,13 @@ def prepare_comments(latest: DataFrame, body: str = "body",
     clean to ``deleted``).  ``max_rows`` optionally caps the output to the
     first rows by ``order_key``; it is off by default.
     """
-    prepared = (latest.where(F.col(body).isNotNull())
-                .select(*keep, tx.strip_whitespace(tx.clean_text(body)).alias("clean_text"))
-                .where(F.length("clean_text") > 0))
+    # The cleaned text is wrapped in a one-element array, filtered by its length
+    # and emitted with inline: the cleaning regexes run once per row.  A plain
+    # filter over the cleaning projection would be pushed below it by the
+    # optimizer and evaluate them a second time.
+    cleaned = F.array(F.struct(tx.strip_whitespace(tx.clean_text(body)).alias("clean_text")))
+    usable = F.filter(cleaned, lambda c: F.length(c["clean_text"]) > 0)
+    prepared = latest.where(F.col(body).isNotNull()).select(*keep, F.inline(usable))
     if max_rows is not None:
         prepared = prepared.orderBy(order_key).limit(max_rows)
     return prepared
