@@ -12,7 +12,8 @@ the shared checkpoint folder), which cuts the lineage and lets a lost
 executor recompute one round, not all of them.
 
 Each round shuffles two narrow tables (id, ancestor, steps, stop): the open
-rows by ancestor and the state by id.  Both sides are shuffled on purpose:
+rows by ancestor and the state by id, and writes only the open rows' new
+states.  Both sides of the join are shuffled on purpose:
 when one comment is the ancestor of a large share of all rows, adaptive
 execution can then split that hot key over several tasks (skew join), which
 it cannot do against an unshuffled side.
@@ -41,11 +42,21 @@ def _initial_state(links: DataFrame) -> DataFrame:
     )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def reply_depth(latest: DataFrame, partitions: int | None = None) -> DataFrame:
     """``comment_id, depth, root_comment_id, reaches_top`` for every comment.
 
     ``latest`` must hold one row per ``comment_id`` with its ``parent_id``.
-    Looping chains give null depth and root and ``reaches_top`` false.
+    Looping chains give null depth and root and ``reaches_top`` false.  Rows
+    whose chain has stopped never change again, so each round checkpoints
+    only the rows that were still open; lookups read the union of the pieces
+    written so far.
     """
     spark = latest.sparkSession
     checkpoint_root(spark)
@@ -54,20 +65,22 @@ def reply_depth(latest: DataFrame, partitions: int | None = None) -> DataFrame:
     state = _initial_state(links).repartition(parts, "comment_id").checkpoint(eager=True)
     n = state.count()
     max_rounds = math.ceil(math.log2(max(n, 1) + 1)) + 2
+    closed = [state.where(F.col("stop").isNotNull())]
+    open_rows = state.where(F.col("stop").isNull())
     for _ in range(max_rounds):
-        if state.where(F.col("stop").isNull()).limit(1).count() == 0:
+        if open_rows.limit(1).count() == 0:
             break
-        lookup = state.select(F.col("comment_id").alias("anc"), F.col("anc").alias("_anc2"),
-                              F.col("steps").alias("_steps2"), F.col("stop").alias("_stop2"))
-        open_rows = state.where(F.col("stop").isNull()).join(lookup, "anc")
-        stepped = open_rows.select(
+        lookup = _union([*closed, open_rows]).select(
+            F.col("comment_id").alias("anc"), F.col("anc").alias("_anc2"),
+            F.col("steps").alias("_steps2"), F.col("stop").alias("_stop2"))
+        stepped = open_rows.join(lookup, "anc").select(
             "comment_id", F.col("_anc2").alias("anc"),
             (F.col("steps") + F.col("_steps2")).alias("steps"), F.col("_stop2").alias("stop"))
-        closed = state.where(F.col("stop").isNotNull())
-        state = (closed.unionByName(stepped)
-                 .repartition(parts, "comment_id").checkpoint(eager=True))
+        stepped = stepped.checkpoint(eager=True)
+        closed.append(stepped.where(F.col("stop").isNotNull()))
+        open_rows = stepped.where(F.col("stop").isNull())
     done = F.col("stop").isNotNull()
-    return state.select(
+    return _union([*closed, open_rows]).select(
         "comment_id",
         F.when(done, F.col("steps")).cast("int").alias("depth"),
         F.when(done, F.col("anc")).alias("root_comment_id"),
