@@ -63,8 +63,9 @@ def ingest_distinct(spark: SparkSession, source: str, out: str, checkpoint: str,
                     max_files: int | None = None) -> DataFrame:
     """Append each distinct comment row once: exact repeats dropped however far apart.
 
-    Rows equal in ``comment_id, retrieved_on`` are copies by the table's
-    contract, so the dedupe state holds only those two columns per row.
+    The comments table guarantees that rows equal in ``comment_id,
+    retrieved_on`` are copies, so the dedupe state holds only those two
+    columns per row.
     """
     stream = comment_stream(spark, source, max_files, with_arrival=False)
     _drain(_append_files(stream.dropDuplicates(["comment_id", "retrieved_on"]), out, checkpoint))
