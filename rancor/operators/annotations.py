@@ -10,7 +10,10 @@ def latest_votes(annotations: DataFrame) -> DataFrame:
     """Valid votes (toxic 0 or 1), the latest per (comment, annotator).
 
     ``max_by`` over a fixed-width pair keeps this a hash aggregate with
-    map-side combining; rows tying on ``annotated_at`` are copies.
+    map-side combining; rows tying on ``annotated_at`` are copies.  Votes are
+    shuffled by (comment, annotator) and then, already combined, by comment:
+    one more shuffle of a small table than strictly needed, but a comment that
+    drew a huge number of votes is spread over tasks instead of landing in one.
     """
     valid = annotations.where(F.col("toxic").isin(0, 1))
     return (valid.groupBy("comment_id", "annotator_id")
