@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rancor.functions import text as tx
 from rancor.plans import activity, text
 from rancor.plans.sql_common import PREPARED_CTE, WS
+from rancor.sources.csv_io import read_text_csv, write_text_csv
 from tests.conftest import duck
 
 # Letters, the six whitespace characters, punctuation, a URL fragment and non-ASCII.
@@ -88,3 +91,19 @@ def test_char_tokens_drop_only_trailing_empties(spark, sf001):
         "tokens", "w"), "comment_id")
     bad = rows.where(F.filter("tokens", lambda t: t != "") != F.col("w"))
     assert bad.count() == 0
+
+
+# Made-up text built from the characters that break naive CSV handling.
+CSV_PIECES = ['"', "'", ",", "\\", "\n", "\r", "\r\n", "\t", "\x0b", " ", "a", "é", "☃", "\\N", '""', ";"]
+csv_texts = st.one_of(st.none(), st.lists(st.sampled_from(CSV_PIECES), max_size=12).map("".join))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(csv_texts, min_size=1, max_size=30))
+def test_csv_round_trip_is_lossless(spark, values):
+    schema = T.StructType([T.StructField("comment_id", T.LongType()), T.StructField("body", T.StringType())])
+    df = spark.createDataFrame(list(enumerate(values)), schema)
+    path = tempfile.mkdtemp(prefix="rancor-csv-", dir="/tmp") + "/c"
+    write_text_csv(df, path)
+    back = {r.comment_id: r.body for r in read_text_csv(spark, path, schema).collect()}
+    assert back == dict(enumerate(values))
