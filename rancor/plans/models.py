@@ -8,6 +8,8 @@ saturate into ties at 0 or 1.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -182,7 +184,7 @@ def score_new_comments(spark: SparkSession, folder: str, model_path: str | None
         F.col("dump_month") == month)
     scored = clf.score(model, rows, keep=("comment_id", "forum_id")).select(
         "comment_id", "forum_id", "probability", "prediction")
-    run = F.lit(job_folder(spark, "run").rsplit("/", 1)[-1])
+    run = F.lit(uuid.uuid4().hex)
     scored.withColumn("run_id", run).write.mode("append").partitionBy("run_id").parquet(f"{work}/predictions")
     stored = spark.read.parquet(f"{work}/predictions")
     return stored.where(F.col("run_id") == run).drop("run_id")
