@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +11,28 @@ from rancor.operators import features as fx
 from rancor.operators import labeling as lb
 from rancor.plans import corpus
 from rancor.sources import features_io
+from rancor.sources.features_io import explode_vector
 from rancor.sources.workspace import job_folder
 
 
+def _term_counts(prepared: DataFrame) -> DataFrame:
+    """Prepared rows with ``term_counts``, written once as a Parquet table.
+
+    Fitting IDF and applying it read the counts twice.  Writing them to the
+    shared work folder makes that one computation of the prepared rows
+    instead of two, cuts the lineage and survives the loss of an executor;
+    Parquet stores the sparse vectors column-wise.
+    """
+    spark = prepared.sparkSession
+    path = f"{job_folder(spark, 'term-counts')}/counts"
+    fx.hashing_tf().transform(fx.with_space_tokens(prepared)).drop("tokens").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _idf(counts: DataFrame):
+    return IDF(inputCol="term_counts", outputCol="features").fit(counts)
+
+
 def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
     """``comment_id, bucket, tf``: space tokens counted into 10,000 hash buckets."""
     return fx.hashed_tf(corpus.prepared(spark, folder, ["comment_id"]))
@@ -20,16 +40,15 @@ def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """``bucket, doc_freq, idf`` for all 10,000 buckets, fitted on every prepared comment."""
-    prepared = corpus.prepared(spark, folder, ["comment_id"])
-    n_docs = prepared.count()
-    return fx.idf_weights(fx.hashed_tf(prepared), n_docs)
+    counts = _term_counts(corpus.prepared(spark, folder, ["comment_id"]))
+    entries = explode_vector(counts, "term_counts", ["comment_id"], "bucket", "tf")
+    return fx.idf_weights(entries, counts.count())
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """``comment_id, bucket, value``: term counts times IDF, zero weights kept."""
-    prepared = corpus.prepared(spark, folder, ["comment_id"])
-    model = fx.fit_tfidf(prepared)
-    return fx.tfidf_entries(fx.apply_tfidf(model, prepared))
+    counts = _term_counts(corpus.prepared(spark, folder, ["comment_id"]))
+    return fx.tfidf_entries(_idf(counts).transform(counts))
 
 
 def bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,14 +56,17 @@ def bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return fx.bucket_collisions(corpus.prepared(spark, folder, ["comment_id"]))
 
 
-def featurize(prepared: DataFrame) -> DataFrame:
+def featurize(prepared: DataFrame, materialize: bool = True) -> DataFrame:
     """Labelled TF-IDF rows: ``comment_id, clean_text, label, features`` (sparse vector).
 
-    The label is the keyword flag; IDF is fitted on all the given rows.
+    The label is the keyword flag; IDF is fitted on all the given rows.  Pass
+    ``materialize=False`` when ``prepared`` is already a stored table, so the
+    term counts are not written once more.
     """
     labelled = lb.with_flag(prepared, out="label")
-    model = fx.fit_tfidf(labelled)
-    return fx.apply_tfidf(model, labelled).select("comment_id", "clean_text", "label", "features")
+    counts = (_term_counts(labelled) if materialize
+              else fx.hashing_tf().transform(fx.with_space_tokens(labelled)).drop("tokens"))
+    return _idf(counts).transform(counts).select("comment_id", "clean_text", "label", "features")
 
 
 def build_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -151,7 +151,8 @@ def toxicity_end_to_end(spark: SparkSession, folder: str, out: str | None = None
     out = out or job_folder(spark, "end-to-end")
     corpus.prepared(spark, folder).write.mode("overwrite").parquet(f"{out}/cleaned")
     cleaned = spark.read.parquet(f"{out}/cleaned")
-    features_io.write_features(featurize(cleaned.select("comment_id", "clean_text")), f"{out}/features")
+    features_io.write_features(featurize(cleaned.select("comment_id", "clean_text"), materialize=False),
+                               f"{out}/features")
     labelled = assign_split(with_flag(cleaned, out="label"))
     balance = class_balance(labelled, "label").first()
     train_rows, _ = _split_counts(labelled)
