@@ -10,6 +10,7 @@ from rancor.functions.lexicon import TOXIC_WORDS
 from rancor.operators import features as fx
 from rancor.operators import labeling as lb
 from rancor.plans import corpus
+from rancor.plans.sql_common import LEXICON_LIST, TERM_COUNTS_CTE, hash_bucket_ctes
 from rancor.sources import features_io
 from rancor.sources.features_io import explode_vector
 from rancor.sources.workspace import job_folder
@@ -116,3 +117,35 @@ def score_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
         "comment_id", margin.alias("margin")
     ).withColumn("probability", 1.0 / (1.0 + F.exp(-F.col("margin")))).withColumn(
         "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+
+
+HASHED_TF_SQL = "WITH " + TERM_COUNTS_CTE + "\nSELECT comment_id, bucket, tf FROM term_counts"
+
+IDF_WEIGHTS_SQL = "WITH " + TERM_COUNTS_CTE + "\nSELECT bucket, doc_freq, idf FROM idf"
+
+TFIDF_SQL = "WITH " + TERM_COUNTS_CTE + """
+SELECT t.comment_id, t.bucket, t.tf * i.idf AS value FROM term_counts t JOIN idf i ON t.bucket = i.bucket"""
+
+BUCKET_COLLISIONS_SQL = "WITH " + TERM_COUNTS_CTE + """
+SELECT bucket, count(*) AS distinct_tokens, list(token ORDER BY token) AS tokens
+FROM tok_bucketed GROUP BY bucket HAVING count(*) >= 2"""
+
+FEATURE_TABLE_SQL = "WITH " + TERM_COUNTS_CTE + """
+SELECT p.comment_id, p.clean_text,
+       CASE WHEN list_has_any(string_split(p.clean_text, ' '), """ + LEXICON_LIST + """) THEN 1.0 ELSE 0.0 END AS label,
+       list(t.bucket ORDER BY t.bucket) AS feature_buckets,
+       list(t.tf * i.idf ORDER BY t.bucket) AS feature_values
+FROM prepared p JOIN term_counts t ON p.comment_id = t.comment_id JOIN idf i ON t.bucket = i.bucket
+GROUP BY p.comment_id, p.clean_text"""
+
+FIXED_MODEL_SCORES_SQL = "WITH " + TERM_COUNTS_CTE + """,
+lexicon_words AS (SELECT unnest(""" + LEXICON_LIST + """) AS token),
+""" + hash_bucket_ctes("lexicon_words", "lex") + """,
+hits AS (
+  SELECT comment_id, sum(tf) AS h FROM term_counts
+  WHERE bucket IN (SELECT bucket FROM lex_bucketed) GROUP BY comment_id),
+m AS (SELECT p.comment_id, -2.0 + 1.5 * coalesce(h.h, 0.0) AS margin
+      FROM prepared p LEFT JOIN hits h ON p.comment_id = h.comment_id)
+SELECT comment_id, margin, 1.0 / (1.0 + exp(-margin)) AS probability,
+       CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM m"""

@@ -67,3 +67,66 @@ scored AS (SELECT *, CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END AS prediction FRO
 def split_draw(key_sql: str, seed: int) -> str:
     """Unsigned 32-bit draw from the first 8 hex digits of md5('<seed>:<key>')."""
     return f"CAST(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8)) AS BIGINT)"
+
+
+# --- hash buckets -------------------------------------------------------------
+# The buckets of HashingTF: MurmurHash3 x86 32-bit with seed 42 over the
+# token's bytes, read as a signed integer, non-negative remainder.  Cleaned
+# tokens are ASCII, so a character's code is its byte.  32-bit arithmetic is
+# done on UBIGINT and masked.
+
+_MASK = 4294967295
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) & {_MASK})"
+
+
+def _mix_k(k: str) -> str:
+    return f"(({_rotl(f'(({k}) * 3432918353) & {_MASK}', 15)} * 461845907) & {_MASK})"
+
+
+def _byte(t: str, pos: str) -> str:
+    return f"CAST(unicode(substr({t}, {pos}, 1)) AS UBIGINT)"
+
+
+def _block(t: str, i: str) -> str:
+    return " + ".join(f"({_byte(t, f'4 * {i} + {j + 1}')} << {8 * j})" for j in range(4))
+
+
+def hash_bucket_ctes(source: str, prefix: str = "hb", width: int = 10000) -> str:
+    """CTEs ending in ``<prefix>_bucketed(token, bucket)`` for the distinct tokens of ``source``."""
+    tail = " + ".join(f"(CASE WHEN n % 4 > {j} THEN {_byte('token', f'4 * (n // 4) + {j + 1}')} ELSE 0 END << {8 * j})"
+                      for j in range(3))
+    return f"""{prefix}_blocks AS (
+  SELECT token,
+         list_reduce(list_prepend(CAST(42 AS UBIGINT),
+                                  list_transform(range(0, length(token) // 4), lambda i: {_mix_k(_block('token', 'i'))})),
+                     lambda h, k: (({_rotl('xor(h, k)', 13)} * 5 + 3864292196) & {_MASK})) AS h0,
+         length(token) AS n
+  FROM (SELECT DISTINCT token FROM {source})),
+{prefix}_tail AS (
+  SELECT token, n, CASE WHEN n % 4 = 0 THEN h0 ELSE xor(h0, {_mix_k(tail)}) END AS h1 FROM {prefix}_blocks),
+{prefix}_f1 AS (SELECT token, xor(h1, CAST(n AS UBIGINT)) AS h FROM {prefix}_tail),
+{prefix}_f2 AS (SELECT token, (xor(h, h >> 16) * 2246822507) & {_MASK} AS h FROM {prefix}_f1),
+{prefix}_f3 AS (SELECT token, (xor(h, h >> 13) * 3266489909) & {_MASK} AS h FROM {prefix}_f2),
+{prefix}_f4 AS (SELECT token, xor(h, h >> 16) AS h FROM {prefix}_f3),
+{prefix}_bucketed AS (
+  SELECT token, CAST((((CASE WHEN h >= 2147483648 THEN CAST(h AS BIGINT) - 4294967296 ELSE CAST(h AS BIGINT) END)
+                       % {width}) + {width}) % {width} AS INTEGER) AS bucket
+  FROM {prefix}_f4)"""
+
+
+# Space tokens of prepared comments, their buckets and per-comment term counts.
+TERM_COUNTS_CTE = PREPARED_CTE + """,
+space_tokens AS (SELECT comment_id, unnest(string_split(clean_text, ' ')) AS token FROM prepared),
+""" + hash_bucket_ctes("space_tokens", "tok") + """,
+term_counts AS (
+  SELECT s.comment_id, b.bucket, CAST(count(*) AS DOUBLE) AS tf
+  FROM space_tokens s JOIN tok_bucketed b ON s.token = b.token
+  GROUP BY s.comment_id, b.bucket),
+idf AS (
+  SELECT CAST(r.range AS INTEGER) AS bucket, CAST(coalesce(d.doc_freq, 0) AS BIGINT) AS doc_freq,
+         ln(((SELECT count(*) FROM prepared) + 1.0) / (coalesce(d.doc_freq, 0) + 1.0)) AS idf
+  FROM range(10000) r
+  LEFT JOIN (SELECT bucket, count(*) AS doc_freq FROM term_counts GROUP BY bucket) d ON r.range = d.bucket)"""
