@@ -54,6 +54,15 @@ def tokenize_char(spark: SparkSession, folder: str) -> DataFrame:
     return tops.tokenize(corpus.prepared(spark, folder, ["comment_id"]), "char").select("comment_id", "tokens")
 
 
+CHAR_TOKENS_SQL = "WITH " + PREPARED_CTE + f""",
+parts AS (SELECT comment_id, regexp_split_to_array(lower(clean_text), '{WS}') AS a FROM prepared)
+SELECT comment_id,
+       CASE WHEN list_max(list_filter(range(1, len(a) + 1), lambda i: a[i] <> '')) IS NULL
+            THEN CAST([] AS VARCHAR[])
+            ELSE a[1:list_max(list_filter(range(1, len(a) + 1), lambda i: a[i] <> ''))] END AS tokens
+FROM parts"""
+
+
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """Word tokens without English stop words; order and repeats kept."""
     words = tops.tokenize(corpus.prepared(spark, folder, ["comment_id"]), "words")
@@ -134,6 +143,11 @@ def approx_top_tokens(spark: SparkSession, folder: str, k: int = 100) -> DataFra
     return tops.top_tokens(words, k)
 
 
+TOP_TOKENS_SQL = "WITH " + PREPARED_CTE + f""",
+t AS (SELECT unnest(regexp_extract_all(clean_text, '[^{WS[1:-1]}]+')) AS token FROM prepared)
+SELECT token, count(*) AS occurrences FROM t GROUP BY token ORDER BY occurrences DESC, token LIMIT 100"""
+
+
 def dedupe_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rows of the raw dumps: exact repeats once, differing re-crawls all kept."""
     return dedupe_rows(tables.comments(spark, folder))

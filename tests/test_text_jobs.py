@@ -12,6 +12,8 @@ CASES = [
     (jobs.prepare_comments, jobs.PREPARED_COMMENTS_SQL),
     (jobs.tokenize_words, jobs.WORD_TOKENS_SQL),
     (jobs.tokenize_space, jobs.SPACE_TOKENS_SQL),
+    (jobs.tokenize_char, jobs.CHAR_TOKENS_SQL),
+    (jobs.approx_top_tokens, jobs.TOP_TOKENS_SQL),
     (jobs.keyword_label, jobs.KEYWORD_LABELS_SQL),
     (jobs.keyword_label_by_list, jobs.LIST_LABELS_SQL),
     (jobs.toxic_comments, jobs.TOXIC_COMMENTS_SQL),
