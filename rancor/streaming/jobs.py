@@ -12,10 +12,14 @@ comment) configure ``spark.sql.streaming.stateStore.providerClass`` to
 Spark's RocksDB provider, which keeps state on local disk instead of the
 executor heap.
 
-Sinks are either Spark's file sink (exactly-once appends recorded in the
-sink's own log) or a keyed merge per micro-batch (:func:`merge_into`), which
-replaces rows by key with the running values a stateful aggregate emits and
-is therefore safe to replay.
+Sinks, all safe to replay:
+
+* Spark's file sink: exactly-once appends recorded in the sink's own log;
+* a keyed merge per micro-batch (:func:`merge_into`), replacing rows by key
+  with the running values a stateful aggregate emits;
+* per-batch partitions (``batch_id=N``) overwritten when a batch is replayed;
+* an additive merge (:func:`add_into`) whose rows remember the last batch
+  they absorbed, for counts of comments first seen in each batch.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from rancor.sources.tables import COMMENTS_SCHEMA
 from rancor.streaming.first_rows import NewKeys, first_row_updates
 from rancor.streaming.sources import body_flag, comment_stream
 
+
 def _append_files(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     return (df.writeStream.format("parquet").outputMode("append")
             .option("path", out).option("checkpointLocation", checkpoint)
