@@ -235,3 +235,15 @@ def test_odd_tables_run_through_core_jobs(spark, data_root):
     assert len(cells) == 4
     assert activity.reply_depth(spark, odd).count() == text.latest_comment_versions(spark, odd).count()
     assert not math.isnan(sum(r.flag_rate for r in activity.flag_rate_by_forum(spark, odd).collect()))
+
+
+def test_additive_merge_ignores_replayed_batches(spark, scratch):
+    from rancor.operators.versions import add_into
+    path = f"{scratch}/counts"
+    b0 = spark.createDataFrame([(1, "x", 2, 1), (2, "y", 1, 0)], "forum_id bigint, w string, comments bigint, flagged bigint")
+    b1 = spark.createDataFrame([(1, "x", 3, 0), (3, "z", 1, 1)], "forum_id bigint, w string, comments bigint, flagged bigint")
+    add_into(spark, path, b0, ["forum_id", "w"], ["comments", "flagged"], 0, buckets=4)
+    add_into(spark, path, b1, ["forum_id", "w"], ["comments", "flagged"], 1, buckets=4)
+    add_into(spark, path, b1, ["forum_id", "w"], ["comments", "flagged"], 1, buckets=4)
+    got = sorted((r.forum_id, r.w, r.comments, r.flagged) for r in read_merged(spark, path).collect())
+    assert got == [(1, "x", 5, 1), (2, "y", 1, 0), (3, "z", 1, 1)]
