@@ -2,7 +2,10 @@
 
 A streaming aggregate keyed by comment keeps, per key, the minimum of
 ``struct(arrival, values...)``: the first-arriving row's values, because the
-arrival position leads the struct.  It also keeps the largest arrival seen.
+arrival position leads the struct.  Arrival is ordered by the micro-batch's
+time first (Spark fixes it per batch and restores it on replay), then by the
+file's modification time, path and row index, so files sharing a
+modification time cannot reorder rows across batches.  It also keeps the largest arrival seen.
 In update mode every micro-batch emits the keys it touched; a key is new in
 the batch exactly when its first row arrived after everything earlier
 batches read.  :class:`NewKeys` tracks that boundary: after each batch it
@@ -25,11 +28,14 @@ from pyspark.sql import functions as F
 from rancor.operators.versions import path_exists
 from rancor.streaming.sources import ARRIVAL_COLUMNS
 
-ARRIVAL_TYPES = ("bigint", "string", "bigint")
+# Order of arrival: the micro-batch's own time (fixed per batch and restored
+# from the offset log on replay), then the file's time, path and row index.
+ORDER_COLUMNS = ("_batch_time", *ARRIVAL_COLUMNS)
+ORDER_TYPES = ("bigint", "bigint", "string", "bigint")
 
 
 def _arrival() -> Column:
-    return F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS])
+    return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
 
 
 def first_row_updates(stream: DataFrame, keys: Sequence[str], values: Sequence[Column | str]) -> DataFrame:
@@ -39,6 +45,9 @@ def first_row_updates(stream: DataFrame, keys: Sequence[str], values: Sequence[C
     Run it in update output mode.
     """
     cols = [F.col(v) if isinstance(v, str) else v for v in values]
+    # The batch time is taken in a projection: aggregate arguments must be
+    # deterministic, and within one micro-batch it is a constant.
+    stream = stream.withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
     return stream.groupBy(*keys).agg(
         F.min(F.struct(_arrival().alias("arrival"), *cols)).alias("first"),
         F.max(_arrival()).alias("last_arrival"))
@@ -66,7 +75,7 @@ class NewKeys:
         boundary = latest if before is None or (latest is not None and latest > before) else before
         fresh = batch if before is None else batch.where(
             F.col("first.arrival") > F.struct(*[F.lit(v).cast(t).alias(c) for c, v, t in
-                                                zip(ARRIVAL_COLUMNS, before, ARRIVAL_TYPES)]))
+                                                zip(ORDER_COLUMNS, before, ORDER_TYPES)]))
         self._record = (spark, batch_id, boundary)
         return fresh.select(*[c for c in batch.columns if c not in ("first", "last_arrival")], "first.*") \
             .drop("arrival")
@@ -74,6 +83,7 @@ class NewKeys:
     def commit(self) -> None:
         """Record the batch's boundary; call after the batch's output is written."""
         spark, batch_id, boundary = self._record
-        schema = "boundary struct<_arrival_time: bigint, _arrival_file: string, _arrival_row: bigint>"
+        schema = ("boundary struct<_batch_time: bigint, _arrival_time: bigint, _arrival_file: string, "
+                  "_arrival_row: bigint>")
         (spark.createDataFrame([(boundary,)], schema).coalesce(1)
               .write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}"))
