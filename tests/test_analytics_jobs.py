@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rancor.plans import activity, evaluation, splits
@@ -37,9 +39,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), duck(sql, sf001))
+def test_job_matches_reference_sql(spark, data_root, tables_dir, job, sql):
+    folder = os.path.join(data_root, tables_dir)
+    assert_same_rows(job(spark, folder), duck(sql, folder))
 
 
 def test_binned_auc_equals_exact_auc_for_few_scores(spark, sf001):
