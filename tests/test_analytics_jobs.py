@@ -1,4 +1,4 @@
-"""Split, evaluation and activity jobs against their reference SQL (sf0.01)."""
+"""Split, evaluation and activity jobs against their reference SQL (sf0.01 and odd tables)."""
 
 from __future__ import annotations
 

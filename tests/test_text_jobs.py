@@ -1,4 +1,4 @@
-"""Text jobs against their reference SQL over the sf0.01 tables."""
+"""Text jobs against their reference SQL over the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 
