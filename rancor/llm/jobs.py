@@ -8,11 +8,15 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rancor.llm.line_dedup import drop_repeated_lines
 from rancor.llm.line_quality import judge_quality
+from rancor.llm.packing import pack_documents
+from rancor.llm.toxicity import ToxicityModel, fit_toxicity
 from rancor.llm.url_filter import Rule, judge_urls
 from rancor.sources.tables import read_table
 
@@ -24,6 +28,8 @@ SITE_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+#: Documents that score at least this are taken for toxic.
+TOXIC_FROM = 0.7
 
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +51,33 @@ def drop_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return drop_repeated_lines(documents).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def held_out_from_training(doc_id: Column) -> Column:
+    """A third of the ids, whose labels no model learns from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str, documents: DataFrame) -> ToxicityModel:
+    """Learn from the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    labelled = documents.select("doc_id", "text").join(labels, "doc_id")
+    return fit_toxicity(labelled.filter(~held_out_from_training(F.col("doc_id"))), "doc_id")
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that reaches the limit."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity_model(spark, folder, documents).score(documents).select(
+        "doc_id", held_out_from_training(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def word_tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document's tokens in training sequences of 2048 tokens."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pack_documents(documents, word_tokenizer_file()).withColumnRenamed("id", "doc_id")
