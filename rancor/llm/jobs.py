@@ -13,12 +13,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rancor.llm.common import stored
+from rancor.llm.jaccard_join import similar_documents
 from rancor.llm.line_dedup import drop_repeated_lines
 from rancor.llm.line_quality import judge_quality
 from rancor.llm.packing import pack_documents
+from rancor.llm.pieces import decode_ids, encode_texts
+from rancor.llm.token_shards import read_token_shards, write_token_shards
+from rancor.llm.topk import nearest_by_product
 from rancor.llm.toxicity import ToxicityModel, fit_toxicity
 from rancor.llm.url_filter import Rule, judge_urls
+from rancor.llm.warc import read_archives, write_archives
 from rancor.sources.tables import read_table
+from rancor.sources.workspace import job_folder
 
 #: The longest rule that covers a URL decides.
 SITE_RULES = (
@@ -81,3 +88,48 @@ def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2048 tokens."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return pack_documents(documents, word_tokenizer_file()).withColumnRenamed("id", "doc_id")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_by_product(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and describe the records read back from them."""
+    path = job_folder(spark, "page-archives")
+    write_archives(read_table(spark, folder, "pages").select("page_id", "url", "html"), path)
+    records = read_archives(spark, path).select(
+        "page_id", F.octet_length("payload").cast("long").alias("own_bytes"), "payload_digest", "record_type", "refers_to")
+    records = stored(records, "page-records")
+    originals = (records.filter("own_bytes is not null")
+                 .select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("original_bytes")))
+    return records.join(originals, "refers_to", "left").select(
+        "page_id", F.coalesce("own_bytes", "original_bytes").alias("payload_bytes"), "payload_digest", "record_type",
+        "refers_to")
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return similar_documents(documents, n_words=3, percent=90).withColumnRenamed("id", "doc_id")
+
+
+def encode_documents_to_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them restores the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    decoded = decode_ids(encode_texts(documents, model), model, output="decoded")
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def write_documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' ids to binary shards and describe the sequences read back from them."""
+    path = job_folder(spark, "token-shards")
+    documents = read_table(spark, folder, "documents").select("text")
+    if not write_token_shards(documents, path, word_tokenizer_file()):
+        return spark.createDataFrame([], "slot long, documents_ended long, ids_hash long")
+    ended = F.size(F.filter("ids", lambda i: i == 0)).cast("long")
+    return read_token_shards(spark, path).select("slot", ended.alias("documents_ended"), F.xxhash64("ids").alias("ids_hash"))

@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rancor.llm.common import stored
@@ -35,57 +34,81 @@ SECOND_PERSON = frozenset((
 NEAR = 5
 WORD = re.compile(r"[^\W\d_]+")
 CAPITAL = re.compile(r"[A-Z]")
-#: Letters with digits or symbols between them, such as "st4pid".
-DISGUISED = re.compile(r"[^\W\d_]+(?:[0134578@$!*]+[^\W\d_]+)+")
+#: Digits or symbols between letters, such as in "st4pid".
+DISGUISE = re.compile(r"(?<=[^\W\d_])[0134578@$!*]+(?=[^\W\d_])")
 PLAIN_LETTERS = str.maketrans("0134578@$!", "oieastbasi", "*")
 
 
-def term_weight(word: str, lexicon: dict[str, float]) -> float:
-    """The largest weight of the lexicon's entries that fit a lower-case word, or 0."""
-    return max(lexicon.get(word + "$", 0.0), *[lexicon.get(word[:n], 0.0) for n in STEM_LETTERS])
+class Lexicon(dict):
+    """Maps a lower-case word to the largest log odds of the entries that fit it, or 0."""
 
+    def __init__(self, entries: dict[str, float], max_words: int = 500_000):
+        super().__init__()
+        self.entries, self.max_words = entries, max_words
 
-def text_features(text: str, weigh: Callable[[str], float]) -> list[float]:
+    def __missing__(self, word: str) -> float:
+        get = self.entries.get
+        weight = max(get(word + "$", 0.0), *[get(word[:n], 0.0) for n in STEM_LETTERS])
+        if len(self) >= self.max_words:
+            self.clear()
+        self[word] = weight
+        return weight
+
+
+def text_features(text: str, lexicon: Lexicon) -> list[float]:
     """The dense features of one text; all zero for a text without words."""
     lowered = text.lower()
     words = WORD.findall(lowered)
     if not words:
         return [0.0] * 8
-    weights = list(map(weigh, words))
-    hits = [i for i, weight in enumerate(weights) if weight]
+    weights = list(map(lexicon.__getitem__, words))
+    total = sum(weights)
+    hits = [i for i, weight in enumerate(weights) if weight] if total else []
     addressed = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
-    disguised = DISGUISED.findall(lowered)
-    unmasked = sum(weigh(word.translate(PLAIN_LETTERS)) > 0 for word in disguised)
+    disguised = [word for word in lowered.split() if DISGUISE.search(word)] if DISGUISE.search(lowered) else []
+    unmasked = sum(lexicon[word.translate(PLAIN_LETTERS).strip(".,;:?")] > 0 for word in disguised)
     n = len(words)
-    return [len(hits) / n, math.log1p(len(hits)), sum(weights) / n, addressed / n, unmasked / n,
+    return [len(hits) / n, math.log1p(len(hits)), total / n, addressed / n, unmasked / n,
             len(CAPITAL.findall(text)) / n, (text.count("!") + text.count("?")) / n, len(disguised) / n]
 
 
-def with_features(docs: DataFrame, text: str, lexicon: dict[str, float], output: str) -> DataFrame:
+def with_features(docs: DataFrame, text: str, lexicons: list[dict[str, float]], which: Column,
+                  output: str) -> DataFrame:
+    """Add the feature vector that the lexicon numbered ``which`` gives for each text."""
     @F.pandas_udf("array<double>")
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weigh = lru_cache(maxsize=500_000)(lambda word: term_weight(word, lexicon))
-        for texts in batches:
-            yield pd.Series([text_features(t, weigh) for t in texts])
+    def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = [Lexicon(entries) for entries in lexicons]
+        for texts, numbers in batches:
+            yield pd.Series([text_features(t, known[i]) for t, i in zip(texts, numbers)])
 
-    return docs.withColumn(output, array_to_vector(features(F.coalesce(F.col(text), F.lit("")))))
+    return docs.withColumn(output, array_to_vector(features(F.coalesce(F.col(text), F.lit("")), which.cast("int"))))
 
 
-def learn_lexicon(labelled: DataFrame, max_terms: int = 1000, min_docs: int = 4,
-                  min_log_odds: float = 2.5) -> dict[str, float]:
-    """Words and word starts that mark texts with ``label`` 1, with their log odds; at most ``max_terms``."""
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    toxic, clean = sizes.get(1.0, 0), sizes.get(0.0, 0)
+def learn_lexicons(labelled: DataFrame, fold: Column, max_terms: int = 1000, min_docs: int = 4,
+                   min_log_odds: float = 2.5) -> list[dict[str, float]]:
+    """Words and word starts that mark texts with ``label`` 1, with their log odds.
+
+    The list holds a lexicon without each fold's rows, then one of all rows,
+    each of at most ``max_terms`` entries. The words are counted once for all.
+    """
+    parts = [F.col("fold") != f for f in range(FOLDS)] + [F.lit(True)]
+    toxic = [F.sum(F.when(part, F.col("label")).otherwise(0)).alias(f"toxic{i}") for i, part in enumerate(parts)]
+    clean = [F.sum(F.when(part, 1 - F.col("label")).otherwise(0)).alias(f"clean{i}") for i, part in enumerate(parts)]
+    rows = labelled.select("label", "text", fold.alias("fold"))
+    sizes = rows.agg(*toxic, *clean).first()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
     entries = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(
         F.concat(w, F.lit("$")), *[F.left(w, F.lit(n)) for n in STEM_LETTERS]))))
-    odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    terms = (labelled.select("label", F.explode(entries).alias("term"))
-             .groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-             .filter(F.col("toxic") >= min_docs).withColumn("log_odds", odds)
-             .filter(F.col("log_odds") >= min_log_odds)
-             .orderBy(F.desc("toxic"), "term").limit(max_terms))
-    return {r["term"]: r["log_odds"] for r in terms.collect()}
+    counts = stored(rows.select("label", "fold", F.explode(entries).alias("term")).groupBy("term").agg(*toxic, *clean)
+                    .filter(F.col(f"toxic{FOLDS}") >= min_docs), "toxicity-terms")
+    lexicons = []
+    for i in range(len(parts)):
+        odds = (F.log((F.col(f"toxic{i}") + 0.5) / (sizes[f"toxic{i}"] + 1))
+                - F.log((F.col(f"clean{i}") + 0.5) / (sizes[f"clean{i}"] + 1)))
+        best = (counts.filter(F.col(f"toxic{i}") >= min_docs).select("term", f"toxic{i}", odds.alias("log_odds"))
+                .filter(F.col("log_odds") >= min_log_odds).orderBy(F.desc(f"toxic{i}"), "term").limit(max_terms))
+        lexicons.append({row["term"]: row["log_odds"] for row in best.collect()})
+    return lexicons
 
 
 @dataclass(frozen=True)
@@ -103,7 +126,7 @@ class ToxicityModel:
         """
         if self.trees is None:
             return docs.withColumn(output, F.lit(self.base_rate))
-        found = self.trees.transform(with_features(docs, text, self.lexicon, "__features"))
+        found = self.trees.transform(with_features(docs, text, [self.lexicon], F.lit(0), "__features"))
         scored = self.calibration.transform(found.withColumn("__raw", vector_to_array("__probability")[1]))
         within = F.least(F.greatest(F.col("__score"), F.lit(0.0)), F.lit(1.0))
         return scored.withColumn(output, within).drop(
@@ -135,12 +158,12 @@ def fit_toxicity(labelled: DataFrame, key: str, text: str = "text", label: str =
         F.count_distinct("label").alias("n")).filter("n = 2").collect()]
     if len(both_classes) < FOLDS:
         return ToxicityModel({}, None, None, base_rate)
-    parts = [with_features(rows.filter(fold == f), "text", learn_lexicon(rows.filter(fold != f)), "__features")
-             for f in range(FOLDS)]
-    featured = stored(reduce(DataFrame.union, parts).drop("text"), "toxicity-features").coalesce(4)
+    *without_fold, lexicon = learn_lexicons(rows, fold)
+    featured = stored(with_features(rows, "text", without_fold, fold, "__features").drop("text"),
+                      "toxicity-features").coalesce(4)
     trees = (GBTClassifier(featuresCol="__features", labelCol="label", predictionCol="__prediction",
                            maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=7)
              .setRawPredictionCol("__margins").setProbabilityCol("__probability")).fit(featured.filter(fold != 0))
     raw = trees.transform(featured.filter(fold == 0)).withColumn("__raw", vector_to_array("__probability")[1])
     calibration = IsotonicRegression(featuresCol="__raw", labelCol="label", predictionCol="__score").fit(raw)
-    return ToxicityModel(learn_lexicon(rows), trees, calibration, base_rate)
+    return ToxicityModel(lexicon, trees, calibration, base_rate)
