@@ -6,8 +6,8 @@ occurs. They are discounted, and a document with hardly any text of its own
 left is rejected.
 
 Copies of one text are not boilerplate; another step removes them. So documents
-of a host that share their smallest three-word hash, as copies and near copies
-mostly do, count once.
+of a host that share both the smallest and the largest hash of their three-word
+windows, as copies and near copies mostly do, count once.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def _with_word_counts(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                  min_words: int = 50, max_repeated_percent: int = 50, max_line_share: float = 0.02,
+                  min_words: int = 50, max_repeated_percent: int = 50, max_line_share: float = 0.05,
                   min_line_docs: int = 20, min_own_share: float = 0.2) -> DataFrame:
     """One row of figures and a verdict for each document.
 
@@ -89,7 +89,8 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
                                                     F.char_length(line).alias("chars")))
     counted = _with_word_counts(base, F.col("content")).withColumns({
         "lines": keyed_lines,
-        "origin": F.coalesce(F.array_min("__windows"), F.xxhash64("content")),
+        "origin": F.when(F.size("__windows") > 0, F.xxhash64(F.array_min("__windows"), F.array_max("__windows")))
+                   .otherwise(F.xxhash64("content")),
     }).drop("__windows", "content")
     figures = stored(counted, "line-quality")
 
