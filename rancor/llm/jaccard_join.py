@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from rancor.llm.common import stored
 from rancor.llm.components import connected_components
 
+#: A million ids take some tens of megabytes.
+MAX_BROADCAST_IDS = 1_000_000
 BITS = [f"bits{i}" for i in range(4)]
 SKETCH = ("id long, n long, digest binary, group_key binary, prefix array<long>, "
           + ", ".join(f"{b} long" for b in BITS))
@@ -141,6 +143,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) ->
     """The pairs ``a``-``b`` of ids whose full sets are similar enough."""
     pairs = stored(pairs, "jaccard-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    if wanted.count() <= MAX_BROADCAST_IDS:  # then the texts needn't be shuffled to find those wanted
+        wanted = F.broadcast(wanted)
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -182,15 +186,19 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
               .agg(F.max(_differing_bits("member", "leader")).alias("radius")))
     groups = (classes.join(leaders.select("leader.id"), "id", "left_semi").join(radius, "group_key", "left")
               .withColumn("radius", F.coalesce("radius", F.lit(0))))
-    postings = groups.select(F.posexplode("prefix").alias("at", "gram"), "id", "n", "radius", *BITS)
+    # Most n-grams are in one prefix only. Those are sorted out by ids and places alone, in one shuffle.
+    postings = groups.select(F.posexplode("prefix").alias("at", "gram"), "id").repartition("gram")
+    firsts = (postings.groupBy("gram").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+              .filter("n > 1").select("gram", "first"))
+    profiles = groups.select("id", "n", "radius", *BITS)
     entry = F.struct("id", "n", "at", "radius", *BITS)
-    firsts = postings.groupBy("gram").agg(F.min(entry).alias("y"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(postings.select("gram", entry.alias("x")).join(firsts.select("gram", "y"), "gram"),
+    shared = stored(postings.join(firsts, "gram").join(profiles, "id").select("gram", entry.alias("x"), "first"),
                     "jaccard-postings")
 
     # One partner each: the leader of the own group, or the first group that shares a prefix n-gram.
     near = _may_match("x", "y", percent, F.lit(0)) & _shared_gram_allows("x", "y", percent)
-    partners = (shared.filter(near & (F.col("x.id") > F.col("y.id")))
+    partners = (shared.filter(F.col("x.id") > F.col("first.id")).select("x", "first.*").join(profiles, "id")
+                .select("x", entry.alias("y")).filter(near)
                 .groupBy(F.col("x.id").alias("a")).agg(F.min("y.id").alias("b")))
     followers = (members.filter((F.col("member.id") != F.col("leader.id"))
                                 & _may_match("member", "leader", percent, F.lit(0)))
