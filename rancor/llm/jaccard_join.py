@@ -27,6 +27,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,16 +147,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) ->
     if wanted.count() <= MAX_BROADCAST_IDS:  # then the texts needn't be shuffled to find those wanted
         wanted = F.broadcast(wanted)
 
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "grams": [ngram_set(t, n_words) for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "packed": [pack(t.encode("utf-8", "surrogatepass")) for t in batch["text"]]})
 
-    sets = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                  .mapInPandas(grams, "id long, grams array<long>"), "jaccard-sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            alike = []
+            for x, y in zip(batch["x"], batch["y"]):
+                left, right = (ngram_set(unpack(t).decode("utf-8", "surrogatepass"), n_words) for t in (x, y))
+                shared = len(np.intersect1d(left, right, assume_unique=True))
+                alike.append(100 * shared >= percent * (len(left) + len(right) - shared))
+            yield batch.loc[alike, ["a", "b"]]
+
+    # A compressed text takes about a quarter of the room that its n-grams' hashes would.
+    texts = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+                   .mapInPandas(compress, "id long, packed binary"), "jaccard-texts")
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("packed").alias("x")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("packed").alias("y")), "b"))
+    return both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_words: int = 5,
@@ -203,7 +215,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     followers = (members.filter((F.col("member.id") != F.col("leader.id"))
                                 & _may_match("member", "leader", percent, F.lit(0)))
                  .select(F.col("member.id").alias("a"), F.col("leader.id").alias("b")))
-    links = stored(_verified(partners.union(followers), docs, n_words, percent), "jaccard-links")
+    one_each = partners.union(followers).groupBy("a").agg(F.min("b").alias("b"))
+    links = stored(_verified(one_each, docs, n_words, percent), "jaccard-links")
     known = connected_components(links)
 
     # All other pairs of groups that can match, unless both lie in one component as a whole.
