@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from rancor.functions import lexicon as lx
 from rancor.functions import text as tx
 
-# A lexicon table is configuration: its lists become array literals in the
-# labelling expression.  Larger tables are refused rather than shipped to tasks.
-MAX_LEXICON_TERMS = 100_000
-
 
 def with_keyword_labels(prepared: DataFrame, text: str = "clean_text",
                         words: Sequence[str] = lx.TOXIC_WORDS) -> DataFrame:
@@ -48,35 +44,30 @@ def class_balance(labelled: DataFrame, label: str = "label_space") -> DataFrame:
             .select("total", "toxic", (F.col("total") - F.col("toxic")).alias("non_toxic")))
 
 
-def lexicon_lists(lexicon: DataFrame) -> dict[str, list[str]]:
-    """Cleaned, trimmed, non-blank terms of each list, terms with inner blanks removed.
+def lexicon_terms(lexicon: DataFrame) -> DataFrame:
+    """Distinct ``list_name, term`` with cleaned, trimmed terms; blank ones and those with inner blanks are left out.
 
     Terms are cleaned like comment text, so case stops mattering and 'Müll'
     matches a body 'müll' (both clean to 'mll').
     """
-    terms = (lexicon.select("list_name", tx.strip_whitespace(tx.clean_text("term")).alias("t"))
-             .groupBy("list_name")
-             .agg(F.array_sort(F.collect_set(
-                 F.when((F.length("t") > 0) & ~F.col("t").rlike(r"\s"), F.col("t")))).alias("terms")))
-    size = lexicon.count()
-    if size > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon has {size} rows; at most {MAX_LEXICON_TERMS} are supported")
-    return {r["list_name"]: list(r["terms"]) for r in terms.collect()}
+    return (lexicon.select("list_name", tx.strip_whitespace(tx.clean_text("term")).alias("term"))
+            .where((F.length("term") > 0) & ~F.col("term").rlike(r"\s")).distinct())
 
 
-def label_by_lists(prepared: DataFrame, lists: dict[str, list[str]],
+def label_by_lists(prepared: DataFrame, lexicon: DataFrame,
                    key: str = "comment_id", text: str = "clean_text") -> DataFrame:
-    """One row per comment and list: ``label`` 1.0 when a word token is a list term.
+    """One row per comment and list: ``label`` 1.0 when a word token is a term of the list.
 
-    Each list is an array literal tested with ``arrays_overlap``: no join, no
-    shuffle, one pass over the comments.
+    Tokens meet the terms in a join, so a lexicon may have any size. Only the
+    names of its lists come to the driver.
     """
-    tokens = F.col("_tokens")
-    entries = [F.struct(F.lit(name).alias("list_name"),
-                        lx.keyword_label(tokens, terms).alias("label"))
-               for name, terms in sorted(lists.items())]
-    if not entries:
+    names = sorted(r["list_name"] for r in lexicon.select("list_name").distinct().collect())
+    if not names:
         return prepared.sparkSession.createDataFrame([], f"{key} bigint, list_name string, label double")
-    # Tokenize once in a projection; every list then tests the same array.
-    words = prepared.select(key, tx.tokenize_words(text).alias("_tokens"))
-    return words.select(key, F.inline(F.array(*entries)))
+    hits = (prepared.select(key, F.explode(F.array_distinct(tx.tokenize_words(text))).alias("term"))
+            .join(lexicon_terms(lexicon), "term")
+            .groupBy(key).agg(F.collect_set("list_name").alias("_hits")))
+    found = F.coalesce(F.array_contains("_hits", F.col("list_name")), F.lit(False))
+    return (prepared.select(key).join(hits, key, "left")
+            .select(key, "_hits", F.explode(F.array(*map(F.lit, names))).alias("list_name"))
+            .select(key, "list_name", found.cast("double").alias("label")))

@@ -17,20 +17,6 @@ from pyspark.sql import functions as F
 BUCKET_COLUMN = "key_bucket"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by one task, which
-    would then do all of the text work alone.  Such inputs are dealt
-    round-robin over the cores first (no key, so no skew); inputs that already
-    split into enough partitions are returned unchanged and cost no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def latest_versions(df: DataFrame, key: str = "comment_id",
                     order: str = "retrieved_on") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, nulls oldest."""

@@ -2,8 +2,7 @@
 
 Training rows are prepared comments on the 'train' side of the key-hash split;
 the keyword flag is the label unless a job says otherwise.  AUC ranks by the
-margin, which orders rows exactly as the probability does but does not
-saturate into ties at 0 or 1.
+predicted probability.
 """
 
 from __future__ import annotations
@@ -88,11 +87,11 @@ def score_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _auc_value(scored: DataFrame, label: str = "label") -> float | None:
-    return mx.exact_auc(scored, score="margin", label=label).first()["auc"]
+    return mx.exact_auc(scored, score="probability", label=label).first()["auc"]
 
 
 def train_toxicity_model(spark: SparkSession, folder: str, model_path: str | None = None,
-                         overwrite: bool = True) -> DataFrame:
+                         overwrite: bool = False) -> DataFrame:
     """Fit on 'train' rows, save the whole model, report split sizes and hold-out AUC."""
     model_path = model_path or f"{job_folder(spark, 'model')}/toxicity"
     # Read three times (fit, split sizes, hold-out scores): computed once.

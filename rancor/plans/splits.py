@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rancor.operators import sampling as sp
-from rancor.operators.labeling import with_flag
 from rancor.plans import corpus
 from rancor.plans.sql_common import PREPARED_CTE, split_draw
 
-TRAIN_BELOW = int(0.8 * 2 ** 32)
-
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """``comment_id, split``: 'train' when the MD5 draw of '42:<id>' is below 0.8 * 2^32."""
@@ -58,12 +54,3 @@ SAMPLE_PER_FORUM_SQL = "WITH " + PREPARED_CTE + f""",
 sized AS (SELECT *, count(*) OVER (PARTITION BY forum_id) AS n FROM prepared)
 SELECT comment_id, forum_id, clean_text FROM sized
 WHERE {split_draw('comment_id', 7)} / 4294967296.0 < least(1.0, 1000.0 / n)"""
-
-
-def labelled_split(spark: SparkSession, folder: str, keep=("comment_id",)) -> DataFrame:
-    """Prepared rows with ``label`` (the keyword flag) and ``split``."""
-    return sp.assign_split(with_flag(corpus.prepared(spark, folder, keep), out="label"))
-
-
-def split_rows(df: DataFrame, part: str) -> DataFrame:
-    return df.where(F.col("split") == part)

@@ -87,8 +87,7 @@ FROM flagged"""
 
 def keyword_label_by_list(spark: SparkSession, folder: str) -> DataFrame:
     """One label per comment and keyword list of the lexicon table."""
-    lists = lb.lexicon_lists(tables.lexicon(spark, folder))
-    return lb.label_by_lists(corpus.prepared(spark, folder, ["comment_id"]), lists)
+    return lb.label_by_lists(corpus.prepared(spark, folder, ["comment_id"]), tables.lexicon(spark, folder))
 
 
 LIST_LABELS_SQL = "WITH " + PREPARED_CTE + ",\n" + f"""terms AS (

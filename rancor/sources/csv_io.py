@@ -9,10 +9,9 @@ null.  Writer and reader therefore share one dialect:
 * the reader runs in multi-line mode, so a quoted newline stays in its field;
 * null is an unquoted empty field, the empty string a quoted one (``""``).
 
-Spark's reader maps both kinds of empty field to its null marker, so the
-reader names a quoted empty field with a lone UTF-16 surrogate, a value that
-decoded UTF-8 text can never hold, and turns it back into ``''``.  The option
-is given in SQL because only SQL string literals can spell that character.
+Spark's reader maps both kinds of empty field to its null marker. So each read
+names a quoted empty field with a fresh random UUID, which no written text can
+hold, and turns it back into ``''``.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-_EMPTY_MARK_SQL = "'\\uD800'"
-
 
 def write_text_csv(df: DataFrame, path: str, mode: str = "overwrite",
                    single_file: bool = False) -> None:
@@ -46,25 +43,12 @@ def write_text_csv(df: DataFrame, path: str, mode: str = "overwrite",
     out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_text_csv` back with a declared schema."""
-    view = f"rancor_csv_{uuid.uuid4().hex}"
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW `{view}` ({ddl}) USING csv OPTIONS ("
-        f"path {_sql_string(path)}, header 'true', quote '\"', escape '\"', "
-        f"multiLine 'true', ignoreLeadingWhiteSpace 'false', "
-        f"ignoreTrailingWhiteSpace 'false', encoding 'UTF-8', mode 'FAILFAST', "
-        f"nullValue '', emptyValue {_EMPTY_MARK_SQL})")
-    df = spark.table(view)
-    mark = F.expr(_EMPTY_MARK_SQL)
-    cols = [
-        (F.when(F.col(f.name) == mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-         if isinstance(f.dataType, T.StringType) else F.col(f.name))
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+    mark = uuid.uuid4().hex
+    df = (spark.read.schema(schema).options(**WRITE_OPTIONS)
+          .options(multiLine="true", mode="FAILFAST", nullValue="", emptyValue=mark).csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])

@@ -6,11 +6,8 @@ arrival position leads the struct.  Arrival is ordered by the micro-batch's
 time first (Spark fixes it per batch and restores it on replay), then by the
 file's modification time, path and row index, so files sharing a
 modification time cannot reorder rows across batches.  It also keeps the largest arrival seen.
-In update mode every micro-batch emits the keys it touched; a key is new in
-the batch exactly when its first row arrived after everything earlier
-batches read.  :class:`NewKeys` tracks that boundary: after each batch it
-records the batch's largest arrival in a small log keyed by batch id, so a
-replayed batch reads the same boundary and selects the same new keys.
+In update mode every micro-batch emits the keys it touched. A key is new in the
+batch when its first and its latest row arrived in the same micro-batch.
 
 Only the values a job needs (a flag, a score, a few columns) are kept in
 state, never comment text.  With an event-time column among the keys and a
@@ -22,16 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rancor.operators.versions import path_exists
 from rancor.streaming.sources import ARRIVAL_COLUMNS
 
 # Order of arrival: the micro-batch's own time (fixed per batch and restored
 # from the offset log on replay), then the file's time, path and row index.
 ORDER_COLUMNS = ("_batch_time", *ARRIVAL_COLUMNS)
-ORDER_TYPES = ("bigint", "bigint", "string", "bigint")
 
 
 def _arrival() -> Column:
@@ -53,37 +48,7 @@ def first_row_updates(stream: DataFrame, keys: Sequence[str], values: Sequence[C
         F.max(_arrival()).alias("last_arrival"))
 
 
-class NewKeys:
-    """Select, in each micro-batch, the keys whose first row arrived in that batch."""
-
-    def __init__(self, log_path: str):
-        self.log_path = log_path.rstrip("/")
-
-    def _boundary(self, spark: SparkSession, batch_id: int):
-        if batch_id == 0:
-            return None
-        path = f"{self.log_path}/batch_id={batch_id - 1}"
-        if not path_exists(spark, path):
-            raise RuntimeError(f"arrival log has no entry for batch {batch_id - 1} at {path}")
-        return spark.read.parquet(path).first()["boundary"]
-
-    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """New keys of this batch, with ``first`` flattened to columns; records the boundary."""
-        spark = batch.sparkSession
-        before = self._boundary(spark, batch_id)
-        latest = batch.agg(F.max("last_arrival").alias("m")).first()["m"]
-        boundary = latest if before is None or (latest is not None and latest > before) else before
-        fresh = batch if before is None else batch.where(
-            F.col("first.arrival") > F.struct(*[F.lit(v).cast(t).alias(c) for c, v, t in
-                                                zip(ORDER_COLUMNS, before, ORDER_TYPES)]))
-        self._record = (spark, batch_id, boundary)
-        return fresh.select(*[c for c in batch.columns if c not in ("first", "last_arrival")], "first.*") \
-            .drop("arrival")
-
-    def commit(self) -> None:
-        """Record the batch's boundary; call after the batch's output is written."""
-        spark, batch_id, boundary = self._record
-        schema = ("boundary struct<_batch_time: bigint, _arrival_time: bigint, _arrival_file: string, "
-                  "_arrival_row: bigint>")
-        (spark.createDataFrame([(boundary,)], schema).coalesce(1)
-              .write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}"))
+def new_first_rows(batch: DataFrame) -> DataFrame:
+    """Of a micro-batch's updates, the keys first seen in it, with ``first`` flattened to columns."""
+    fresh = batch.where(F.col("first.arrival._batch_time") == F.col("last_arrival._batch_time"))
+    return fresh.select(*[c for c in batch.columns if c not in ("first", "last_arrival")], "first.*").drop("arrival")

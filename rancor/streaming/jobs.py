@@ -34,7 +34,7 @@ from rancor.operators.activity import utc_hour_start
 from rancor.operators.versions import add_into, merge_into, read_merged
 from rancor.sources import models as model_io
 from rancor.sources.tables import COMMENTS_SCHEMA
-from rancor.streaming.first_rows import NewKeys, first_row_updates
+from rancor.streaming.first_rows import first_row_updates, new_first_rows
 from rancor.streaming.sources import body_flag, comment_stream
 
 
@@ -96,16 +96,9 @@ def _first_row_job(spark: SparkSession, stream: DataFrame, keys: list[str], valu
                    checkpoint: str, handle) -> StreamingQuery:
     """Run ``handle(new_first_rows, batch_id)`` on the keys first seen in each micro-batch."""
     updates = first_row_updates(stream, keys, values)
-    tracker = NewKeys(f"{checkpoint.rstrip('/')}/first-row-arrivals")
-    staged = f"{checkpoint.rstrip('/')}/first-row-batch"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (arrival boundary, new keys); writing it once
-        # to the checkpoint folder avoids recomputing the stateful aggregate.
-        batch.write.mode("overwrite").parquet(staged)
-        rows = batch.sparkSession.read.parquet(staged)
-        handle(tracker.select(rows, batch_id), batch_id)
-        tracker.commit()
+        handle(new_first_rows(batch), batch_id)
 
     return (updates.writeStream.outputMode("update").foreachBatch(each)
             .option("checkpointLocation", checkpoint)

@@ -31,7 +31,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 def test_csv_keeps_every_text_byte_for_byte(spark, scratch):
     # Made-up bodies covering every character class the CSV dialect must survive.
     bodies = ["one\ntwo", " pad ", "", "   ", None, 'say "hi", ok', "a\\b", "a\r\nb", "a\rb",
-              "x\x0by", "tab\there", "café ☃", '"', "\\N", "\r", "trail\n", "a b", ",", '""']
+              "x\x0by", "tab\there", "café ☃", '"', "\\N", "\r", "trail\n", "a b", ",", '""', "?", "??"]
     df = spark.createDataFrame(list(enumerate(bodies)), "comment_id bigint, body string")
     write_text_csv(df, f"{scratch}/c")
     back = {r.comment_id: r.body for r in read_text_csv(spark, f"{scratch}/c", exports.BODY_SCHEMA).collect()}

@@ -15,7 +15,8 @@ from rancor.functions import text as tx
 from rancor.operators import annotations as an
 from rancor.operators import metrics as mx
 from rancor.operators import text as tops
-from rancor.operators.labeling import class_balance, label_by_lists, lexicon_lists, with_keyword_labels
+from rancor.streaming.first_rows import new_first_rows
+from rancor.operators.labeling import class_balance, label_by_lists, lexicon_terms, with_keyword_labels
 from rancor.operators.sampling import assign_split, split_sizes
 from rancor.operators.threads import reply_depth
 from rancor.operators.validation import with_problem
@@ -83,12 +84,11 @@ def test_lexicon_lists_clean_terms_and_ignore_blanks(spark):
     lex = spark.createDataFrame(
         [(" Müll ", "de"), ("IDIOT", "en"), ("shut up", "en"), ("", "en"), (None, "en"), ("idiot", "en")],
         "term string, list_name string")
-    lists = lexicon_lists(lex)
-    assert lists == {"de": ["mll"], "en": ["idiot"]}
+    assert {tuple(r) for r in lexicon_terms(lex).collect()} == {("de", "mll"), ("en", "idiot")}
     # Made-up comments for the test.
     comments = spark.createDataFrame([(1, "so much müll"), (2, "shut up"), (3, "Idiot")],
                                      "comment_id bigint, body string")
-    labels = label_by_lists(tops.prepare_comments(comments, keep=("comment_id",)), lists)
+    labels = label_by_lists(tops.prepare_comments(comments, keep=("comment_id",)), lex)
     got = {(r.comment_id, r.list_name): r.label for r in labels.collect()}
     assert got == {(1, "de"): 1.0, (1, "en"): 0.0, (2, "de"): 0.0, (2, "en"): 0.0,
                    (3, "de"): 0.0, (3, "en"): 1.0}
@@ -247,3 +247,13 @@ def test_additive_merge_ignores_replayed_batches(spark, scratch):
     add_into(spark, path, b1, ["forum_id", "w"], ["comments", "flagged"], 1, buckets=4)
     got = sorted((r.forum_id, r.w, r.comments, r.flagged) for r in read_merged(spark, path).collect())
     assert got == [(1, "x", 5, 1), (2, "y", 1, 0), (3, "z", 1, 1)]
+
+
+def test_first_rows_are_found_whatever_the_clock_says(spark):
+    # Made-up updates of a batch whose time lies before that of the batch before it.
+    updates = spark.sql("""
+        SELECT id AS comment_id,
+               named_struct('arrival', named_struct('_batch_time', least(seen, now), 'row', 1), 'flag', 1.0) AS first,
+               named_struct('_batch_time', greatest(seen, now), 'row', 2) AS last_arrival
+        FROM VALUES (1, 500L, 100L), (2, 100L, 100L) AS t(id, seen, now)""")
+    assert [tuple(r) for r in new_first_rows(updates).collect()] == [(2, 1.0)]
