@@ -154,10 +154,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) ->
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
+
+        @lru_cache(maxsize=1000)  # a text can be in many pairs
+        def grams(packed: bytes) -> np.ndarray:
+            return ngram_set(unpack(packed).decode("utf-8", "surrogatepass"), n_words)
+
         for batch in batches:
             alike = []
             for x, y in zip(batch["x"], batch["y"]):
-                left, right = (ngram_set(unpack(t).decode("utf-8", "surrogatepass"), n_words) for t in (x, y))
+                left, right = grams(bytes(x)), grams(bytes(y))
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 alike.append(100 * shared >= percent * (len(left) + len(right) - shared))
             yield batch.loc[alike, ["a", "b"]]
