@@ -9,7 +9,10 @@ only documents that share a prefix n-gram are compared.
 * Group pairs are filtered by set sizes, by how many n-grams can still follow
   the shared one, and by a 256-bit parity map of each set: two maps differ in no
   more bits than the sets do in n-grams.
-* Members of the remaining pairs are compared by their full sets.
+* Members of the remaining pairs are compared by how many n-grams fall into each
+  of some buckets. Longer texts have more buckets, so this sorts out unlike texts
+  of any length, which the parity map can't.
+* Pairs that are still left are compared by their full sets.
 
 N-grams that occur in many documents come last in the order, so shared passages
 hardly enter prefixes. Before all pairs of an n-gram are considered, each class
@@ -26,7 +29,6 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,26 +39,46 @@ from rancor.llm.components import connected_components
 #: A million ids take some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
 BITS = [f"bits{i}" for i in range(4)]
-SKETCH = ("id long, n long, digest binary, group_key binary, prefix array<long>, "
+SKETCH = ("id long, n long, digest binary, group_key binary, prefix array<long>, counts binary, "
           + ", ".join(f"{b} long" for b in BITS))
 
 
-class WordHashes(dict):
-    """Maps a word to 64 bits. Starts afresh after ``max_words``."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values, so that each bit depends on all of the input's."""
+    for shift, factor in ((32, 0xFF51AFD7ED558CCD), (29, 0x9E3779B97F4A7C15)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(32))
 
-    max_words = 1_000_000
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.max_words:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: A random-looking number for each byte, and 0 for white space.
+BYTE_VALUES = np.where(SPACES, np.uint64(0), _mixed(np.arange(1, 257, dtype=np.uint64)))
+#: An odd base, which has an inverse among 64-bit integers.
+BASE = 0xD1342543DE82EF95
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """The table of this Python worker, which later tasks use again."""
-    return WordHashes()
+@lru_cache(maxsize=4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of ``base``."""
+    factors = np.full(1 << bits, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word between ASCII white space: its bytes' values as a polynomial of ``BASE``.
+
+    The bytes of all words are weighed by their places in the text. Dividing by
+    the weight of a word's first place makes equal words equal.
+    """
+    chars = np.frombuffer(text, np.uint8)
+    spaces = SPACES[chars]
+    starts = np.flatnonzero(~spaces & np.concatenate(([True], spaces[:-1])))
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    bits = max(20, len(chars).bit_length())
+    weighed = BYTE_VALUES[chars] * _powers(BASE, bits)[:len(chars)]
+    return _mixed(np.add.reduceat(weighed, starts) * _powers(pow(BASE, -1, 1 << 64), bits)[starts])
 
 
 def ngram_set(text: str | None, n_words: int) -> np.ndarray:
@@ -65,17 +87,37 @@ def ngram_set(text: str | None, n_words: int) -> np.ndarray:
     Words are what stands between ASCII white space, A-Z lower-cased. A text of
     fewer words is one n-gram; without words the set is empty.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
+    hashes = word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
+    if not len(hashes):
         return np.empty(0, np.int64)
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
-    width = min(n_words, len(words))
-    windows = len(words) - width + 1
+    width = min(n_words, len(hashes))
+    windows = len(hashes) - width + 1
     mixed = np.full(windows, width, np.uint64)
     for i in range(width):
         mixed = (mixed ^ hashes[i:i + windows]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed.view(np.int64))
+    grams = np.sort(mixed.view(np.int64))
+    return grams[np.concatenate(([True], grams[1:] != grams[:-1]))]
+
+
+def is_among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``listed``."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
+def bucket_counts(grams: np.ndarray) -> bytes:
+    """How many n-grams fall into each bucket, modulo 256, with four to eight to a bucket on average."""
+    buckets = 1 << max(4, (len(grams) // 4).bit_length() - 1)
+    return np.bincount(grams & (buckets - 1), minlength=buckets).astype(np.uint8).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """At least how many n-grams are in only one of two sets with these bucket counts."""
+    buckets = min(len(x), len(y))
+    a, b = (np.frombuffer(counts, np.uint8).reshape(-1, buckets).sum(axis=0, dtype=np.uint8) for counts in (x, y))
+    return int(np.minimum(a - b, b - a).sum())
 
 
 def _common_ngrams(docs: DataFrame, n_words: int, share: float) -> np.ndarray:
@@ -106,16 +148,17 @@ def _sketches(docs: DataFrame, n_words: int, percent: int, common: np.ndarray) -
                 grams = ngram_set(text, n_words)
                 n = len(grams)
                 if not n:
-                    rows.append((row_id, 0, None, None, None, 0, 0, 0, 0))
+                    rows.append((row_id, 0, None, None, None, None, 0, 0, 0, 0))
                     continue
-                last = np.isin(grams, common, assume_unique=True)
+                last = is_among(grams, common)
                 ordered = np.concatenate((grams[~last], grams[last]))
                 prefix = ordered[:n - (percent * n + 99) // 100 + 1]
                 parity = np.packbits((np.bincount(grams & 255, minlength=256) & 1).astype(np.uint8)).view(np.int64)
                 rows.append((row_id, n, blake2b(grams.tobytes(), digest_size=16).digest(),
                              blake2b(prefix.tobytes() + n.to_bytes(8), digest_size=16).digest(), prefix,
-                             *parity.tolist()))
-            yield pd.DataFrame(rows, columns=["id", "n", "digest", "group_key", "prefix", *BITS]).astype({"id": "Int64"})
+                             bucket_counts(grams), *parity.tolist()))
+            yield pd.DataFrame(rows, columns=["id", "n", "digest", "group_key", "prefix", "counts",
+                                              *BITS]).astype({"id": "Int64"})
 
     return docs.mapInPandas(sketch, SKETCH)
 
@@ -140,9 +183,22 @@ def _shared_gram_allows(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``-``b`` of ids whose bucket counts leave room for enough similarity."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = np.array([least_difference(x, y) for x, y in zip(batch["x"], batch["y"])], dtype=np.int64)
+            yield batch.loc[(100 + percent) * apart <= (100 - percent) * batch["n"], ["a", "b"]]
+
+    x = classes.select(F.col("id").alias("a"), F.col("n").alias("n_x"), F.col("counts").alias("x"))
+    y = classes.select(F.col("id").alias("b"), F.col("n").alias("n_y"), F.col("counts").alias("y"))
+    return (pairs.join(x, "a").join(y, "b").select("a", "b", (F.col("n_x") + F.col("n_y")).alias("n"), "x", "y")
+            .mapInPandas(compare, "a long, b long"))
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs ``a``-``b`` of ids whose full sets are similar enough."""
-    pairs = stored(pairs, "jaccard-pairs")
+    pairs = stored(_likely(pairs, classes, percent), "jaccard-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     if wanted.count() <= MAX_BROADCAST_IDS:  # then the texts needn't be shuffled to find those wanted
         wanted = F.broadcast(wanted)
@@ -191,12 +247,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                       "jaccard-sketches")
     classes = stored(
         sketches.filter("digest is not null and id is not null").groupBy("digest")
-        .agg(F.min_by(F.struct("id", "n", "group_key", "prefix", *BITS), "id").alias("c")).select("digest", "c.*"),
+        .agg(F.min_by(F.struct("id", "n", "group_key", "prefix", "counts", *BITS), "id").alias("c")).select("digest", "c.*"),
         "jaccard-classes")
 
     leaders = classes.groupBy("group_key").agg(
         F.min(F.struct("id", "n", *BITS)).alias("leader"), F.count(F.lit(1)).alias("members"))
-    members = stored(classes.drop("digest", "prefix").join(leaders, "group_key")
+    members = stored(classes.drop("digest", "prefix", "counts").join(leaders, "group_key")
                      .select("group_key", F.struct("id", "n", *BITS).alias("member"), "leader", "members"),
                      "jaccard-members")
     radius = (members.filter("members > 1").groupBy("group_key")
@@ -221,7 +277,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                                 & _may_match("member", "leader", percent, F.lit(0)))
                  .select(F.col("member.id").alias("a"), F.col("leader.id").alias("b")))
     one_each = partners.union(followers).groupBy("a").agg(F.min("b").alias("b"))
-    links = stored(_verified(one_each, docs, n_words, percent), "jaccard-links")
+    links = stored(_verified(one_each, classes, docs, n_words, percent), "jaccard-links")
     known = connected_components(links)
 
     # All other pairs of groups that can match, unless both lie in one component as a whole.
@@ -243,7 +299,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                                  F.col("component").alias("component_y")), "h")
              .filter((F.col("component_x") != F.col("component_y")) & _may_match("x", "y", percent, F.lit(0)))
              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    more = _verified(pairs, docs, n_words, percent)
+    more = _verified(pairs, classes, docs, n_words, percent)
     components = connected_components(links.union(more))
 
     by_class = (classes.select("digest", "id").join(components, "id", "left")

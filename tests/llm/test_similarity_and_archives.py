@@ -9,7 +9,14 @@ import zstandard
 from pyspark.sql import functions as F
 
 from rancor.llm.components import connected_components
-from rancor.llm.jaccard_join import keep_one_of_each, similar_documents
+from rancor.llm.jaccard_join import (
+    bucket_counts,
+    keep_one_of_each,
+    least_difference,
+    ngram_set,
+    similar_documents,
+    word_hashes,
+)
 from rancor.llm.topk import nearest_by_product
 from rancor.llm.toxicity import fit_toxicity
 from rancor.llm.warc import archive_records, read_archives, write_archives
@@ -61,6 +68,25 @@ def test_components_match_brute_force(spark, n_words, percent, seed):
     assert {r["doc_id"] for r in kept.collect()} == {root for _, root in expected.values()}
 
 
+def test_equal_words_hash_alike_wherever_they_stand():
+    text = " a b\tab ba\x0bé a\r\n" + "long" * 50_000 + " \u00a0 ba " + "a" * 9
+    words = text.encode().split()
+    hashes = word_hashes(text.encode()).tolist()
+    assert len(hashes) == len(words)
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert len(word_hashes(b"")) == len(word_hashes(b" \n")) == 0
+
+
+def test_bucket_counts_never_exceed_the_real_difference():
+    rng = random.Random(5)
+    for n, m in [(1, 1), (3, 40), (500, 520), (5000, 70_000)]:
+        shared = " ".join(f"s{rng.random()}" for _ in range(n))
+        x, y = (ngram_set(shared + " " + " ".join(f"o{rng.random()}" for _ in range(m)), 3) for _ in "xy")
+        found = least_difference(bucket_counts(x), bucket_counts(y))
+        assert 0 <= found <= len(np.setxor1d(x, y))
+        assert least_difference(bucket_counts(x), bucket_counts(x)) == 0
+
+
 def test_no_documents_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
     assert {r["id"]: r["component_id"] for r in similar_documents(docs).collect()} == {None: None, 2: 2}
