@@ -21,7 +21,7 @@ from rancor.llm.packing import pack_documents
 from rancor.llm.pieces import decode_ids, encode_texts
 from rancor.llm.token_shards import read_token_shards, write_token_shards
 from rancor.llm.topk import nearest_by_product
-from rancor.llm.toxicity import ToxicityModel, fit_toxicity
+from rancor.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
 from rancor.llm.url_filter import Rule, judge_urls
 from rancor.llm.warc import read_archives, write_archives
 from rancor.sources.tables import read_table
@@ -67,9 +67,8 @@ def held_out_from_training(doc_id: Column) -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str, documents: DataFrame) -> ToxicityModel:
     """Learn from the labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    labelled = documents.select("doc_id", "text").join(labels, "doc_id")
-    return fit_toxicity(labelled.filter(~held_out_from_training(F.col("doc_id"))), "doc_id")
+    labels = read_table(spark, folder, "labels").filter(~held_out_from_training(F.col("doc_id")))
+    return fit_toxicity(labelled_texts(documents.select("doc_id", "text"), labels, "doc_id"), "doc_id")
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,6 +133,26 @@ class ToxicityModel:
             "__features", "__margins", "__probability", "__prediction", "__raw", "__score")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, label: str = "toxic",
+                   max_rows: int = 200_000) -> DataFrame:
+    """``docs`` with their labels of 0 or 1, as many as :func:`fit_toxicity` uses.
+
+    The labels are chosen before they meet the texts. There are about
+    ``max_rows`` at most, so they are broadcast and no text is shuffled.
+    Repeated labels count once; null keys have none.
+    """
+    chosen = labels.filter(F.col(label).isin(0, 1)).select(key, label).distinct()
+    n = chosen.count()
+    if n > max_rows:
+        chosen = chosen.filter(_draw(key) / 3 < 1_000_000 * max_rows / n)
+    return docs.join(F.broadcast(chosen), key)
+
+
+def _draw(key: str) -> Column:
+    """A number below 3,000,000 for each key: its remainder by three deals folds, the rest draws samples."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(3_000_000))
+
+
 def fit_toxicity(labelled: DataFrame, key: str, text: str = "text", label: str = "toxic",
                  max_rows: int = 200_000, n_trees: int = 20, depth: int = 3) -> ToxicityModel:
     """Fit on rows with ``label`` 0 or 1; other rows are ignored.
@@ -146,7 +166,7 @@ def fit_toxicity(labelled: DataFrame, key: str, text: str = "text", label: str =
     """
     rows = (labelled.filter(F.col(label).isin(0, 1))
             .select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("label"),
-                    F.pmod(F.xxhash64(F.col(key)), F.lit(3_000_000)).alias("draw")))
+                    _draw(key).alias("draw")))
     n = rows.count()
     if n > max_rows:
         rows = rows.filter(F.col("draw") / 3 < 1_000_000 * max_rows / n)
