@@ -113,8 +113,8 @@ def repeated_bodies(comments: DataFrame, k: int = 50, min_comments: int = 2,
     latest-version shuffle nor the counting shuffles carry comment text.
     Distinct authors are counted per (body, author) first and then per body,
     so spam posted by many accounts is spread over tasks.  Only the text of
-    bodies that repeat is fetched, by a second scan semi-joined on their
-    hashes.
+    bodies that repeat as often as the ``k``-th is fetched, by a second scan
+    semi-joined on their hashes.
     """
     usable = F.col("body").isNotNull() & ~F.col("body").isin(*placeholders)
     digest = F.sha2(F.col("body"), 256)
@@ -125,6 +125,8 @@ def repeated_bodies(comments: DataFrame, k: int = 50, min_comments: int = 2,
     repeated = (per_author.groupBy("body_hash")
                 .agg(F.sum("n").cast("bigint").alias("comments"), F.count("author").alias("authors"))
                 .where(F.col("comments") >= min_comments))
+    least = repeated.orderBy(F.desc("comments")).limit(k).agg(F.min("comments")).scalar()
+    repeated = repeated.where(F.col("comments") >= least)
     texts = (comments.where(usable).select(digest.alias("body_hash"), "body")
              .join(repeated.select("body_hash"), "body_hash", "left_semi")
              .groupBy("body_hash").agg(F.min("body").alias("body")))

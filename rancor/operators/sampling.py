@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from rancor.functions.hashing import md5_unit, split_label
 
 DEFAULT_SAMPLE = 50_000
+#: How finely keys are ranked to find where a head sample ends.
+KEY_RANKS = 100_000
 
 
 def head_sample(latest: DataFrame, n: int = DEFAULT_SAMPLE, key: str = "comment_id",
                 body: str = "body") -> DataFrame:
     """Examine exactly the first ``n`` rows by ``key`` and keep those with a body.
 
-    The limit is the feature here: Spark runs it as a per-partition top-n
-    merged into one partition of at most ``n`` rows.  Pass ``n + 1`` to
-    reproduce the original job's off-by-one sample.
+    The limit is the feature here.  One task merges the first rows of all
+    others, so a pass over the keys alone first finds a key that few more than
+    ``n`` rows stay below, and only those rows are read with their bodies.
+    Pass ``n + 1`` to reproduce the original job's off-by-one sample.
     """
-    head = latest.select(key, body).orderBy(key).limit(n)
-    return head.where(F.col(body).isNotNull())
+    rows = latest.select(key, body)
+    total = latest.select(key).count()
+    if total > n:
+        # The estimate is off by at most one rank in KEY_RANKS, hence two more.
+        share = min(1.0, n / total + 2 / KEY_RANKS)
+        bound = latest.agg(F.percentile_approx(key, share, KEY_RANKS)).first()[0]
+        rows = rows.where(F.col(key).isNull() | (F.col(key) <= bound))
+    return rows.orderBy(key).limit(n).where(F.col(body).isNotNull())
 
 
 def assign_split(df: DataFrame, key: str = "comment_id", seed: int = 42,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rancor.functions import text as tx
@@ -61,6 +61,21 @@ def prepare_latest(comments: DataFrame, keep: tuple[str, ...] = ("comment_id", "
     return prepared.select(*keep, "clean_text")
 
 
+def latest_values(comments: DataFrame, values: dict[str, Column],
+                  keep: tuple[str, ...] = ("comment_id", "forum_id", "created_utc"),
+                  key: str = "comment_id", order: str = "retrieved_on", body: str = "body") -> DataFrame:
+    """The rows of :func:`prepare_latest` with ``values`` in place of their text.
+
+    ``values`` are computed from the column ``clean_text`` before the
+    latest-version shuffle, which therefore carries them and no text.
+    """
+    cols = list(dict.fromkeys([*keep, key, order]))
+    cleaned = comments.select(*cols, tx.strip_whitespace(tx.clean_text(body)).alias("clean_text"))
+    small = cleaned.select(*cols, (F.length("clean_text") > 0).alias("_usable"),
+                           *[value.alias(name) for name, value in values.items()])
+    return latest_versions(small, key, order).where("_usable").select(*keep, *values)
+
+
 def tokenize(df: DataFrame, mode: str = "words", text: str = "clean_text",
              out: str = "tokens") -> DataFrame:
     """Add ``out``: ``words`` (whitespace runs, default), ``space`` (every single

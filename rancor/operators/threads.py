@@ -6,7 +6,8 @@ and, once known, why the chain stopped there ('top' for a null parent,
 'missing' for a parent absent from the table).  Each round replaces an open
 state by the state of its ancestor, doubling the covered path, so a chain of
 length L closes within ``ceil(log2 L) + 1`` rounds of one shuffle join each.
-States still open after ``ceil(log2 N) + 2`` rounds lie on or lead into a
+The open comment nearest to its chain's end always has a closed ancestor, so
+after a round that closes nothing, all that is open lies on or leads into a
 loop.  The state table is checkpointed every round (reliable checkpoint in
 the shared checkpoint folder), which cuts the lineage and lets a lost
 executor recompute one round, not all of them.
@@ -21,8 +22,6 @@ it cannot do against an unshuffled side.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +29,17 @@ from rancor.sources.workspace import checkpoint_root
 
 
 def _initial_state(links: DataFrame) -> DataFrame:
+    # Comments without a parent stay out of the join, where their null keys would all meet in one task.
+    tops = links.where(F.col("parent_id").isNull()).select(
+        "comment_id", F.col("comment_id").alias("anc"), F.lit(0).cast("long").alias("steps"), F.lit("top").alias("stop"))
     known = links.select(F.col("comment_id").alias("parent_id"), F.lit(True).alias("_known"))
-    joined = links.join(known, "parent_id", "left")
-    top = F.col("parent_id").isNull()
-    missing = ~top & F.col("_known").isNull()
-    return joined.select(
+    missing = F.col("_known").isNull()
+    replies = links.where(F.col("parent_id").isNotNull()).join(known, "parent_id", "left").select(
         "comment_id",
-        F.when(top | missing, F.col("comment_id")).otherwise(F.col("parent_id")).alias("anc"),
-        F.when(top | missing, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("steps"),
-        F.when(top, F.lit("top")).when(missing, F.lit("missing")).alias("stop"),
-    )
+        F.when(missing, F.col("comment_id")).otherwise(F.col("parent_id")).alias("anc"),
+        F.when(missing, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("steps"),
+        F.when(missing, F.lit("missing")).alias("stop"))
+    return tops.unionByName(replies)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -63,13 +63,9 @@ def reply_depth(latest: DataFrame, partitions: int | None = None) -> DataFrame:
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = latest.select("comment_id", "parent_id")
     state = _initial_state(links).repartition(parts, "comment_id").checkpoint(eager=True)
-    n = state.count()
-    max_rounds = math.ceil(math.log2(max(n, 1) + 1)) + 2
     closed = [state.where(F.col("stop").isNotNull())]
     open_rows = state.where(F.col("stop").isNull())
-    for _ in range(max_rounds):
-        if open_rows.limit(1).count() == 0:
-            break
+    while not open_rows.isEmpty():
         lookup = _union([*closed, open_rows]).select(
             F.col("comment_id").alias("anc"), F.col("anc").alias("_anc2"),
             F.col("steps").alias("_steps2"), F.col("stop").alias("_stop2"))
@@ -79,6 +75,8 @@ def reply_depth(latest: DataFrame, partitions: int | None = None) -> DataFrame:
         stepped = stepped.checkpoint(eager=True)
         closed.append(stepped.where(F.col("stop").isNotNull()))
         open_rows = stepped.where(F.col("stop").isNull())
+        if closed[-1].isEmpty():
+            break
     done = F.col("stop").isNotNull()
     return _union([*closed, open_rows]).select(
         "comment_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rancor.operators import activity as act
 from rancor.operators import threads
-from rancor.operators.text import prepare_latest
+from rancor.operators.text import latest_values
 from rancor.operators.validation import with_problem
 from rancor.plans import corpus
 from rancor.plans.sql_common import FLAGGED_CTE, LATEST_CTE
@@ -166,24 +166,23 @@ def comment_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per forum: prepared comments and approximate 50th/90th/99th percentile lengths."""
     # The length is taken map-side, so the shuffle carries a number, not the body.
     comments = tables.comments(spark, folder).withColumn("body_length", F.char_length("body"))
-    rows = prepare_latest(comments, keep=("comment_id", "forum_id", "body_length"))
+    rows = latest_values(comments, {}, keep=("comment_id", "forum_id", "body_length"))
     return act.length_quantiles(rows, F.col("body_length"))
 
 
 def validate_comments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Tag every raw row with its first problem; write quarantine and clean tables.
 
-    Writes ``<out>/quarantine`` (rows with a problem and the problem) and
-    ``<out>/clean`` (the other rows, all columns) and returns the tags of all
-    rows: ``comment_id, retrieved_on, dump_month, problem``.
+    One pass writes ``<out>/table=quarantine`` (rows with a problem) and
+    ``<out>/table=clean`` (the other rows). Returns the tags of all rows:
+    ``comment_id, retrieved_on, dump_month, problem``.
     """
     out = out or job_folder(spark, "validated")
-    tagged = with_problem(tables.comments(spark, folder), tables.forums(spark, folder))
-    tagged.write.mode("overwrite").partitionBy("problem").parquet(f"{out}/tagged")
-    stored = spark.read.parquet(f"{out}/tagged")
-    stored.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    stored.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite").parquet(f"{out}/clean")
-    return stored.select("comment_id", "retrieved_on", "dump_month", "problem")
+    tagged = with_problem(tables.comments(spark, folder), tables.forums(spark, folder)).withColumn(
+        "table", F.when(F.col("problem").isNull(), "clean").otherwise("quarantine"))
+    tagged.write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.schema(tagged.schema).parquet(out).select(
+        "comment_id", "retrieved_on", "dump_month", "problem")
 
 
 VALIDATE_COMMENTS_SQL = """

@@ -213,7 +213,7 @@ def annotation_coverage_by_forum(spark: SparkSession, folder: str) -> DataFrame:
     """
     known = corpus.truth(spark, folder).where(F.col("truth").isNotNull()).select(
         "comment_id", F.lit(True).alias("_known"))
-    rows = corpus.prepared(spark, folder, ["comment_id", "forum_id"]).join(known, "comment_id", "left")
+    rows = corpus.usable(spark, folder, ["comment_id", "forum_id"]).join(known, "comment_id", "left")
     return (rows.groupBy("forum_id")
             .agg(F.count(F.lit(1)).alias("comments"), F.count("_known").alias("annotated"))
             .withColumn("coverage", F.col("annotated") / F.col("comments")))

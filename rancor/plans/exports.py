@@ -33,10 +33,7 @@ LATEST_BODIES_SQL = "WITH " + LATEST_CTE + "\nSELECT comment_id, body FROM lates
 def clean_csv_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write prepared ``comment_id, clean_text`` as a CSV folder, overwriting, and read it back."""
     out = out or job_folder(spark, "clean-csv")
-    rows = corpus.prepared(spark, folder, ["comment_id"])
-    # Written twice on purpose: the second write must replace the first.
-    write_text_csv(rows, out, mode="overwrite")
-    write_text_csv(rows, out, mode="overwrite")
+    write_text_csv(corpus.prepared(spark, folder, ["comment_id"]), out, mode="overwrite")
     return read_text_csv(spark, out, CLEAN_SCHEMA)
 
 

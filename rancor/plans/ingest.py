@@ -3,9 +3,9 @@
 * :func:`scan_corpus` reads dump files as one table with the declared schema;
   files whose columns do not fit fail the read.
 * :func:`ingest_dumps` validates every row and writes, in one pass, the valid
-  rows and the quarantined rows (with their problem) as tables partitioned by
-  dump month.  Writes use dynamic partition overwrite, so re-ingesting a
-  month replaces that month only.
+  rows and the quarantined rows (with their problem), partitioned by dump
+  month.  Writes use dynamic partition overwrite, so re-ingesting a month
+  replaces that month only, and all of it.
 * :func:`merge_dump` merges a newer dump into a table keyed by comment, each
   comment keeping its most recently crawled state.
 """
@@ -22,8 +22,7 @@ from rancor.operators.validation import with_problem
 from rancor.operators.versions import merge_into, read_merged
 from rancor.sources.tables import COMMENT_COLUMNS, COMMENTS_SCHEMA, read_parquet
 
-INGEST_SCHEMA = T.StructType(COMMENTS_SCHEMA.fields + [
-    T.StructField("problem", T.StringType()), T.StructField("table", T.StringType())])
+INGEST_SCHEMA = T.StructType(COMMENTS_SCHEMA.fields + [T.StructField("problem", T.StringType())])
 
 
 def scan_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -32,22 +31,24 @@ def scan_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def ingest_dumps(spark: SparkSession, paths: Sequence[str], forums: DataFrame, root: str) -> DataFrame:
-    """Validate dump files; write ``<root>/table=comments`` and ``<root>/table=quarantine``.
+    """Validate dump files and write their rows to ``root``, partitioned by ``dump_month``.
 
-    Both tables are partitioned by ``dump_month``; a quarantined row keeps its
-    ``problem``.  Returns the valid rows read back (16 columns).
+    A quarantined row lies beside the valid rows of its month and carries its
+    ``problem``, so a month that is ingested again replaces both, even when
+    its new files have no problem left.  Returns the valid rows read back (16
+    columns).
     """
-    raw = scan_corpus(spark, paths)
-    tagged = with_problem(raw, forums).withColumn(
-        "table", F.when(F.col("problem").isNull(), F.lit("comments")).otherwise(F.lit("quarantine")))
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("table", "dump_month").parquet(root))
+    (with_problem(scan_corpus(spark, paths), forums)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dump_month").parquet(root))
     return read_ingested(spark, root)
 
 
 def read_ingested(spark: SparkSession, root: str, table: str = "comments") -> DataFrame:
-    df = spark.read.schema(INGEST_SCHEMA).parquet(root).where(F.col("table") == table)
-    return df.select(*COMMENT_COLUMNS, "problem") if table == "quarantine" else df.select(*COMMENT_COLUMNS)
+    """The valid rows, or with ``table`` 'quarantine' the others and their ``problem``."""
+    df = spark.read.schema(INGEST_SCHEMA).parquet(root)
+    if table == "quarantine":
+        return df.where(F.col("problem").isNotNull()).select(*COMMENT_COLUMNS, "problem")
+    return df.where(F.col("problem").isNull()).select(*COMMENT_COLUMNS)
 
 
 def merge_dump(spark: SparkSession, table_path: str, dump: DataFrame, buckets: int = 64) -> DataFrame:

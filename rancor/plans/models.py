@@ -50,10 +50,7 @@ def labelled_rows(spark: SparkSession, folder: str, keep=("comment_id",)) -> Dat
 def truth_rows(spark: SparkSession, folder: str, keep=("comment_id",)) -> DataFrame:
     """Prepared rows with a non-null majority truth as ``label``, the keyword
     hit count as ``keyword_score``, and ``split``."""
-    known = corpus.truth(spark, folder).where(F.col("truth").isNotNull()).select(
-        "comment_id", F.col("truth").cast("double").alias("label"))
-    rows = corpus.prepared(spark, folder, keep).join(known, "comment_id")
-    return assign_split(with_keyword_score(rows, out="keyword_score"))
+    return assign_split(with_keyword_score(corpus.labelled(spark, folder, keep), out="keyword_score"))
 
 
 def _part(df: DataFrame, name: str) -> DataFrame:
@@ -186,7 +183,9 @@ def score_new_comments(spark: SparkSession, folder: str, model_path: str | None
         "comment_id", "forum_id", "probability", "prediction")
     run = F.lit(uuid.uuid4().hex)
     scored.withColumn("run_id", run).write.mode("append").partitionBy("run_id").parquet(f"{work}/predictions")
-    stored = spark.read.parquet(f"{work}/predictions")
+    # Declared, because a month without comments leaves no file to infer it from.
+    schema = "comment_id bigint, forum_id bigint, probability double, prediction double, run_id string"
+    stored = spark.read.schema(schema).parquet(f"{work}/predictions")
     return stored.where(F.col("run_id") == run).drop("run_id")
 
 

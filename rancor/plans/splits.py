@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rancor.functions.hashing import split_label
 from rancor.operators import sampling as sp
 from rancor.plans import corpus
 from rancor.plans.sql_common import PREPARED_CTE, split_draw
@@ -11,7 +13,7 @@ from rancor.plans.sql_common import PREPARED_CTE, split_draw
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """``comment_id, split``: 'train' when the MD5 draw of '42:<id>' is below 0.8 * 2^32."""
-    return sp.assign_split(corpus.prepared(spark, folder, ["comment_id"]).select("comment_id"))
+    return sp.assign_split(corpus.usable(spark, folder, ["comment_id"]))
 
 
 SPLIT_SQL = "WITH " + PREPARED_CTE + f"""
@@ -33,8 +35,7 @@ SELECT 'test' AS split, count(*) FILTER (WHERE split = 'test') AS rows FROM s"""
 
 def split_by_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """80/20 split keyed by the cleaned text, so copies always share a side."""
-    prepared = corpus.prepared(spark, folder, ["comment_id"])
-    return sp.assign_split(prepared, key="clean_text").select("comment_id", "split")
+    return corpus.usable(spark, folder, ["comment_id"], split=split_label(F.col("clean_text"), 42, 0.8))
 
 
 SPLIT_BY_TEXT_SQL = "WITH " + PREPARED_CTE + f"""

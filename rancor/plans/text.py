@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rancor.functions import lexicon
+from rancor.functions import text as tx
 from rancor.operators import labeling as lb
 from rancor.operators import text as tops
 from rancor.operators.sampling import head_sample
@@ -71,8 +73,9 @@ def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_label(spark: SparkSession, folder: str) -> DataFrame:
     """``label_space`` (the flag) and ``label_words`` of each prepared comment."""
-    return lb.with_keyword_labels(corpus.prepared(spark, folder, ["comment_id"])).select(
-        "comment_id", "label_space", "label_words")
+    return corpus.usable(spark, folder, ["comment_id"],
+                         label_space=lexicon.keyword_label(tx.tokenize_space("clean_text")),
+                         label_words=lexicon.keyword_label(tx.tokenize_words("clean_text")))
 
 
 KEYWORD_LABELS_SQL = "WITH " + FLAGGED_CTE + \
@@ -107,7 +110,7 @@ LEFT JOIN hits h ON h.comment_id = p.comment_id AND h.list_name = l.list_name"""
 
 def toxic_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared comments flagged by the keyword label."""
-    return lb.toxic_comments(corpus.flagged(spark, folder, ["comment_id"]), label="flag")
+    return lb.toxic_comments(lb.with_flag(corpus.prepared(spark, folder, ["comment_id"])), label="flag")
 
 
 TOXIC_COMMENTS_SQL = "WITH " + FLAGGED_CTE + \

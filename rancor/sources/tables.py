@@ -6,7 +6,10 @@ declaration fails the read instead of silently changing the job's types.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -72,19 +75,24 @@ def table_path(folder: str, name: str) -> str:
 
 
 def check_files_fit(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> None:
-    """Fail when the files lack a declared column or store it with another type.
+    """Fail when any file lacks a declared column or stores it with another type.
 
-    Only Parquet footers are read (a distributed job over many files).
+    Each file's own footer is read, sixteen at a time, and no data. Columns that
+    stand in the names of a file's folders count as present.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    have = {f.name: f.dataType for f in found.fields}
+    files = [unquote(file) for file in spark.read.schema(schema).parquet(*paths).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        footers = list(pool.map(lambda file: spark.read.parquet(file).schema, files))
     problems = []
-    for field in schema.fields:
-        if field.name not in have:
-            problems.append(f"missing column {field.name}")
-        elif have[field.name] != field.dataType:
-            problems.append(f"column {field.name} is {have[field.name].simpleString()}, "
-                            f"declared {field.dataType.simpleString()}")
+    for file, footer in zip(files, footers):
+        have = {f.name: f.dataType for f in footer.fields}
+        in_path = re.findall(r"/([^/=]+)=", file)
+        for field in schema.fields:
+            if field.name in have and have[field.name] != field.dataType:
+                problems.append(f"{file}: column {field.name} is {have[field.name].simpleString()}, "
+                                f"declared {field.dataType.simpleString()}")
+            elif field.name not in have and field.name not in in_path:
+                problems.append(f"{file}: missing column {field.name}")
     if problems:
         raise ValueError("input files do not fit the declared schema: " + "; ".join(problems))
 

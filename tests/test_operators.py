@@ -14,6 +14,7 @@ from rancor.functions import lexicon as lx
 from rancor.functions import text as tx
 from rancor.operators import annotations as an
 from rancor.operators import metrics as mx
+from rancor.operators import sampling
 from rancor.operators import text as tops
 from rancor.streaming.first_rows import new_first_rows
 from rancor.operators.labeling import class_balance, label_by_lists, lexicon_terms, with_keyword_labels
@@ -195,6 +196,26 @@ def test_reply_depth_long_chain(spark):
     assert got == {i: i - 1 for i in range(1, n + 1)}
 
 
+def test_head_sample_examines_exactly_n_rows(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "KEY_RANKS", 100)
+    # Every seventh body is null; ids have gaps, and one is null.
+    rows = spark.range(5000).select((F.col("id") * 3).alias("comment_id"), F.when(F.col("id") % 7 != 0, "x").alias("body"))
+    rows = rows.union(spark.sql("SELECT CAST(NULL AS BIGINT), 'y'")).repartition(7)
+    for n in (1, 8, 700, 5001, 9000):
+        got = [r.comment_id for r in sampling.head_sample(rows, n).collect()]
+        assert got == [None] + [3 * i for i in range(min(n - 1, 5000)) if i % 7]
+    repeated = rows.union(rows).where("comment_id is not null")
+    assert [r.comment_id for r in sampling.head_sample(repeated, 6).collect()] == [3, 3, 6, 6]
+
+
+def test_prepared_rows_can_be_capped(spark):
+    rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, " "), (4, "d")], "comment_id bigint, body string")
+    capped = tops.prepare_comments(rows, keep=("comment_id",), max_rows=2)
+    assert sorted(r.comment_id for r in capped.collect()) == [1, 3]
+    latest = tops.prepare_latest(rows.withColumn("retrieved_on", F.lit(0)), keep=("comment_id",), max_rows=2)
+    assert sorted(r.comment_id for r in latest.collect()) == [1, 3]
+
+
 def test_latest_versions_nulls_are_oldest(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [(1, None, "a"), (1, t, "b"), (2, None, "c"), (3, t, "d"), (3, t + dt.timedelta(1), "e")]

@@ -75,6 +75,25 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert read == ["comment_id:bigint,body:string,retrieved_on:timestamp"]
 
 
+@pytest.mark.parametrize("job", [
+    text.class_balance, text.keyword_label, splits.train_test_split, splits.split_sizes, splits.split_by_clean_text,
+    evaluation.annotation_coverage_by_forum, activity.flag_rate_by_forum, activity.flag_rate_by_language,
+    activity.daily_flag_counts, activity.weekly_flag_rate_by_forum, activity.top_flagged_authors,
+    activity.thread_toxicity, activity.reply_to_flagged, activity.comment_length_quantiles,
+], ids=lambda job: job.__name__)
+def test_no_text_is_shuffled_where_none_is_returned(spark, sf0001, job):
+    exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", _formatted(job(spark, sf0001)))
+    assert exchanges
+    for columns in exchanges:
+        assert not re.search(r"\b(body|clean_text)#", columns), columns
+
+
+def test_only_labelled_comments_are_cleaned(spark, sf0001):
+    tree = _formatted(evaluation.confusion_matrix(spark, sf0001)).split("\n\n")[0]
+    # In the tree, the latest-version window sits above (earlier than) the join with the labels.
+    assert tree.index("Window") < tree.index("Join")
+
+
 def test_forum_report_aggregates_before_joining_forums(spark, sf0001):
     plan = _formatted(activity.flag_rate_by_forum(spark, sf0001))
     joins = [m.start() for m in re.finditer(r"Join", plan.split("\n\n")[0])]
