@@ -5,17 +5,18 @@ the greatest ``retrieved_on`` (a null time counts as oldest).  Picking it is a
 ``row_number() = 1`` filter, which Spark runs as a partial group limit before
 the shuffle, so every map task reduces each comment to one row before any
 data moves and a hot key cannot swamp one reducer.
+
+A merged table is a folder of numbered snapshots.  Each merge writes a new one,
+and readers take the newest that Spark has marked as complete.  A merge that
+dies therefore changes nothing.  Old snapshots stay until their owner deletes
+them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKET_COLUMN = "key_bucket"
-
 
 def latest_versions(df: DataFrame, key: str = "comment_id",
                     order: str = "retrieved_on") -> DataFrame:
@@ -31,103 +32,36 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def key_bucket(key: Column, buckets: int) -> Column:
-    """Stable bucket of a key, used to partition merge targets."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def _snapshots(spark: SparkSession, table_path: str) -> dict[int, bool]:
+    """The numbers of the table's snapshots, each with whether it is complete."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = new_path(table_path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return {}
+    folders = [status.getPath() for status in files.listStatus(root)]
+    return {int(folder.getName().removeprefix("snapshot-")): files.exists(new_path(folder, "_SUCCESS"))
+            for folder in folders if folder.getName().startswith("snapshot-")}
 
 
 def merge_into(spark: SparkSession, table_path: str, updates: DataFrame,
-               keys: Sequence[str], order: str | None = None,
-               buckets: int = 64) -> None:
-    """Upsert ``updates`` into the Parquet table at ``table_path`` by ``keys``.
-
-    The table is partitioned by a hash bucket of its keys.  Only the buckets
-    the batch touches are read, resolved and replaced (dynamic partition
-    overwrite), so a merge costs the batch plus the buckets it lands in.  With
-    ``order`` the row with the greatest ``order`` wins (nulls oldest);
-    without it an update replaces the stored row of its key.  Merging the same
-    batch twice leaves the table unchanged.  Replaced partitions are swapped in
-    only when the job commits, so a failed run leaves the old table intact.
-    """
-    key_cols = [F.col(k) for k in keys]
-    bucket = key_bucket(F.struct(*key_cols) if len(keys) > 1 else key_cols[0], buckets)
-    batch = updates.withColumn(BUCKET_COLUMN, bucket)
-    if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        touched = batch.select(BUCKET_COLUMN).distinct()
-        # At most `buckets` rows: a proven bound, so broadcasting is safe.
-        stored = current.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-        stored = stored.select(*batch.columns)
-        if order is None:
-            tagged = (stored.withColumn("_merge_rank", F.lit(0))
-                      .unionByName(batch.withColumn("_merge_rank", F.lit(1))))
-            w = Window.partitionBy(*keys).orderBy(F.col("_merge_rank").desc())
-            merged = (tagged.withColumn("_rn", F.row_number().over(w))
-                      .where("_rn = 1").drop("_rn", "_merge_rank"))
-        else:
-            merged = _latest_by(stored.unionByName(batch), keys, order)
-    else:
-        if order is None:
-            merged = batch.dropDuplicates(list(keys))
-        else:
-            merged = _latest_by(batch, keys, order)
-    (merged.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COLUMN)
-           .parquet(table_path))
-
-
-def add_into(spark: SparkSession, table_path: str, deltas: DataFrame, keys: Sequence[str],
-             values: Sequence[str], batch_id: int, buckets: int = 16) -> None:
-    """Add ``deltas`` (one row per key) to the counts stored at ``table_path``.
+               key: str = "comment_id", order: str = "retrieved_on") -> None:
+    """Merge ``updates`` into the table at ``table_path``, which is created if absent.
 
-    Each stored row remembers the last batch added to it (``applied_batch``);
-    a replayed batch whose delta a row already holds leaves that row alone,
-    so re-running a batch after a partial write adds nothing twice.  Only the
-    hash buckets the deltas touch are rewritten.
+    Each ``key`` keeps the row with the greatest ``order`` (nulls oldest), so
+    merging the same rows again changes nothing.  Of two merges at the same
+    time, one fails.
     """
-    key_cols = [F.col(k) for k in keys]
-    bucket = key_bucket(F.struct(*key_cols) if len(keys) > 1 else key_cols[0], buckets)
-    batch = deltas.select(*keys, *values).withColumn(BUCKET_COLUMN, bucket)
-    if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        touched = batch.select(BUCKET_COLUMN).distinct()
-        # At most `buckets` rows: a proven bound, so broadcasting is safe.
-        stored = stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-        s, d = stored.alias("s"), batch.alias("d")
-        cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys] + \
-               [F.col(f"s.{BUCKET_COLUMN}") == F.col(f"d.{BUCKET_COLUMN}")]
-        joined = s.join(d, cond, "full_outer")
-        done = F.coalesce(F.col("s.applied_batch") >= F.lit(batch_id), F.lit(False))
-        merged = joined.select(
-            *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],
-            *[F.when(done | F.col(f"d.{v}").isNull(), F.col(f"s.{v}"))
-               .otherwise(F.coalesce(F.col(f"s.{v}"), F.lit(0)) + F.col(f"d.{v}")).alias(v) for v in values],
-            F.when(F.col("d." + BUCKET_COLUMN).isNull(), F.col("s.applied_batch"))
-             .otherwise(F.greatest(F.coalesce(F.col("s.applied_batch"), F.lit(-1)), F.lit(batch_id)))
-             .alias("applied_batch"),
-            F.coalesce(F.col(f"s.{BUCKET_COLUMN}"), F.col(f"d.{BUCKET_COLUMN}")).alias(BUCKET_COLUMN))
-    else:
-        merged = batch.withColumn("applied_batch", F.lit(batch_id))
-    (merged.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COLUMN)
-           .parquet(table_path))
-
-
-def _latest_by(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
-    return (df.withColumn("_version_rank", F.row_number().over(w))
-              .where(F.col("_version_rank") == 1).drop("_version_rank"))
+    snapshots = _snapshots(spark, table_path)
+    if any(snapshots.values()):
+        updates = read_merged(spark, table_path).unionByName(updates)
+    number = 1 + max(snapshots, default=0)
+    latest_versions(updates, key, order).write.parquet(f"{table_path}/snapshot-{number}")
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET_COLUMN)
+    """The newest complete snapshot of a merged table."""
+    complete = [number for number, done in _snapshots(spark, table_path).items() if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete snapshot in {table_path}")
+    return spark.read.parquet(f"{table_path}/snapshot-{max(complete)}")

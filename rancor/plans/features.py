@@ -88,10 +88,7 @@ def build_features(spark: SparkSession, folder: str, out: str | None = None) ->
 def features_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the labelled feature table as Parquet, overwriting, and read it back."""
     out = out or job_folder(spark, "features-roundtrip")
-    feats = featurize(corpus.prepared(spark, folder, ["comment_id"]))
-    # Written twice on purpose: the second write must replace the first.
-    features_io.write_features(feats, out)
-    features_io.write_features(feats, out)
+    features_io.write_features(featurize(corpus.prepared(spark, folder, ["comment_id"])), out)
     return fx.with_feature_arrays(features_io.read_features(spark, out))
 
 

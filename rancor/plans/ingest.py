@@ -51,13 +51,12 @@ def read_ingested(spark: SparkSession, root: str, table: str = "comments") -> Da
     return df.where(F.col("problem").isNull()).select(*COMMENT_COLUMNS)
 
 
-def merge_dump(spark: SparkSession, table_path: str, dump: DataFrame, buckets: int = 64) -> DataFrame:
+def merge_dump(spark: SparkSession, table_path: str, dump: DataFrame) -> DataFrame:
     """Merge ``dump`` into the comment table at ``table_path`` (created if absent).
 
     Each comment keeps the row with the greatest ``retrieved_on`` (null
     oldest); merging the same dump again changes nothing, and the order in
     which dumps are merged does not matter.
     """
-    merge_into(spark, table_path, dump.select(*COMMENT_COLUMNS), ["comment_id"],
-               order="retrieved_on", buckets=buckets)
+    merge_into(spark, table_path, dump.select(*COMMENT_COLUMNS))
     return read_merged(spark, table_path).select(*COMMENT_COLUMNS)

@@ -15,11 +15,9 @@ executor heap.
 Sinks, all safe to replay:
 
 * Spark's file sink: exactly-once appends recorded in the sink's own log;
-* a keyed merge per micro-batch (:func:`merge_into`), replacing rows by key
-  with the running values a stateful aggregate emits;
-* per-batch partitions (``batch_id=N``) overwritten when a batch is replayed;
-* an additive merge (:func:`add_into`) whose rows remember the last batch
-  they absorbed, for counts of comments first seen in each batch.
+* per-batch partitions (``batch_id=N``) overwritten when a batch is replayed.
+  Counts are stored for each batch and added up by readers, so they need no
+  state.
 """
 
 from __future__ import annotations
@@ -31,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rancor.functions import text as tx
 from rancor.operators import classifier as clf
 from rancor.operators.activity import utc_hour_start
-from rancor.operators.versions import add_into, merge_into, read_merged
 from rancor.sources import models as model_io
 from rancor.sources.tables import COMMENTS_SCHEMA
 from rancor.streaming.first_rows import first_row_updates, new_first_rows
@@ -44,18 +41,11 @@ def _append_files(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
-# Result tables of streaming aggregates hold one row per forum (and hour),
-# far fewer than the comments, so a few merge buckets suffice.
-RESULT_BUCKETS = 16
-
-
-def _merge_updates(df: DataFrame, out: str, checkpoint: str, keys: list[str]) -> StreamingQuery:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, out, batch, keys, buckets=RESULT_BUCKETS)
-
-    return (df.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def _totals(spark: SparkSession, out: str, keys: dict[str, str], counts: list[str]) -> DataFrame:
+    """The stored ``counts`` of all batches, added up by ``keys`` (names and types)."""
+    columns = [f"{name} {kind}" for name, kind in keys.items()] + [f"{name} bigint" for name in counts]
+    return (spark.read.schema(", ".join(columns)).parquet(out).groupBy(*keys)
+            .agg(*[F.sum(name).alias(name) for name in counts]))
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -80,13 +70,15 @@ def ingest_distinct(spark: SparkSession, source: str, out: str, checkpoint: str,
 def forum_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
                  max_files: int | None = None) -> DataFrame:
     """Running per-forum totals of rows, null bodies and flagged rows."""
-    stream = comment_stream(spark, source, max_files, with_arrival=False)
-    totals = stream.groupBy("forum_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("body").isNull()).alias("null_bodies"),
-        F.count_if(body_flag() == 1.0).alias("flagged"))
-    _drain(_merge_updates(totals, out, checkpoint, ["forum_id"]))
-    return read_merged(spark, out).select("forum_id", "rows", "null_bodies", "flagged")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        _append_batch(batch.groupBy("forum_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("body").isNull()).alias("null_bodies"),
+            F.count_if(body_flag() == 1.0).alias("flagged")), out, batch_id)
+
+    _drain(comment_stream(spark, source, max_files, with_arrival=False).writeStream.foreachBatch(count)
+           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _totals(spark, out, {"forum_id": "bigint"}, ["rows", "null_bodies", "flagged"])
 
 
 FIRST_ROW_VALUES = ["forum_id", "author", "created_utc"]
@@ -115,11 +107,14 @@ def _hourly_handler(out: str):
     def handle(fresh: DataFrame, batch_id: int) -> None:
         counts = fresh.groupBy("forum_id", utc_hour_start(F.col("created_utc")).alias("window_start")).agg(
             F.count(F.lit(1)).alias("comments"), F.count_if(F.col("flag") == 1.0).alias("flagged"))
-        add_into(fresh.sparkSession, out, counts, ["forum_id", "window_start"], ["comments", "flagged"],
-                 batch_id, buckets=RESULT_BUCKETS)
+        _append_batch(counts, out, batch_id)
     return handle
 
 
+def _hourly_totals(spark: SparkSession, out: str) -> DataFrame:
+    return _totals(spark, out, {"forum_id": "bigint", "window_start": "timestamp"}, ["comments", "flagged"])
+
+
 def hourly_flag_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
     """Hourly comments and flagged comments per forum, each comment counted by its first row."""
@@ -127,7 +122,7 @@ def hourly_flag_counts(spark: SparkSession, source: str, out: str, checkpoint: s
     query = _first_row_job(spark, stream, ["comment_id"], ["forum_id", "created_utc", "flag"],
                            checkpoint, _hourly_handler(out))
     _drain(query)
-    return read_merged(spark, out).select("forum_id", "window_start", "comments", "flagged")
+    return _hourly_totals(spark, out)
 
 
 def hourly_flag_counts_watermarked(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -144,7 +139,7 @@ def hourly_flag_counts_watermarked(spark: SparkSession, source: str, out: str, c
     query = _first_row_job(spark, stream, ["comment_id", "created_utc"], ["forum_id", "flag"],
                            checkpoint, _hourly_handler(out))
     _drain(query)
-    return read_merged(spark, out).select("forum_id", "window_start", "comments", "flagged")
+    return _hourly_totals(spark, out)
 
 
 def keyword_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -157,7 +152,7 @@ def keyword_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
         _append_batch(alerts, out, batch_id)
 
     _drain(_first_row_job(spark, stream, ["comment_id"], [*FIRST_ROW_VALUES, "flag"], checkpoint, handle))
-    return spark.read.parquet(out).select("comment_id", "forum_id", "author", "created_utc")
+    return spark.read.schema("comment_id bigint, forum_id bigint, author string, created_utc timestamp").parquet(out)
 
 
 def score_stream(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
@@ -181,4 +176,4 @@ def score_stream(spark: SparkSession, source: str, model_path: str, out: str, ch
     query = _first_row_job(spark, scored, ["comment_id"], ["usable", "probability", "prediction"],
                            checkpoint, handle)
     _drain(query)
-    return spark.read.parquet(out).select("comment_id", "probability", "prediction")
+    return spark.read.schema("comment_id bigint, probability double, prediction double").parquet(out)

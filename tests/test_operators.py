@@ -16,6 +16,7 @@ from rancor.operators import annotations as an
 from rancor.operators import metrics as mx
 from rancor.operators import sampling
 from rancor.operators import text as tops
+from rancor.streaming import jobs as streams
 from rancor.streaming.first_rows import new_first_rows
 from rancor.operators.labeling import class_balance, label_by_lists, lexicon_terms, with_keyword_labels
 from rancor.operators.sampling import assign_split, split_sizes
@@ -232,11 +233,24 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     for order in ((a, b), (b, a), (a, b, b)):
         path = f"{scratch}/m{len(results)}"
         for batch in order:
-            merge_into(spark, path, batch, ["comment_id"], order="retrieved_on", buckets=4)
+            merge_into(spark, path, batch)
         results.append(sorted((r.comment_id, r.body) for r in read_merged(spark, path).collect()))
     assert results[0] == results[1] == results[2] == [(1, "b1"), (2, "b2"), (3, "b3")]
 
 
+def test_a_merge_that_dies_leaves_the_table_as_it_was(spark, scratch):
+    path = f"{scratch}/interrupted"
+    rows = spark.createDataFrame([(1, 5, "a")], "comment_id bigint, retrieved_on int, body string")
+    merge_into(spark, path, rows.limit(0))
+    assert read_merged(spark, path).count() == 0
+    merge_into(spark, path, rows)
+    # Made-up remains of a merge: a snapshot without the mark of a finished write.
+    os.makedirs(f"{path}/snapshot-3/_temporary")
+    assert [r.body for r in read_merged(spark, path).collect()] == ["a"]
+    merge_into(spark, path, rows.withColumn("comment_id", F.lit(2).cast("long")))
+    assert read_merged(spark, path).count() == 2
+
+
 def test_validation_order_of_problems(spark):
     # Made-up rows, one per problem.
     comments = spark.createDataFrame(
@@ -258,16 +272,14 @@ def test_odd_tables_run_through_core_jobs(spark, data_root):
     assert not math.isnan(sum(r.flag_rate for r in activity.flag_rate_by_forum(spark, odd).collect()))
 
 
-def test_additive_merge_ignores_replayed_batches(spark, scratch):
-    from rancor.operators.versions import add_into
+def test_replayed_batches_count_once(spark, scratch):
     path = f"{scratch}/counts"
-    b0 = spark.createDataFrame([(1, "x", 2, 1), (2, "y", 1, 0)], "forum_id bigint, w string, comments bigint, flagged bigint")
-    b1 = spark.createDataFrame([(1, "x", 3, 0), (3, "z", 1, 1)], "forum_id bigint, w string, comments bigint, flagged bigint")
-    add_into(spark, path, b0, ["forum_id", "w"], ["comments", "flagged"], 0, buckets=4)
-    add_into(spark, path, b1, ["forum_id", "w"], ["comments", "flagged"], 1, buckets=4)
-    add_into(spark, path, b1, ["forum_id", "w"], ["comments", "flagged"], 1, buckets=4)
-    got = sorted((r.forum_id, r.w, r.comments, r.flagged) for r in read_merged(spark, path).collect())
-    assert got == [(1, "x", 5, 1), (2, "y", 1, 0), (3, "z", 1, 1)]
+    b0 = spark.createDataFrame([(1, 2, 1), (2, 1, 0)], "forum_id bigint, comments bigint, flagged bigint")
+    b1 = spark.createDataFrame([(1, 3, 0), (3, 1, 1)], "forum_id bigint, comments bigint, flagged bigint")
+    for number, batch in ((0, b0), (1, b1), (1, b1), (2, b1.limit(0))):
+        streams._append_batch(batch, path, number)
+    totals = streams._totals(spark, path, {"forum_id": "bigint"}, ["comments", "flagged"])
+    assert sorted(map(tuple, totals.collect())) == [(1, 5, 1), (2, 1, 0), (3, 1, 1)]
 
 
 def test_first_rows_are_found_whatever_the_clock_says(spark):
