@@ -152,7 +152,9 @@ def keyword_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
         _append_batch(alerts, out, batch_id)
 
     _drain(_first_row_job(spark, stream, ["comment_id"], [*FIRST_ROW_VALUES, "flag"], checkpoint, handle))
-    return spark.read.schema("comment_id bigint, forum_id bigint, author string, created_utc timestamp").parquet(out)
+    # Declared, because a run without alerts leaves no file to infer it from.
+    alerts = spark.read.schema("comment_id bigint, forum_id bigint, author string, created_utc timestamp").parquet(out)
+    return alerts.drop("batch_id")
 
 
 def score_stream(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
@@ -176,4 +178,4 @@ def score_stream(spark: SparkSession, source: str, model_path: str, out: str, ch
     query = _first_row_job(spark, scored, ["comment_id"], ["usable", "probability", "prediction"],
                            checkpoint, handle)
     _drain(query)
-    return spark.read.schema("comment_id bigint, probability double, prediction double").parquet(out)
+    return spark.read.schema("comment_id bigint, probability double, prediction double").parquet(out).drop("batch_id")
