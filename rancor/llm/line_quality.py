@@ -5,9 +5,12 @@ found by counting, for each host, in how many different documents a line
 occurs. They are discounted, and a document with hardly any text of its own
 left is rejected.
 
-Copies of one text are not boilerplate; another step removes them. So documents
-of a host that share both the smallest and the largest hash of their three-word
-windows, as copies and near copies mostly do, count once.
+Copies of one text are not boilerplate; another step removes them. Pages of a
+template and edited copies of an article both share most of their text, but a
+page has lines of its own, while an edited line still has runs of words in common
+with the other copies. So documents are told apart by the lines that don't recur
+on the host, not even edited. Those without such a line count once if they share
+the smallest and the largest hash of their three-word windows.
 """
 
 from __future__ import annotations
@@ -24,6 +27,36 @@ def _after_first(values: Column) -> Column:
     return F.slice(values, 2, F.size(values))
 
 
+def _windows(hashes: Column) -> Column:
+    """A hash for each window of three words, from the words' hashes."""
+    pairs = F.zip_with(hashes, _after_first(hashes), lambda a, b: F.xxhash64(a, b))
+    windows = F.zip_with(pairs, _after_first(_after_first(hashes)), lambda ab, c: F.xxhash64(ab, c))
+    return F.slice(windows, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+
+
+def _line_keys(text: Column) -> Column:
+    """``hash`` and ``chars`` of each line that isn't blank, and ``runs``, which tell whether it is an edited copy.
+
+    These are the eight smallest hashes of its five-word windows. Few edits change all of them, and few unrelated
+    lines share one. A line of fewer words has its own hash instead.
+    """
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda line: strip_ascii(line) != ""), lambda line: F.struct(
+        strip_ascii(ascii_lower(line)).alias("key"), F.char_length(line).alias("chars")))
+    hashed = F.transform(lines, lambda x: F.struct(
+        F.xxhash64(x["key"]).alias("hash"), x["chars"].alias("chars"),
+        F.transform(F.split(x["key"], SPACE_CLASS + "+"), lambda w: F.xxhash64(w)).alias("words")))
+    threes = F.transform(hashed, lambda x: F.struct(
+        x["hash"].alias("hash"), x["chars"].alias("chars"), _windows(x["words"]).alias("w")))
+
+    def smallest(x: Column) -> Column:
+        fives = F.zip_with(x["w"], _after_first(_after_first(x["w"])), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+        return F.slice(F.sort_array(F.array_compact(fives)), 1, 8)
+
+    return F.transform(threes, lambda x: F.struct(
+        x["hash"].alias("hash"), x["chars"].alias("chars"),
+        F.when(F.size(x["w"]) > 2, smallest(x)).otherwise(F.array(x["hash"])).alias("runs")))
+
+
 def _with_word_counts(docs: DataFrame, text: Column) -> DataFrame:
     """Add the word statistics, and ``__windows``: a hash for each window of three words.
 
@@ -43,10 +76,7 @@ def _with_word_counts(docs: DataFrame, text: Column) -> DataFrame:
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
         "__hashes": F.transform("__words", lambda w: F.xxhash64(w)),
     }).drop("__words", "__lines")
-    h = F.col("__hashes")
-    pairs = F.zip_with(h, _after_first(h), lambda a, b: F.xxhash64(a, b))
-    windows = F.zip_with(pairs, _after_first(_after_first(h)), lambda ab, c: F.xxhash64(ab, c))
-    windowed = hashed.withColumn("__windows", F.slice(windows, 1, F.greatest(F.size(h) - 2, F.lit(0))))
+    windowed = hashed.withColumn("__windows", _windows(F.col("__hashes")))
     w = F.col("__windows")
     placed = F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
     repeats = F.size(w) > F.size(F.array_distinct(w))
@@ -62,6 +92,22 @@ def _with_word_counts(docs: DataFrame, text: Column) -> DataFrame:
     return found.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("__starts")
 
 
+def _different_documents(figures: DataFrame, min_docs: int) -> DataFrame:
+    """One row of ``host``, ``origin`` and ``lines`` for each text of a host; edited copies share their ``origin``."""
+    texts = stored(figures.select(F.struct("host", "row.hash").alias("page"), "sketch", "lines").dropDuplicates(["page"]),
+                   "host-texts")
+    recurring = (texts.select("page.host", F.explode(F.array_distinct(F.flatten("lines.runs"))).alias("run"))
+                 .groupBy("host", "run").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
+                 .select(F.struct("host", "run").alias("at"), F.lit(True).alias("recurs")))
+    own_lines = F.array_except(F.collect_set("line"), F.collect_set(F.when(F.col("recurs"), F.col("line"))))
+    own = (texts.select("page", F.explode("lines").alias("x"))
+           .select("page", F.col("x.hash").alias("line"), F.explode("x.runs").alias("run"))
+           .select("page", "line", F.struct("page.host", "run").alias("at"))
+           .join(recurring, "at", "left").groupBy("page").agg(F.sort_array(own_lines).alias("own"))
+           .filter(F.size("own") > 0).select("page", F.xxhash64("own").alias("own")))
+    return texts.join(own, "page", "left").select("page.host", F.coalesce("own", "sketch").alias("origin"), "lines")
+
+
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                   min_words: int = 50, max_repeated_percent: int = 50, max_line_share: float = 0.05,
                   min_line_docs: int = 20, min_own_share: float = 0.2) -> DataFrame:
@@ -84,18 +130,16 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     """
     content = F.coalesce(F.col(text), F.lit(""))
     base = docs.select(row_key(docs, doc_id, text).alias("row"), F.col(host).alias("host"), content.alias("content"))
-    keyed_lines = F.transform(F.filter(F.split(F.col("content"), "\n"), lambda line: strip_ascii(line) != ""),
-                              lambda line: F.struct(F.xxhash64(strip_ascii(ascii_lower(line))).alias("hash"),
-                                                    F.char_length(line).alias("chars")))
     counted = _with_word_counts(base, F.col("content")).withColumns({
-        "lines": keyed_lines,
-        "origin": F.when(F.size("__windows") > 0, F.xxhash64(F.array_min("__windows"), F.array_max("__windows")))
+        "lines": _line_keys(F.col("content")),
+        "sketch": F.when(F.size("__windows") > 0, F.xxhash64(F.array_min("__windows"), F.array_max("__windows")))
                    .otherwise(F.xxhash64("content")),
     }).drop("__windows", "content")
     figures = stored(counted, "line-quality")
 
-    sizes = figures.select("host", "origin").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
-    spread = (figures.select("host", "origin", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    different = _different_documents(figures, min_line_docs)
+    sizes = different.select("host", "origin").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
+    spread = (different.select("host", "origin", F.explode(F.array_distinct("lines.hash")).alias("hash"))
               .distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("line_docs"))
               .filter(F.col("line_docs") >= min_line_docs))
     boilerplate = (spread.join(sizes.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))

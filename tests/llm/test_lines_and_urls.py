@@ -111,3 +111,25 @@ def test_documents_of_boilerplate_go_and_copies_stay(spark):
     assert kept == {r[0] for r in rows} - {100}
     assert keep_good_documents(docs).columns == docs.columns
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def made_up_words(name, n):
+    return " ".join(f"{name}w{j}" for j in range(n))
+
+
+def test_pages_that_are_mostly_shared_lines_are_different_documents(spark):
+    menu = "\n".join(made_up_words(f"menu{k}", 10) for k in range(19))
+    rows = [(i, f"{menu}\n{made_up_words(f'page{i}', 10 + i % 11)}", "site", "x") for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert judge_quality(docs).filter("kept").count() == 0
+
+
+def test_edited_copies_are_not_boilerplate(spark):
+    article = [made_up_words(f"part{k}", 40).split() for k in range(8)]
+    rows = []
+    for i in range(100):
+        lines = [list(line) for line in article]
+        for k in (i % 8, (i + 3) % 8):
+            lines[k][i * 7 % 40] = f"edit{i}"
+        rows.append((i, "\n".join(map(" ".join, lines)), "site", "x"))
+    assert judge_quality(spark.createDataFrame(rows, SCHEMA)).filter("kept").count() == 100
