@@ -109,8 +109,8 @@ def _different_documents(figures: DataFrame, min_docs: int) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                  min_words: int = 50, max_repeated_percent: int = 50, max_line_share: float = 0.05,
-                  min_line_docs: int = 20, min_own_share: float = 0.2) -> DataFrame:
+                  min_words: int = 50, max_repeated_percent: int = 50, min_line_docs: int = 10,
+                  min_own_share: float = 0.2) -> DataFrame:
     """One row of figures and a verdict for each document.
 
     Returns ``id``, ``text_hash`` (together the row's key), ``n_words``,
@@ -119,10 +119,9 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     and ``kept``. A document fails the base rules with fewer than ``min_words``
     words or more than ``max_repeated_percent`` of them repeated.
 
-    A line is boilerplate of a host when it occurs in over ``max_line_share`` of
-    the host's different documents and in at least ``min_line_docs`` of them;
-    lines are compared without white space at their ends and without regard to
-    A-Z case. A document is depleted when other lines hold less than
+    A line is boilerplate of a host when it occurs in at least ``min_line_docs``
+    of the host's different documents, however many the host has; lines are
+    compared without white space at their ends and without regard to A-Z case. A document is depleted when other lines hold less than
     ``min_own_share`` of its characters.
 
     Null and empty texts have no words and fail. Rows with a null host form one
@@ -138,13 +137,10 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     figures = stored(counted, "line-quality")
 
     different = _different_documents(figures, min_line_docs)
-    sizes = different.select("host", "origin").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
-    spread = (different.select("host", "origin", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-              .distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("line_docs"))
-              .filter(F.col("line_docs") >= min_line_docs))
-    boilerplate = (spread.join(sizes.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-                   .filter(F.col("line_docs") > max_line_share * F.col("host_docs"))
-                   .select(F.struct(F.col("host"), F.col("hash")).alias("line")))
+    boilerplate = (different.select("host", "origin", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+                   .distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("line_docs"))
+                   .filter(F.col("line_docs") >= min_line_docs)
+                   .select(F.struct("host", "hash").alias("line")))
     discounted = (figures.select("row", "host", F.explode("lines").alias("x"))
                   .select("row", F.struct(F.col("host"), F.col("x.hash").alias("hash")).alias("line"), "x.chars")
                   .join(boilerplate, "line", "left_semi")

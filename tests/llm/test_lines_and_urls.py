@@ -133,3 +133,11 @@ def test_edited_copies_are_not_boilerplate(spark):
             lines[k][i * 7 % 40] = f"edit{i}"
         rows.append((i, "\n".join(map(" ".join, lines)), "site", "x"))
     assert judge_quality(spark.createDataFrame(rows, SCHEMA)).filter("kept").count() == 100
+
+
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    menu = "\n".join(made_up_words(f"menu{k}", 10) for k in range(9))
+    pages = [(i, f"{menu}\n{made_up_words(f'page{i}', 10)}", host, "x") for host in ("large", "small") for i in range(12)]
+    articles = [(100 + i, made_up_words(f"article{i}", 60), "large", "x") for i in range(1000)]
+    kept = judge_quality(spark.createDataFrame(pages + articles, SCHEMA)).filter("kept")
+    assert {r["id"] for r in kept.collect()} == {r[0] for r in articles}
