@@ -27,8 +27,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return keep_good_documents(docs)
+    """Drop documents that fail the quality rules, and their hosts' boilerplate lines from the others."""
+    return keep_good_documents(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def _long_lines(text: Column, min_chars: int) -> Column:
         F.struct(F.xxhash64(x["key"]).alias("a"), F.xxhash64(F.lit(1), x["key"]).alias("b")).alias("hash")))
 
 
-def _without(lines: Column, dropped: Column) -> Column:
+def without_lines(lines: Column, dropped: Column) -> Column:
     """Join the lines whose positions are not in the sorted array ``dropped``, in linear time."""
     ends = F.concat(dropped, F.array(F.size(lines)))
     starts = F.concat(F.array(F.lit(-1)), dropped)
@@ -62,6 +62,6 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
             .withColumns({
                 "n_lines": F.size(split).cast("long"),
                 "n_dropped": F.coalesce(F.size("__dropped"), F.lit(0)).cast("long"),
-                text: F.when(F.col("__dropped").isNull(), content).otherwise(_without(split, F.col("__dropped"))),
+                text: F.when(F.col("__dropped").isNull(), content).otherwise(without_lines(split, F.col("__dropped"))),
             })
             .drop("__row", "__dropped"))

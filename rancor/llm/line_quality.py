@@ -2,8 +2,8 @@
 
 A site repeats its menus, notices and footers over many pages. Such lines are
 found by counting, for each host, in how many different documents a line
-occurs. They are discounted, and a document with hardly any text of its own
-left is rejected.
+occurs. They are removed, and a document with hardly any text of its own left is
+rejected.
 
 Copies of one text are not boilerplate; another step removes them. Pages of a
 template and edited copies of an article both share most of their text, but a
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rancor.llm.common import SPACE_CLASS, ascii_lower, row_key, stored, strip_ascii
+from rancor.llm.line_dedup import without_lines
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -35,25 +36,25 @@ def _windows(hashes: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """``hash`` and ``chars`` of each line that isn't blank, and ``runs``, which tell whether it is an edited copy.
+    """Figures of each line that isn't blank. Its ``runs`` tell whether it is an edited copy.
 
-    These are the eight smallest hashes of its five-word windows. Few edits change all of them, and few unrelated
+    They are the eight smallest hashes of its five-word windows. Few edits change all of them, and few unrelated
     lines share one. A line of fewer words has its own hash instead.
     """
-    lines = F.transform(F.filter(F.split(text, "\n"), lambda line: strip_ascii(line) != ""), lambda line: F.struct(
-        strip_ascii(ascii_lower(line)).alias("key"), F.char_length(line).alias("chars")))
-    hashed = F.transform(lines, lambda x: F.struct(
-        F.xxhash64(x["key"]).alias("hash"), x["chars"].alias("chars"),
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
+        strip_ascii(ascii_lower(line)).alias("key"), F.struct(i.alias("position"), F.char_length(line).alias("chars")).alias("place")))
+    hashed = F.transform(F.filter(lines, lambda x: x["key"] != ""), lambda x: F.struct(
+        F.xxhash64(x["key"]).alias("hash"), x["place"].alias("place"),
         F.transform(F.split(x["key"], SPACE_CLASS + "+"), lambda w: F.xxhash64(w)).alias("words")))
     threes = F.transform(hashed, lambda x: F.struct(
-        x["hash"].alias("hash"), x["chars"].alias("chars"), _windows(x["words"]).alias("w")))
+        x["hash"].alias("hash"), x["place"].alias("place"), _windows(x["words"]).alias("w")))
 
     def smallest(x: Column) -> Column:
         fives = F.zip_with(x["w"], _after_first(_after_first(x["w"])), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
         return F.slice(F.sort_array(F.array_compact(fives)), 1, 8)
 
     return F.transform(threes, lambda x: F.struct(
-        x["hash"].alias("hash"), x["chars"].alias("chars"),
+        x["hash"].alias("hash"), x["place"].alias("place"),
         F.when(F.size(x["w"]) > 2, smallest(x)).otherwise(F.array(x["hash"])).alias("runs")))
 
 
@@ -108,15 +109,19 @@ def _different_documents(figures: DataFrame, min_docs: int) -> DataFrame:
     return texts.join(own, "page", "left").select("page.host", F.coalesce("own", "sketch").alias("origin"), "lines")
 
 
+def _host_row(docs: DataFrame, doc_id: str, text: str, host: str) -> Column:
+    return row_key(docs, doc_id, text).withField("host", docs[host])
+
+
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                   min_words: int = 50, max_repeated_percent: int = 50, min_line_docs: int = 10,
                   min_own_share: float = 0.2) -> DataFrame:
     """One row of figures and a verdict for each document.
 
-    Returns ``id``, ``text_hash`` (together the row's key), ``n_words``,
+    Returns ``id``, ``text_hash``, ``host`` (together the row's key), ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` (words in
-    three-word windows that occur twice or more), ``base_failed``, ``own_share``
-    and ``kept``. A document fails the base rules with fewer than ``min_words``
+    three-word windows that occur twice or more), ``base_failed``, ``own_share``,
+    ``boilerplate`` (the positions of such lines, from 0) and ``kept``. A document fails the base rules with fewer than ``min_words``
     words or more than ``max_repeated_percent`` of them repeated.
 
     A line is boilerplate of a host when it occurs in at least ``min_line_docs``
@@ -128,7 +133,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     host. Repeated rows get a row each, with the same verdict.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    base = docs.select(row_key(docs, doc_id, text).alias("row"), F.col(host).alias("host"), content.alias("content"))
+    base = docs.select(_host_row(docs, doc_id, text, host).alias("row"), F.col(host).alias("host"), content.alias("content"))
     counted = _with_word_counts(base, F.col("content")).withColumns({
         "lines": _line_keys(F.col("content")),
         "sketch": F.when(F.size("__windows") > 0, F.xxhash64(F.array_min("__windows"), F.array_max("__windows")))
@@ -141,27 +146,34 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
                    .distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("line_docs"))
                    .filter(F.col("line_docs") >= min_line_docs)
                    .select(F.struct("host", "hash").alias("line")))
-    discounted = (figures.select("row", "host", F.explode("lines").alias("x"))
-                  .select("row", F.struct(F.col("host"), F.col("x.hash").alias("hash")).alias("line"), "x.chars")
-                  .join(boilerplate, "line", "left_semi")
-                  .groupBy("row").agg(F.sum("chars").alias("common_chars")))
-    copies = figures.groupBy("row").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    all_chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda sofar, n: sofar + n)
-    common = F.coalesce(F.col("common_chars") / F.coalesce("copies", F.lit(1)), F.lit(0.0))
-    judged = (figures.join(discounted, "row", "left").join(copies, "row", "left")
+    removed = (figures.select("row", F.explode("lines").alias("x"))
+               .select("row", F.struct("row.host", "x.hash").alias("line"), "x.place")
+               .join(boilerplate, "line", "left_semi")
+               .groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("removed")))
+
+    def total(chars: str) -> Column:
+        return F.aggregate(chars, F.lit(0).cast("long"), lambda sofar, n: sofar + n)
+
+    all_chars = total("lines.place.chars")
+    common = F.coalesce(total("removed.chars"), F.lit(0))
+    judged = (figures.join(removed, "row", "left")
               .withColumn("own_share", F.when(all_chars > 0, 1 - common / all_chars).otherwise(0.0)))
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     return judged.select(
-        F.col("row.id").alias("id"), F.col("row.hash").alias("text_hash"),
+        F.col("row.id").alias("id"), F.col("row.hash").alias("text_hash"), "row.host",
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), "own_share",
+        F.coalesce("removed.position", F.array().cast("array<int>")).alias("boilerplate"),
         (~base_failed & (F.col("own_share") >= min_own_share)).alias("kept"))
 
 
-def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **rules) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
-    kept = (judge_quality(docs, doc_id, text, **rules).filter("kept")
-            .select(F.struct(F.col("id"), F.col("text_hash").alias("hash")).alias("__row")).distinct())
-    return (docs.withColumn("__row", row_key(docs, doc_id, text))
-            .join(kept, "__row", "left_semi").drop("__row"))
+def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
+                        **rules) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, their texts without the host's boilerplate lines."""
+    kept = (judge_quality(docs, doc_id, text, host, **rules).filter("kept")
+            .select(F.struct("id", F.col("text_hash").alias("hash"), "host").alias("__row"),
+                    F.col("boilerplate").alias("__removed")).dropDuplicates(["__row"]))
+    cleaned = F.when(F.size("__removed") > 0, without_lines(F.split(text, "\n"), F.col("__removed"))).otherwise(F.col(text))
+    return (docs.withColumn("__row", _host_row(docs, doc_id, text, host))
+            .join(kept, "__row").withColumn(text, cleaned).drop("__row", "__removed"))

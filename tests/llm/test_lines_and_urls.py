@@ -141,3 +141,12 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     articles = [(100 + i, made_up_words(f"article{i}", 60), "large", "x") for i in range(1000)]
     kept = judge_quality(spark.createDataFrame(pages + articles, SCHEMA)).filter("kept")
     assert {r["id"] for r in kept.collect()} == {r[0] for r in articles}
+
+
+def test_kept_documents_lose_boilerplate_lines(spark):
+    rows = [(i, f"Home\n\n{made_up_words(f'article{i}', 60)}\n HOME \nlast {i}", host, "x")
+            for i in range(12) for host in ("site", None)] * 2
+    rows.append((0, rows[0][1], "other", "x"))
+    got = Counter((r["doc_id"], r["source"], r["text"]) for r in keep_good_documents(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == Counter((i, host, text if host == "other" else f"\n{made_up_words(f'article{i}', 60)}\nlast {i}")
+                          for i, text, host, _ in rows)
