@@ -94,8 +94,19 @@ def _with_word_counts(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def _different_documents(figures: DataFrame, min_docs: int) -> DataFrame:
-    """One row of ``host``, ``origin`` and ``lines`` for each text of a host; edited copies share their ``origin``."""
-    texts = stored(figures.select(F.struct("host", "row.hash").alias("page"), "sketch", "lines").dropDuplicates(["page"]),
+    """``host``, ``origin`` and ``lines`` of each text with a line that ``min_docs`` texts of its host have.
+
+    Edited copies share their ``origin``. Other texts can't hold boilerplate, so their lines needn't be compared.
+    """
+    pages = figures.withColumn("page", F.struct("host", "row.hash"))
+    hashes = (pages.select("page", F.array_distinct("lines.hash").alias("hashes")).dropDuplicates(["page"])
+              .select("page.host", F.explode("hashes").alias("hash")))
+    common = stored(hashes.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
+                    .select(F.struct("host", "hash").alias("line")), "common-lines")
+    holders = stored(pages.select("page", F.explode("lines.hash").alias("hash"))
+                     .select("page", F.struct("page.host", "hash").alias("line"))
+                     .join(common, "line", "left_semi").select("page").distinct(), "common-line-pages")
+    texts = stored(pages.select("page", "sketch", "lines").join(holders, "page", "left_semi").dropDuplicates(["page"]),
                    "host-texts")
     recurring = (texts.select("page.host", F.explode(F.array_distinct(F.flatten("lines.runs"))).alias("run"))
                  .groupBy("host", "run").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
