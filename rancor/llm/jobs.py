@@ -19,6 +19,8 @@ from rancor.llm.line_dedup import drop_repeated_lines
 from rancor.llm.line_quality import judge_quality
 from rancor.llm.packing import pack_documents
 from rancor.llm.pieces import decode_ids, encode_texts
+from rancor.llm.pitman_yor import score_texts
+from rancor.llm.token_alignment import align_tokens, rate_links
 from rancor.llm.token_shards import read_token_shards, write_token_shards
 from rancor.llm.topk import nearest_by_product
 from rancor.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
@@ -132,3 +134,23 @@ def write_documents_in_training_order(spark: SparkSession, folder: str) -> DataF
         return spark.createDataFrame([], "slot long, documents_ended long, ids_hash long")
     ended = F.size(F.filter("ids", lambda i: i == 0)).cast("long")
     return read_token_shards(spark, path).select("slot", ended.alias("documents_ended"), F.xxhash64("ids").alias("ids_hash"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    texts = stored(aligned.withColumns({"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups"),
+                   "aligned-tokens")
+    rated = texts.select("row", F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "groups_sha256").join(
+        rate_links(texts), "row", "left")
+    return rated.select("doc_id", "n_a", "n_b", "n_groups",
+                        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")], "groups_sha256")
+
+
+def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model that learned from six sevenths of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(documents, held_out).withColumnRenamed("id", "doc_id")
