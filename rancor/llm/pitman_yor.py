@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,27 @@ from rancor.llm.common import stored
 CONTEXTS = 2 ** 16
 #: The token that ends each text, and the context of its first word. No word contains it.
 END = b"\n"
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 BUCKET_BYTES = 32_000_000
 STRENGTH = 1.0
 
-PAGE_LISTS = {"words": pa.int64(), "fanout": pa.int32(), "contexts": pa.int32(), "counts": pa.int32()}
-BUCKET_SCHEMA = ("bucket int, blocks array<long>, sizes array<int>, steps array<int>, "
-                 "fanout array<int>, contexts array<int>, counts array<long>")
+#: Scores travel as multiples of this, which moves a token's logarithm by at most an eight-thousandth.
+SCORE_STEP = 1 / 4096
+
+PAGE = {"words": np.int64, "fanout": np.uint32, "contexts": np.uint16, "counts": np.uint32}
+BUCKET = {"blocks": np.int64, "sizes": np.uint32, "steps": np.uint32, "fanout": np.uint32, "contexts": np.uint16, "counts": np.int64}
+BUCKET_SCHEMA = "bucket int, " + ", ".join(f"{name} binary" for name in BUCKET)
+
+
+def packed(numbers: np.ndarray, dtype: type) -> bytes:
+    """Compress numbers, all their first bytes before all their second ones and so on."""
+    places = numbers.astype(dtype).view(np.uint8).reshape(len(numbers), np.dtype(dtype).itemsize)
+    return zstandard.compress(places.T.tobytes(), 1)
+
+
+def unpacked(content: bytes, dtype: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(content), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
 class Numbering(dict):
@@ -86,14 +101,15 @@ def count_block(texts: list[bytes], held: np.ndarray, n_buckets: int) -> tuple[n
 
 def _count_blocks(n_buckets: int, id_type: pa.DataType):
     schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("ids", pa.list_(id_type)), ("held", pa.list_(pa.bool_())),
-                        ("sizes", pa.list_(pa.int32())), ("places", pa.list_(pa.int32())),
-                        *[(name, pa.list_(kind)) for name, kind in PAGE_LISTS.items()]])
+                        ("sizes", pa.binary()), ("places", pa.binary()), *[(name, pa.binary()) for name in PAGE]])
 
     def rows(block: int, ids: list, texts: list[bytes], held: list[bool]) -> Iterator[pa.RecordBatch]:
         sizes, places, lists = count_block(texts, np.array(held), n_buckets)
-        own = {"block": [block], "ids": [ids], "held": [held], "sizes": [sizes], "places": [places]}
-        pages = {"block": [block] * n_buckets, "bucket": list(range(n_buckets)),
-                 **{name: [values[a:b] for a, b in zip(edges, edges[1:])] for name, (values, edges) in lists.items()}}
+        own = {"block": [block], "ids": [ids], "held": [held], "sizes": [packed(sizes, np.uint32)],
+               "places": [packed(places, np.uint32)], "fanout": [packed(lists["fanout"][0], np.uint32)]}
+        used = np.flatnonzero(np.diff(lists["words"][1]))
+        pages = {"block": [block] * len(used), "bucket": used,
+                 **{name: [packed(values[edges[i]:edges[i + 1]], PAGE[name]) for i in used] for name, (values, edges) in lists.items()}}
         for found in (own, pages):
             yield pa.RecordBatch.from_arrays([pa.array(found[f.name]).cast(f.type) if f.name in found
                                               else pa.nulls(len(found["block"]), f.type) for f in schema], schema=schema)
@@ -113,22 +129,21 @@ def _count_blocks(n_buckets: int, id_type: pa.DataType):
     return run
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy()
+def _joined(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, list[int]]:
+    """The numbers of all rows, and how many each row has."""
+    rows = [unpacked(row, dtype) for row in column.to_pylist()]
+    return np.concatenate(rows), [len(row) for row in rows]
 
 
 def merge_pages(pages: pa.Table) -> pa.Table:
     """Add up one bucket's pages. ``steps`` lead from each pair that a page asks for to the next, in the sum."""
-    _, word = np.unique(_flat(pages["words"]), return_inverse=True)
-    of_pair = np.repeat(word, _flat(pages["fanout"]))
-    pairs, places = np.unique(of_pair * CONTEXTS + _flat(pages["contexts"]), return_inverse=True)
-    counts = np.bincount(places, _flat(pages["counts"])).astype(np.int64)
-    row = {"bucket": pages["bucket"][0], "blocks": pages["block"].to_numpy(),
-           "sizes": pc.list_value_length(pages["contexts"]).to_numpy(), "steps": np.diff(places, prepend=0).astype(np.int32),
-           "fanout": np.bincount(pairs // CONTEXTS).astype(np.int32), "contexts": (pairs % CONTEXTS).astype(np.int32),
-           "counts": counts}
-    return pa.table({name: pa.array([value]) if name != "bucket" else pa.array([value.as_py()], pa.int32())
-                     for name, value in row.items()})
+    (words, _), (fanout, _), (contexts, sizes), (page_counts, _) = (_joined(pages[name], kind) for name, kind in PAGE.items())
+    _, word = np.unique(words, return_inverse=True)
+    pairs, places = np.unique(np.repeat(word, fanout) * CONTEXTS + contexts, return_inverse=True)
+    # Steps back, where another page begins, wrap around and so do their sums.
+    row = {"blocks": pages["block"].to_numpy(), "sizes": np.array(sizes), "steps": np.diff(places, prepend=0),
+           "fanout": np.bincount(pairs // CONTEXTS), "contexts": pairs % CONTEXTS, "counts": np.bincount(places, page_counts)}
+    return pa.table({"bucket": pages["bucket"].slice(0, 1), **{name: [packed(row[name], kind)] for name, kind in BUCKET.items()}})
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -261,9 +276,8 @@ def predictive(bucket: dict, sample: tuple, totals: Totals, settings: Settings)
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for i in range(batch.num_rows):
-            yield {name: batch.column(name)[i].as_py() if name == "bucket" else batch.column(name)[i].values.to_numpy()
-                   for name in batch.schema.names}
+        for row in batch.to_pylist():
+            yield {"bucket": row["bucket"], **{name: unpacked(row[name], kind) for name, kind in BUCKET.items()}}
 
 
 def _summed(buckets: DataFrame, figures, n_rows: int) -> np.ndarray:
@@ -301,11 +315,11 @@ def _score_block(table: pa.Table, n_tokens: int, n_words: int) -> pa.Table:
     """Scores of a block's texts from its own row and the buckets' answers."""
     own = table.filter(pc.is_null(table["bucket"]))
     answers = table.filter(pc.is_valid(table["bucket"])).sort_by("bucket")
-    places, sizes = _flat(own["places"]), _flat(own["sizes"])
-    counts = _flat(answers["word_counts"])[places]
+    places, sizes, fanout = (_joined(own[name], np.uint32)[0] for name in ("places", "sizes", "fanout"))
+    counts = np.repeat(_joined(answers["word_counts"], np.int64)[0], fanout)[places]
     base = np.log10((counts + 1) / (n_tokens + n_words + 1))
-    scores = _flat(answers["scores"]).astype(np.float64)[places]
-    starts = np.cumsum(sizes) - sizes
+    scores = _joined(answers["scores"], np.uint16)[0][places] * -SCORE_STEP
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
     return pa.table({"id": pc.list_flatten(own["ids"]), "held_out": pc.list_flatten(own["held"]),
                      "n_tokens": sizes.astype(np.int64), "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
                      "train_tokens": np.full(len(sizes), n_tokens), "base_score": np.add.reduceat(base, starts),
@@ -332,10 +346,9 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     size = content.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BUCKET_BYTES))
     id_type = content.schema["id"].dataType
-    longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
     counted_schema = T.StructType([T.StructField(*field) for field in (
         ("block", T.LongType()), ("bucket", T.IntegerType()), ("ids", T.ArrayType(id_type)), ("held", T.ArrayType(T.BooleanType())),
-        ("sizes", ints), ("places", ints), ("words", longs), ("fanout", ints), ("contexts", ints), ("counts", ints))])
+        *[(name, T.BinaryType()) for name in ("sizes", "places", *PAGE)])])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -343,7 +356,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
             yield from _count_blocks(n_buckets, first.schema.field("id").type)(batch for part in ([first], batches) for batch in part)
 
     counted = stored(content.mapInArrow(count, counted_schema), "counted-blocks")
-    pages = counted.filter("size(words) > 0").select("bucket", "block", *PAGE_LISTS)
+    pages = counted.filter("bucket is not null").select("bucket", "block", *PAGE)
     buckets = stored(pages.groupBy("bucket").applyInArrow(merge_pages, BUCKET_SCHEMA), "word-buckets")
 
     customers, tables, rest = _summed(buckets, _first_figures, 3)
@@ -369,17 +382,19 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         for bucket in _buckets(batches):
             again = samples_of(bucket, before, settings, rounds - 1)
             mean = sum(predictive(bucket, sample, totals, settings) for sample, totals in zip(again, drawn)) / samples
-            word = np.repeat(np.arange(len(bucket["fanout"])), bucket["fanout"])
-            of_word = np.bincount(word, bucket["counts"]).astype(np.int64)[word]
-            places = np.cumsum(bucket["steps"], dtype=np.int64)
-            scores = np.log10(mean).astype(np.float32)[places]
-            offsets = pa.array(np.concatenate([[0], np.cumsum(bucket["sizes"])]), pa.int32())
+            of_word = np.repeat(np.arange(len(bucket["fanout"])), bucket["fanout"])
+            word_counts = np.bincount(of_word, bucket["counts"])
+            scores = np.minimum(np.round(np.log10(mean) / -SCORE_STEP), 2 ** 16 - 1)
+            pages = np.split(np.cumsum(bucket["steps"], dtype=np.uint32), np.cumsum(bucket["sizes"])[:-1])
+            # A page's pairs are in order of their words.
+            words = [word[np.diff(word, prepend=-1) > 0] for word in (of_word[page] for page in pages)]
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array(bucket["blocks"]), "bucket": pa.array([bucket["bucket"]] * len(bucket["blocks"]), pa.int32()),
-                "scores": pa.ListArray.from_arrays(offsets, scores), "word_counts": pa.ListArray.from_arrays(offsets, of_word[places])})
+                "block": pa.array(bucket["blocks"]), "bucket": pa.array([bucket["bucket"]] * len(pages), pa.int32()),
+                "scores": pa.array([packed(scores[page], np.uint16) for page in pages]),
+                "word_counts": pa.array([packed(word_counts[word], np.int64) for word in words])})
 
-    answers = buckets.mapInArrow(answer, "block long, bucket int, scores array<float>, word_counts array<long>")
-    own = counted.filter("bucket is null").select("block", "bucket", "ids", "held", "sizes", "places")
+    answers = buckets.mapInArrow(answer, "block long, bucket int, scores binary, word_counts binary")
+    own = counted.filter("bucket is null").select("block", "bucket", "ids", "held", "sizes", "places", "fanout")
     result = T.StructType([content.schema["id"], *[T.StructField(name, kind) for name, kind in (
         ("held_out", T.BooleanType()), ("n_tokens", T.LongType()), ("n_known", T.LongType()), ("train_tokens", T.LongType()),
         ("base_score", T.DoubleType()), ("score", T.DoubleType()))]])
