@@ -165,3 +165,21 @@ def length_quantiles(df: DataFrame, length: Column, group: str = "forum_id",
     return agg.select(group, "comments", F.col("_q")[0].cast("bigint").alias("p50"),
                       F.col("_q")[1].cast("bigint").alias("p90"),
                       F.col("_q")[2].cast("bigint").alias("p99"))
+
+
+def hostile_reply_pairs(replies: DataFrame, latest: DataFrame, flag: str = "flag", nobody: str = "[deleted]") -> DataFrame:
+    """Per author and the ``target`` they answer: all replies and the flagged ones, where there are any.
+
+    ``replies`` have ``author``, ``parent_id`` and the flag; ``latest`` has
+    every comment's ``comment_id`` and ``author``. Replies of one author to one
+    comment are counted before they meet its author. The authors are
+    checkpointed, so that Spark can split the replies to a very busy comment
+    over several tasks.
+    """
+    counted = (replies.where(F.col("parent_id").isNotNull() & (F.col("author") != nobody)).groupBy("author", "parent_id")
+               .agg(F.count(F.lit(1)).alias("replies"), F.count_if(F.col(flag) == 1.0).alias("flagged_replies")))
+    targets = (latest.where(F.col("author") != nobody)
+               .select(F.col("comment_id").alias("parent_id"), F.col("author").alias("target")).checkpoint())
+    return (counted.join(targets, "parent_id").where(F.col("author") != F.col("target")).groupBy("author", "target")
+            .agg(*[F.sum(name).cast("bigint").alias(name) for name in ("replies", "flagged_replies")])
+            .where(F.col("flagged_replies") > 0))

@@ -39,20 +39,36 @@ def classifier_pipeline(label_col: str = "label", text_col: str = "clean_text",
     ])
 
 
-def check_two_classes(train: DataFrame, label_col: str = "label") -> tuple[int, int]:
+def class_sizes(train: DataFrame, label_col: str = "label") -> tuple[int, int]:
+    """How many rows are positive and negative."""
     row = train.agg(F.count_if(F.col(label_col) == 1.0).alias("pos"),
                     F.count_if(F.col(label_col) == 0.0).alias("neg")).first()
-    if not row["pos"] or not row["neg"]:
-        raise OneClassError(
-            f"training rows hold one class ({row['pos']} positive, {row['neg']} negative); "
-            "a logistic regression would only learn an infinite intercept")
     return int(row["pos"]), int(row["neg"])
 
 
+def require_two_classes(positive: int, negative: int) -> None:
+    if not positive or not negative:
+        raise OneClassError(f"training rows hold one class ({positive} positive, {negative} negative); "
+                            "a logistic regression would only learn an infinite intercept")
+
+
+def check_two_classes(train: DataFrame, label_col: str = "label") -> tuple[int, int]:
+    sizes = class_sizes(train, label_col)
+    require_two_classes(*sizes)
+    return sizes
+
+
 def fit_classifier(train: DataFrame, label_col: str = "label", text_col: str = "clean_text",
-                   **params) -> PipelineModel:
-    """Fit the pipeline on ``train``; raises :class:`OneClassError` on one class."""
+                   sizes: tuple[int, int] | None = None, **params) -> PipelineModel:
+    """Fit the pipeline on ``train``; raises :class:`OneClassError` on one class.
+
+    Pass the ``sizes`` of both classes when they are known and ``train`` is
+    cached; otherwise it is cached here and counted.
+    """
     data = train.select(text_col, F.col(label_col).cast("double").alias(label_col))
+    if sizes is not None:
+        require_two_classes(*sizes)
+        return classifier_pipeline(label_col, text_col, **params).fit(data)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_two_classes(data, label_col)

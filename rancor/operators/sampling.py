@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rancor.functions.hashing import md5_unit, split_label
 
 DEFAULT_SAMPLE = 50_000
-#: How finely keys are ranked to find where a head sample ends.
-KEY_RANKS = 100_000
+#: How finely keys are ranked to find where the first rows end.
+KEY_RANKS = 10_000
+
+
+def first_rows(rows: DataFrame, n: int, key: str = "comment_id") -> DataFrame:
+    """The first ``n`` rows by ``key``, nulls first.
+
+    One task merges the first rows of all others. So a pass over the keys alone
+    finds one that few more than ``n`` rows stay below, and only those rows are
+    sorted.
+    """
+    shares = F.expr(f"array({', '.join(f'{i / KEY_RANKS}D' for i in range(KEY_RANKS + 1))})")
+    ranked = rows.agg(F.count(F.lit(1)).alias("total"), F.percentile_approx(key, shares, 10 * KEY_RANKS).alias("keys")).first()
+    if ranked["total"] > n and ranked["keys"]:
+        # The estimate is off by a tenth of a rank at most.
+        rank = min(KEY_RANKS, math.ceil(n / ranked["total"] * KEY_RANKS) + 1)
+        rows = rows.where(F.col(key).isNull() | (F.col(key) <= ranked["keys"][rank]))
+    return rows.orderBy(key).limit(n)
 
 
 def head_sample(latest: DataFrame, n: int = DEFAULT_SAMPLE, key: str = "comment_id",
                 body: str = "body") -> DataFrame:
     """Examine exactly the first ``n`` rows by ``key`` and keep those with a body.
 
-    The limit is the feature here.  One task merges the first rows of all
-    others, so a pass over the keys alone first finds a key that few more than
-    ``n`` rows stay below, and only those rows are read with their bodies.
-    Pass ``n + 1`` to reproduce the original job's off-by-one sample.
+    The limit is the feature here. Pass ``n + 1`` to reproduce the original
+    job's off-by-one sample.
     """
-    rows = latest.select(key, body)
-    total = latest.select(key).count()
-    if total > n:
-        # The estimate is off by at most one rank in KEY_RANKS, hence two more.
-        share = min(1.0, n / total + 2 / KEY_RANKS)
-        bound = latest.agg(F.percentile_approx(key, share, KEY_RANKS)).first()[0]
-        rows = rows.where(F.col(key).isNull() | (F.col(key) <= bound))
-    return rows.orderBy(key).limit(n).where(F.col(body).isNotNull())
+    return first_rows(latest.select(key, body), n, key).where(F.col(body).isNotNull())
 
 
 def assign_split(df: DataFrame, key: str = "comment_id", seed: int = 42,

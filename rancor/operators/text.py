@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rancor.functions import text as tx
+from rancor.operators.sampling import first_rows
 from rancor.operators.versions import latest_versions
 
 TOKEN_MODES = ("words", "space", "char")
@@ -35,7 +36,7 @@ def prepare_comments(latest: DataFrame, body: str = "body",
     usable = F.filter(cleaned, lambda c: F.length(c["clean_text"]) > 0)
     prepared = latest.where(F.col(body).isNotNull()).select(*keep, F.inline(usable))
     if max_rows is not None:
-        prepared = prepared.orderBy(order_key).limit(max_rows)
+        prepared = first_rows(prepared, max_rows, order_key)
     return prepared
 
 
@@ -57,7 +58,7 @@ def prepare_latest(comments: DataFrame, keep: tuple[str, ...] = ("comment_id", "
     latest = latest_versions(cleaned, key, order)
     prepared = latest.where(F.length("clean_text") > 0)
     if max_rows is not None:
-        prepared = prepared.orderBy(key).limit(max_rows)
+        prepared = first_rows(prepared, max_rows, key)
     return prepared.select(*keep, "clean_text")
 
 

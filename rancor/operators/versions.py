@@ -6,10 +6,8 @@ the greatest ``retrieved_on`` (a null time counts as oldest).  Picking it is a
 the shuffle, so every map task reduces each comment to one row before any
 data moves and a hot key cannot swamp one reducer.
 
-A merged table is a folder of numbered snapshots.  Each merge writes a new one,
-and readers take the newest that Spark has marked as complete.  A merge that
-dies therefore changes nothing.  Old snapshots stay until their owner deletes
-them.
+A merged table is replaced as a whole (:mod:`rancor.sources.snapshots`), so a
+merge that dies changes nothing.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rancor.sources.snapshots import has_snapshot, read_snapshot, write_snapshot
 
 def latest_versions(df: DataFrame, key: str = "comment_id",
                     order: str = "retrieved_on") -> DataFrame:
@@ -32,18 +31,6 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _snapshots(spark: SparkSession, table_path: str) -> dict[int, bool]:
-    """The numbers of the table's snapshots, each with whether it is complete."""
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = new_path(table_path)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(root):
-        return {}
-    folders = [status.getPath() for status in files.listStatus(root)]
-    return {int(folder.getName().removeprefix("snapshot-")): files.exists(new_path(folder, "_SUCCESS"))
-            for folder in folders if folder.getName().startswith("snapshot-")}
-
-
 def merge_into(spark: SparkSession, table_path: str, updates: DataFrame,
                key: str = "comment_id", order: str = "retrieved_on") -> None:
     """Merge ``updates`` into the table at ``table_path``, which is created if absent.
@@ -52,16 +39,25 @@ def merge_into(spark: SparkSession, table_path: str, updates: DataFrame,
     merging the same rows again changes nothing.  Of two merges at the same
     time, one fails.
     """
-    snapshots = _snapshots(spark, table_path)
-    if any(snapshots.values()):
+    if has_snapshot(spark, table_path):
         updates = read_merged(spark, table_path).unionByName(updates)
-    number = 1 + max(snapshots, default=0)
-    latest_versions(updates, key, order).write.parquet(f"{table_path}/snapshot-{number}")
+    write_snapshot(latest_versions(updates, key, order), table_path)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest complete snapshot of a merged table."""
-    complete = [number for number, done in _snapshots(spark, table_path).items() if done]
-    if not complete:
-        raise FileNotFoundError(f"no complete snapshot in {table_path}")
-    return spark.read.parquet(f"{table_path}/snapshot-{max(complete)}")
+    return read_snapshot(spark, table_path)
+
+
+def redact_withdrawn(comments: DataFrame, placeholders: tuple[str, ...] = ("[deleted]", "[removed]")) -> DataFrame:
+    """All rows, with the text of comments that were withdrawn after a crawl had captured it taken out.
+
+    A comment is withdrawn if its latest row's body is one of ``placeholders``;
+    every row of it then gets that body, also where it was null. Comments whose
+    text came back, and others that quote a withdrawn one, stay as they are.
+    Only ids, times and placeholders are shuffled to find withdrawn comments.
+    """
+    states = comments.select("comment_id", "retrieved_on", F.when(F.col("body").isin(*placeholders), F.col("body")).alias("_placeholder"))
+    withdrawn = latest_versions(states).where(F.col("_placeholder").isNotNull()).select("comment_id", "_placeholder")
+    return (comments.join(withdrawn, "comment_id", "left")
+            .withColumn("body", F.coalesce("_placeholder", "body")).select(*comments.columns))

@@ -9,10 +9,11 @@ from rancor.operators import activity as act
 from rancor.operators import threads
 from rancor.operators.text import latest_values
 from rancor.operators.validation import with_problem
+from rancor.operators.versions import latest_versions
 from rancor.plans import corpus
 from rancor.plans.sql_common import FLAGGED_CTE, LATEST_CTE
 from rancor.sources import tables
-from rancor.sources.workspace import job_folder
+from rancor.sources.workspace import checkpoint_root, job_folder
 
 
 def flag_rate_by_forum(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,3 +194,17 @@ SELECT c.comment_id, c.retrieved_on, c.dump_month,
                                                    '[^a-z \\t\\n\\v\\f\\r]', '', 'g'), '[^ \\t\\n\\v\\f\\r]')
               THEN 'blank_body' END AS problem
 FROM comments c LEFT JOIN (SELECT DISTINCT forum_id FROM forums) f ON c.forum_id = f.forum_id"""
+
+
+def hostile_reply_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Who attacks whom: ``author, target, replies, flagged_replies`` where at least one reply is flagged."""
+    checkpoint_root(spark)
+    authors = latest_versions(tables.comments(spark, folder).select("comment_id", "retrieved_on", "author"))
+    return act.hostile_reply_pairs(corpus.flagged(spark, folder, ["comment_id", "author", "parent_id"]), authors)
+
+
+HOSTILE_REPLY_PAIRS_SQL = "WITH " + FLAGGED_CTE + """
+SELECT r.author, p.author AS target, count(*) AS replies, count(*) FILTER (WHERE r.flag = 1.0) AS flagged_replies
+FROM flagged r JOIN latest p ON r.parent_id = p.comment_id
+WHERE r.author <> '[deleted]' AND p.author <> '[deleted]' AND r.author <> p.author
+GROUP BY r.author, p.author HAVING count(*) FILTER (WHERE r.flag = 1.0) > 0"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rancor.functions.lexicon import TOXIC_WORDS
-from rancor.functions.text import tokenize_space
+from rancor.functions.text import tokenize_space, tokenize_words
 from rancor.operators import activity as act
 from rancor.operators import annotations as an
 from rancor.operators import metrics as mx
@@ -225,3 +225,31 @@ SELECT p.forum_id, count(*) AS comments, count(t.comment_id) AS annotated,
 FROM prepared p LEFT JOIN (SELECT comment_id FROM truth WHERE truth IS NOT NULL) t
   ON p.comment_id = t.comment_id
 GROUP BY p.forum_id"""
+
+
+def suggest_lexicon_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of truly toxic comments that the keyword list lacks, and how much likelier they are in those.
+
+    ``term, toxic_comments, other_comments, lift``. A comment counts once for
+    each of its words. The lift adds one comment with and one without the word
+    to either class, so that it is defined for words that other comments lack.
+    """
+    rows = corpus.labelled(spark, folder, ["comment_id"]).select(
+        "label", F.array_distinct(tokenize_words("clean_text")).alias("terms"))
+    toxic, other = F.count_if(F.col("label") == 1.0), F.count_if(F.col("label") == 0.0)
+    sizes = rows.agg(toxic.alias("p"), other.alias("q"))
+    terms = (rows.select("label", F.explode("terms").alias("term")).where(~F.col("term").isin(*TOXIC_WORDS))
+             .groupBy("term").agg(toxic.alias("toxic_comments"), other.alias("other_comments"))
+             .where(F.col("toxic_comments") > 0))
+    lift = (((F.col("toxic_comments") + 1) / (F.col("p") + 2)) / ((F.col("other_comments") + 1) / (F.col("q") + 2)))
+    # The other side is the one row of both classes' sizes.
+    return terms.join(F.broadcast(sizes)).select("term", "toxic_comments", "other_comments", lift.alias("lift"))
+
+
+LEXICON_SUGGESTIONS_SQL = "WITH " + EVAL_CTE + """,
+words AS (SELECT DISTINCT comment_id, label, unnest(regexp_extract_all(clean_text, '[a-z]+')) AS term FROM eval),
+sizes AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS q FROM eval),
+terms AS (SELECT term, count(*) FILTER (WHERE label = 1) AS a, count(*) FILTER (WHERE label = 0) AS b FROM words GROUP BY term)
+SELECT term, a AS toxic_comments, b AS other_comments,
+       ((a + 1) / (p + 2)::DOUBLE) / ((b + 1) / (q + 2)::DOUBLE) AS lift
+FROM terms, sizes WHERE a > 0 AND NOT list_contains(""" + LEXICON_LIST + """, term)"""

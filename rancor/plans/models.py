@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,12 @@ from rancor.operators import metrics as mx
 from rancor.operators.features import token_buckets
 from rancor.operators.labeling import class_balance, with_flag, with_keyword_score
 from rancor.operators.sampling import assign_split
+from rancor.operators.text import prepare_latest
 from rancor.plans import corpus
 from rancor.plans.features import featurize
 from rancor.sources import features_io
 from rancor.sources import models as model_io
+from rancor.sources import tables
 from rancor.sources.workspace import job_folder
 
 REPORT_SCHEMA = T.StructType([
@@ -42,9 +44,14 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+def labelled_comments(comments: DataFrame, keep=("comment_id",)) -> DataFrame:
+    """Prepared rows of raw comment rows, with ``label`` (keyword flag) and ``split``."""
+    return assign_split(with_flag(prepare_latest(comments, keep=keep), out="label"))
+
+
 def labelled_rows(spark: SparkSession, folder: str, keep=("comment_id",)) -> DataFrame:
-    """Prepared rows with ``label`` (keyword flag) and ``split``."""
-    return assign_split(with_flag(corpus.prepared(spark, folder, keep), out="label"))
+    """The same for a folder's comments."""
+    return labelled_comments(tables.comments(spark, folder), keep)
 
 
 def truth_rows(spark: SparkSession, folder: str, keep=("comment_id",)) -> DataFrame:
@@ -87,16 +94,23 @@ def _auc_value(scored: DataFrame, label: str = "label") -> float | None:
     return mx.exact_auc(scored, score="probability", label=label).first()["auc"]
 
 
+def fit_and_save(rows: DataFrame, model_path: str, overwrite: bool = False) -> tuple[PipelineModel, int, int]:
+    """Fit on the 'train' side of cached labelled rows and save the whole model; also returns both sides' sizes."""
+    counts = {(row["split"], row["label"]): row["count"] for row in rows.groupBy("split", "label").count().collect()}
+    sizes = counts.get(("train", 1.0), 0), counts.get(("train", 0.0), 0)
+    model = clf.fit_classifier(_part(rows, "train"), sizes=sizes)
+    model_io.save_model(model, model_path, overwrite=overwrite)
+    return model, sum(sizes), sum(counts.values()) - sum(sizes)
+
+
 def train_toxicity_model(spark: SparkSession, folder: str, model_path: str | None = None,
                          overwrite: bool = False) -> DataFrame:
     """Fit on 'train' rows, save the whole model, report split sizes and hold-out AUC."""
     model_path = model_path or f"{job_folder(spark, 'model')}/toxicity"
-    # Read three times (fit, split sizes, hold-out scores): computed once.
+    # Read for the fit, the sizes and the hold-out scores: computed once.
     rows = labelled_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = clf.fit_classifier(_part(rows, "train"))
-        model_io.save_model(model, model_path, overwrite=overwrite)
-        train_rows, test_rows = _split_counts(rows)
+        model, train_rows, test_rows = fit_and_save(rows, model_path, overwrite)
         auc = _auc_value(clf.score(model, _part(rows, "test"), keep=("comment_id", "label")))
     finally:
         rows.unpersist()

@@ -9,11 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rancor.sources.workspace import path_exists
+
 COMMENTS_SCHEMA = T.StructType([
     T.StructField("comment_id", T.LongType()),
     T.StructField("link_id", T.LongType()),
@@ -67,6 +69,9 @@ SCHEMAS = {
     "lexicon": LEXICON_SCHEMA,
 }
 
+#: Files known to fit a declared schema.
+LEDGER_SCHEMA = "path string, length long, modificationTime timestamp, declared string"
+
 COMMENT_COLUMNS: tuple[str, ...] = tuple(COMMENTS_SCHEMA.fieldNames())
 
 
@@ -74,17 +79,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def check_files_fit(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> None:
+def _unchecked_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType, ledger: str | None) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files that the ledger doesn't list for this schema."""
+    # Spark lists the files for this and opens none, as their content isn't asked for.
+    files = spark.read.format("binaryFile").load(list(paths)).select("path", "length", "modificationTime")
+    if ledger is None or not path_exists(spark, ledger):
+        return files
+    checked = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("declared") == schema.simpleString())
+    return files.join(checked, ["path", "length", "modificationTime"], "left_anti")
+
+
+def check_files_fit(spark: SparkSession, paths: Sequence[str], schema: T.StructType, ledger: str | None = None) -> int:
     """Fail when any file lacks a declared column or stores it with another type.
 
     Each file's own footer is read, sixteen at a time, and no data. Columns that
-    stand in the names of a file's folders count as present.
+    stand in the names of a file's folders count as present. Files that fit are
+    noted in the folder ``ledger``, if given, and not opened again unless they
+    or the declaration change. Returns the number of files opened.
     """
-    files = [unquote(file) for file in spark.read.schema(schema).parquet(*paths).inputFiles()]
+    new = _unchecked_files(spark, paths, schema, ledger).collect()
     with ThreadPoolExecutor(16) as pool:
-        footers = list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+        footers = list(pool.map(lambda file: spark.read.parquet(file.path).schema, new))
     problems = []
-    for file, footer in zip(files, footers):
+    for file, footer in zip((file.path for file in new), footers):
         have = {f.name: f.dataType for f in footer.fields}
         in_path = re.findall(r"/([^/=]+)=", file)
         for field in schema.fields:
@@ -95,15 +112,19 @@ def check_files_fit(spark: SparkSession, paths: Sequence[str], schema: T.StructT
                 problems.append(f"{file}: missing column {field.name}")
     if problems:
         raise ValueError("input files do not fit the declared schema: " + "; ".join(problems))
+    if ledger is not None and new:
+        noted = [(*file, schema.simpleString()) for file in new]
+        spark.createDataFrame(noted, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
+    return len(new)
 
 
 def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
-                 check: bool = False) -> DataFrame:
-    """Read Parquet with a declared schema; optionally verify the footers first."""
+                 check: bool = False, ledger: str | None = None) -> DataFrame:
+    """Read Parquet with a declared schema; optionally verify the footers of files not in ``ledger`` first."""
     if isinstance(paths, str):
         paths = [paths]
     if check:
-        check_files_fit(spark, paths, schema)
+        check_files_fit(spark, paths, schema, ledger)
     return spark.read.schema(schema).parquet(*paths)
 
 

@@ -35,3 +35,9 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, under the checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/rancor-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder, on any store that the session can reach."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

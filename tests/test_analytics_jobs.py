@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rancor.plans import activity, evaluation, splits
+from rancor.plans import activity, evaluation, splits, upkeep
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -36,6 +36,9 @@ CASES = [
     (activity.validate_comments, activity.VALIDATE_COMMENTS_SQL),
     (activity.weekly_flag_rate_by_forum, activity.WEEKLY_FLAG_RATE_SQL),
     (evaluation.annotation_coverage_by_forum, evaluation.ANNOTATION_COVERAGE_SQL),
+    (evaluation.suggest_lexicon_terms, evaluation.LEXICON_SUGGESTIONS_SQL),
+    (activity.hostile_reply_pairs, activity.HOSTILE_REPLY_PAIRS_SQL),
+    (upkeep.redact_withdrawn_comments, upkeep.REDACTED_COMMENTS_SQL),
 ]
 
 
