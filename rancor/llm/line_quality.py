@@ -35,27 +35,25 @@ def _windows(hashes: Column) -> Column:
     return F.slice(windows, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
 
 
-def _line_keys(text: Column) -> Column:
+def _line_keys(text: Column, host: Column) -> Column:
     """Figures of each line that isn't blank. Its ``runs`` tell whether it is an edited copy.
 
     They are the eight smallest hashes of its five-word windows. Few edits change all of them, and few unrelated
-    lines share one. A line of fewer words has its own hash instead.
+    lines share one. A line of fewer words has its own hash instead. All hashes differ from host to host.
     """
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        strip_ascii(ascii_lower(line)).alias("key"), F.struct(i.alias("position"), F.char_length(line).alias("chars")).alias("place")))
+        strip_ascii(ascii_lower(line)).alias("key"), i.alias("position"), F.char_length(line).alias("chars")))
     hashed = F.transform(F.filter(lines, lambda x: x["key"] != ""), lambda x: F.struct(
-        F.xxhash64(x["key"]).alias("hash"), x["place"].alias("place"),
+        F.xxhash64(x["key"], host).alias("hash"), x["position"].alias("position"), x["chars"].alias("chars"),
         F.transform(F.split(x["key"], SPACE_CLASS + "+"), lambda w: F.xxhash64(w)).alias("words")))
-    threes = F.transform(hashed, lambda x: F.struct(
-        x["hash"].alias("hash"), x["place"].alias("place"), _windows(x["words"]).alias("w")))
+    threes = F.transform(hashed, lambda x: x.dropFields("words").withField("w", _windows(x["words"])))
 
     def smallest(x: Column) -> Column:
-        fives = F.zip_with(x["w"], _after_first(_after_first(x["w"])), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+        fives = F.zip_with(x["w"], _after_first(_after_first(x["w"])), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b, host)))
         return F.slice(F.sort_array(F.array_compact(fives)), 1, 8)
 
-    return F.transform(threes, lambda x: F.struct(
-        x["hash"].alias("hash"), x["place"].alias("place"),
-        F.when(F.size(x["w"]) > 2, smallest(x)).otherwise(F.array(x["hash"])).alias("runs")))
+    return F.transform(threes, lambda x: x.dropFields("w").withField(
+        "runs", F.when(F.size(x["w"]) > 2, smallest(x)).otherwise(F.array(x["hash"]))))
 
 
 def _with_word_counts(docs: DataFrame, text: Column) -> DataFrame:
@@ -93,31 +91,37 @@ def _with_word_counts(docs: DataFrame, text: Column) -> DataFrame:
     return found.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("__starts")
 
 
-def _different_documents(figures: DataFrame, min_docs: int) -> DataFrame:
-    """``host``, ``origin`` and ``lines`` of each text with a line that ``min_docs`` texts of its host have.
+def _boilerplate(figures: DataFrame, min_docs: int) -> DataFrame:
+    """The ``hash`` of each line that at least ``min_docs`` different documents of its host have.
 
-    Edited copies share their ``origin``. Other texts can't hold boilerplate, so their lines needn't be compared.
+    Every step keeps few lines for the next. Only texts with a line that many
+    texts have can hold boilerplate, so only their other lines are compared.
     """
-    pages = figures.withColumn("page", F.struct("host", "row.hash"))
-    hashes = (pages.select("page", F.array_distinct("lines.hash").alias("hashes")).dropDuplicates(["page"])
-              .select("page.host", F.explode("hashes").alias("hash")))
-    common = stored(hashes.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
-                    .select(F.struct("host", "hash").alias("line")), "common-lines")
-    holders = stored(pages.select("page", F.explode("lines.hash").alias("hash"))
-                     .select("page", F.struct("page.host", "hash").alias("line"))
-                     .join(common, "line", "left_semi").select("page").distinct(), "common-line-pages")
-    texts = stored(pages.select("page", "sketch", "lines").join(holders, "page", "left_semi").dropDuplicates(["page"]),
-                   "host-texts")
-    recurring = (texts.select("page.host", F.explode(F.array_distinct(F.flatten("lines.runs"))).alias("run"))
-                 .groupBy("host", "run").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
-                 .select(F.struct("host", "run").alias("at"), F.lit(True).alias("recurs")))
-    own_lines = F.array_except(F.collect_set("line"), F.collect_set(F.when(F.col("recurs"), F.col("line"))))
-    own = (texts.select("page", F.explode("lines").alias("x"))
-           .select("page", F.col("x.hash").alias("line"), F.explode("x.runs").alias("run"))
-           .select("page", "line", F.struct("page.host", "run").alias("at"))
-           .join(recurring, "at", "left").groupBy("page").agg(F.sort_array(own_lines).alias("own"))
-           .filter(F.size("own") > 0).select("page", F.xxhash64("own").alias("own")))
-    return texts.join(own, "page", "left").select("page.host", F.coalesce("own", "sketch").alias("origin"), "lines")
+    n = F.count(F.lit(1)).alias("n")
+    often = F.col("n") >= min_docs
+    pages = figures.select("page", "sketch", "lines")
+    # Rows are counted first, as that moves hashes only; then different texts.
+    frequent = stored(pages.select(F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("hash").agg(n)
+                      .filter(often).select("hash"), "frequent-lines")
+    held = stored(pages.select("page", F.explode("lines.hash").alias("hash")).join(frequent, "hash").distinct(), "frequent-line-pages")
+    common = stored(held.groupBy("hash").agg(n).filter(often).select("hash"), "common-lines")
+    held = held.join(common, "hash", "left_semi")
+    holders = stored(held.select("page").distinct(), "common-line-pages")
+
+    lines = pages.join(holders, "page", "left_semi").select("page", F.explode("lines").alias("x")).select(
+        "page", "x.hash", "x.runs")
+    others = stored(lines.join(common, "hash", "left_anti").dropDuplicates(["page", "hash"]), "other-lines")
+    # The runs of common lines recur as often as these do.
+    of_common = lines.join(common, "hash", "left_semi").groupBy("hash").agg(F.first("runs").alias("runs"))
+    recurring = stored(others.select(F.explode("runs").alias("run")).groupBy("run").agg(n).filter(often).select("run")
+                       .union(of_common.select(F.explode("runs").alias("run"))).distinct()
+                       .withColumn("recurs", F.lit(True)), "recurring-runs")
+    own = (others.select("page", "hash", F.explode("runs").alias("run")).join(recurring, "run", "left")
+           .groupBy("page", "hash").agg(F.max("recurs").alias("recurs")).filter("recurs IS NULL")
+           .groupBy("page").agg(F.xxhash64(F.sort_array(F.collect_set("hash"))).alias("own")))
+    sketches = pages.select("page", "sketch").join(holders, "page", "left_semi").dropDuplicates(["page"])
+    origins = sketches.join(own, "page", "left").select("page", F.coalesce("own", "sketch").alias("origin"))
+    return held.join(origins, "page").select("hash", "origin").distinct().groupBy("hash").agg(n).filter(often).select("hash")
 
 
 def _host_row(docs: DataFrame, doc_id: str, text: str, host: str) -> Column:
@@ -146,29 +150,24 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     content = F.coalesce(F.col(text), F.lit(""))
     base = docs.select(_host_row(docs, doc_id, text, host).alias("row"), F.col(host).alias("host"), content.alias("content"))
     counted = _with_word_counts(base, F.col("content")).withColumns({
-        "lines": _line_keys(F.col("content")),
+        "page": F.xxhash64("row.hash", "host"),
+        "lines": _line_keys(F.col("content"), F.col("host")),
         "sketch": F.when(F.size("__windows") > 0, F.xxhash64(F.array_min("__windows"), F.array_max("__windows")))
                    .otherwise(F.xxhash64("content")),
-    }).drop("__windows", "content")
-    figures = stored(counted, "line-quality")
-
-    different = _different_documents(figures, min_line_docs)
-    boilerplate = (different.select("host", "origin", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-                   .distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("line_docs"))
-                   .filter(F.col("line_docs") >= min_line_docs)
-                   .select(F.struct("host", "hash").alias("line")))
-    removed = (figures.select("row", F.explode("lines").alias("x"))
-               .select("row", F.struct("row.host", "x.hash").alias("line"), "x.place")
-               .join(boilerplate, "line", "left_semi")
-               .groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("removed")))
+    }).drop("__windows", "content", "host")
 
     def total(chars: str) -> Column:
         return F.aggregate(chars, F.lit(0).cast("long"), lambda sofar, n: sofar + n)
 
-    all_chars = total("lines.place.chars")
+    figures = stored(counted.withColumn("chars", total("lines.chars")), "line-quality")
+    boilerplate = stored(_boilerplate(figures, min_line_docs), "boilerplate-lines")
+    removed = (figures.select("row", F.explode(F.transform("lines", lambda x: x.dropFields("runs"))).alias("x"))
+               .select("row", "x.hash", F.struct("x.position", "x.chars").alias("place"))
+               .join(boilerplate, "hash", "left_semi")
+               .groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("removed")))
     common = F.coalesce(total("removed.chars"), F.lit(0))
-    judged = (figures.join(removed, "row", "left")
-              .withColumn("own_share", F.when(all_chars > 0, 1 - common / all_chars).otherwise(0.0)))
+    judged = (figures.drop("lines", "page", "sketch").join(removed, "row", "left")
+              .withColumn("own_share", F.when(F.col("chars") > 0, 1 - common / F.col("chars")).otherwise(0.0)))
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     return judged.select(
