@@ -35,7 +35,7 @@ def row_key(docs: DataFrame, doc_id: str, text: str) -> Column:
     return F.struct(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("hash"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and return the written table.
 
     This cuts the lineage, so later steps survive lost executors without
@@ -43,5 +43,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = job_folder(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

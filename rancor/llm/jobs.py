@@ -21,7 +21,7 @@ from rancor.llm.packing import pack_documents
 from rancor.llm.pieces import decode_ids, encode_texts
 from rancor.llm.pitman_yor import score_texts
 from rancor.llm.token_alignment import align_tokens, rate_links
-from rancor.llm.token_shards import read_token_shards, write_token_shards
+from rancor.llm.token_shards import describe_token_shards, write_token_shards
 from rancor.llm.topk import nearest_by_product
 from rancor.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
 from rancor.llm.url_filter import Rule, judge_urls
@@ -129,11 +129,10 @@ def encode_documents_to_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def write_documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' ids to binary shards and describe the sequences read back from them."""
     path = job_folder(spark, "token-shards")
-    documents = read_table(spark, folder, "documents").select("text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     if not write_token_shards(documents, path, word_tokenizer_file()):
         return spark.createDataFrame([], "slot long, documents_ended long, ids_hash long")
-    ended = F.size(F.filter("ids", lambda i: i == 0)).cast("long")
-    return read_token_shards(spark, path).select("slot", ended.alias("documents_ended"), F.xxhash64("ids").alias("ids_hash"))
+    return describe_token_shards(spark, path)
 
 
 def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,18 +12,23 @@ run resumes by seeking there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rancor.llm.common import stored
 from rancor.llm.word_ids import word_encoder
 
 ROUNDS = 4
+#: The ids that end documents and fill up unfinished sequences. No token may have them.
+DOCUMENT_END, FILLER = 65_534, 65_535
+GROUP_DOCS = 10_000
 
 
 def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -45,47 +50,69 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def _sequences(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
-    """Sequences of ``length`` - 1 ids; the shards' separator is the last. A task's last one is filled up with 0."""
+    """``group``, ``nth`` and ``ids``: sequences of ``length`` - 1 ids, as the shards' separator is the last.
+
+    Documents are dealt to groups and ordered in them by a hash of their own, so
+    the sequences don't depend on how the table is stored or split. A group's
+    last sequence is filled up.
+    """
     size = 2 * (length - 1)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task, made, rest = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0, b""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, end = word_encoder(tokenizer_file), DOCUMENT_END.to_bytes(2, "little")
+        if encoder.tokenizer.get_vocab_size() > DOCUMENT_END:
+            raise ValueError(f"{tokenizer_file} has ids that don't fit in 16 bits")
         for batch in batches:
-            texts = [np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes() for text in batch["text"]]
-            stream = rest + b"".join(ids + b"\0\0" for ids in texts)
-            whole = len(stream) // size
-            rest = stream[whole * size:]
-            yield pd.DataFrame({"task": task, "nth": range(made, made + whole),
-                                "ids": [stream[i * size:(i + 1) * size] for i in range(whole)]})
-            made += whole
-        if rest:
-            yield pd.DataFrame({"task": [task], "nth": [made], "ids": [rest.ljust(size, b"\0")]})
+            ids = [np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes() + end for text in batch["text"]]
+            yield batch[["group", "key"]].assign(ids=ids)
 
-    return docs.mapInPandas(cut, "task int, nth long, ids binary")
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(batch["group"], batch["ids"]))
+        for group, members in groupby(rows, key=itemgetter(0)):
+            nth, rest, more = 0, b"", True
+            while more:
+                # A part of the group at a time, so that its size doesn't matter.
+                part = [ids for _, ids in islice(members, 1000)]
+                more = bool(part)
+                stream = rest + b"".join(part)
+                if not more:
+                    stream += FILLER.to_bytes(2, "little") * (-len(stream) % size // 2)
+                whole = len(stream) // size
+                rest = stream[whole * size:]
+                yield pd.DataFrame({"group": group, "nth": range(nth, nth + whole),
+                                    "ids": [stream[i * size:(i + 1) * size] for i in range(whole)]})
+                nth += whole
+
+    n_groups = -(-docs.count() // GROUP_DOCS)
+    dealt = docs.withColumn("group", F.pmod(F.shiftright("key", 32), F.lit(max(1, n_groups))))
+    return (dealt.mapInPandas(encode, "group long, key long, ids binary")
+            .repartition("group").sortWithinPartitions("group", "key").mapInPandas(cut, "group long, nth long, ids binary"))
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, length: int = 2048, per_shard: int = 4096,
-                       key: int = 0, text: str = "text") -> int:
+                       key: int = 0, doc_id: str = "doc_id", text: str = "text") -> int:
     """Write all texts to new shards in ``path`` and return the number of sequences.
 
-    Ids are little-endian unsigned 16-bit, so the vocabulary must be smaller
-    than 65,536. Id 0 ends each document and each sequence. Null texts count as
-    empty. The same files, key and settings give the same order. An empty table
-    writes no shard.
+    Ids are little-endian unsigned 16-bit; a larger vocabulary is an error. Id
+    65,534 ends each document, 65,535 fills up unfinished sequences, and a 0
+    follows each sequence. Null texts count as empty, and repeated rows as documents of
+    their own. The same documents, key and settings give the same shards,
+    however the table is stored or split. An empty table writes no shard.
     """
-    content = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sequences = stored(_sequences(content, tokenizer_file, length), "token-sequences")
-    made = sequences.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
+    content = F.coalesce(F.col(text), F.lit(""))
+    keyed = docs.select(F.xxhash64(F.col(doc_id).cast("string"), content).alias("key"), content.alias("text"))
+    sequences = stored(_sequences(keyed, tokenizer_file, length), "token-sequences", compression="zstd")
+    made = sequences.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
     n = made.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = made.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    before = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = made.select("group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
 
     @F.pandas_udf("long")
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), n, key))
 
-    # The broadcast side has one row of two numbers for each task.
-    placed = (sequences.join(F.broadcast(firsts), "task")
+    # The other side has two numbers for each ten thousand documents.
+    placed = (sequences.join(firsts, "group")
               .select(slot(F.col("first") + F.col("nth")).alias("slot"), F.col("ids").cast("string").alias("value"))
               .withColumn("shard", F.floor(F.col("slot") / per_shard)))
     (placed.repartitionByRange(max(1, -(-n // per_shard)), "shard").sortWithinPartitions("shard", "slot")
@@ -93,9 +120,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, length:
     return n
 
 
-def read_token_shards(spark: SparkSession, path: str, length: int = 2048, per_shard: int = 4096,
-                      from_slot: int = 0) -> DataFrame:
-    """The sequences from ``from_slot`` on, as ``slot`` and ``ids``. Earlier shards are not opened."""
+def _read_shards(spark: SparkSession, path: str, length: int, per_shard: int, from_slot: int,
+                 describe: Callable[[np.ndarray], dict], schema: str) -> DataFrame:
+    """``slot`` and what ``describe`` makes of up to 512 sequences at a time."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard, content in zip(batch["shard"], batch["content"]):
@@ -103,9 +130,22 @@ def read_token_shards(spark: SparkSession, path: str, length: int = 2048, per_sh
                 first = max(0, from_slot - shard * per_shard)
                 for at in range(first, len(rows), 512):
                     part = rows[at:at + 512]
-                    yield pd.DataFrame({"slot": shard * per_shard + np.arange(at, at + len(part)),
-                                        "ids": list(part.astype(np.int32))})
+                    yield pd.DataFrame({"slot": shard * per_shard + np.arange(at, at + len(part)), **describe(part)})
 
     return (spark.read.format("binaryFile").load(path).filter(F.col("shard") >= from_slot // per_shard)
-            .select(F.col("shard").cast("long").alias("shard"), "content")
-            .mapInPandas(cut, "slot long, ids array<int>"))
+            .select(F.col("shard").cast("long").alias("shard"), "content").mapInPandas(cut, f"slot long, {schema}"))
+
+
+def read_token_shards(spark: SparkSession, path: str, length: int = 2048, per_shard: int = 4096,
+                      from_slot: int = 0) -> DataFrame:
+    """The sequences from ``from_slot`` on, as ``slot`` and ``ids``. Earlier shards are not opened."""
+    return _read_shards(spark, path, length, per_shard, from_slot, lambda part: {"ids": list(part.astype(np.int32))}, "ids array<int>")
+
+
+def describe_token_shards(spark: SparkSession, path: str, length: int = 2048, per_shard: int = 4096) -> DataFrame:
+    """``slot``, ``documents_ended`` and ``ids_hash`` (64-bit xxHash) of each sequence, without moving its ids."""
+    def describe(part: np.ndarray) -> dict:
+        return {"documents_ended": (part == DOCUMENT_END).sum(axis=1),
+                "ids_hash": np.array([xxh64_intdigest(row.tobytes()) for row in part], np.uint64).view(np.int64)}
+
+    return _read_shards(spark, path, length, per_shard, 0, describe, "documents_ended long, ids_hash long")

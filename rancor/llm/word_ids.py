@@ -14,6 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 PUNCTUATION = ".,;:!?|"
+#: Texts on which a tokenizer that treats words otherwise gives itself away.
+PROBES = ("Two  words, THEN more!", "it's 3.14\tor\nnaïve 漢字?! (a-b)", "...end|of|it;")
 
 
 class WordEncoder(dict):
@@ -24,6 +26,9 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.max_words = max_words
+        for text in PROBES:
+            if self.encode(text) != self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids):
+                raise ValueError(f"{tokenizer_file} doesn't encode texts word by word")
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(PUNCTUATION)

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from rancor.llm.jobs import write_documents_in_training_order
 from rancor.llm.packing import pack_documents, plan_sequences
 from rancor.llm.pieces import decode_ids, encode_texts
-from rancor.llm.token_shards import permuted, read_token_shards, write_token_shards
+from rancor.llm.token_shards import (DOCUMENT_END, FILLER, describe_token_shards, permuted, read_token_shards,
+                                     write_token_shards)
 from rancor.llm.word_ids import WordEncoder
 
 TEXTS = [None, "", "Hello, World! It's 3.14", "naïve ÉTÉ straße Σίσυφος", "a b \x00 \x1c c", "<|endoftext|> x",
@@ -86,20 +88,45 @@ def test_permutation_is_one_to_one(n):
     assert n < 17 or permuted(np.arange(n), n, 5).tolist() != permuted(np.arange(n), n, 6).tolist()
 
 
-def test_shards_hold_the_stream_in_training_order(spark, docs, word_file, scratch):
+def documents_in(stream):
+    """The ids of each document in a stream of ids."""
+    content = stream[stream != FILLER]
+    parts = np.split(content, np.flatnonzero(content == DOCUMENT_END) + 1)
+    assert len(parts[-1]) == 0
+    return sorted(part[:-1].tolist() for part in parts[:-1])
+
+
+def test_shards_hold_all_documents_in_an_order_of_their_own(spark, docs, word_file, scratch):
     tokenizer = Tokenizer.from_file(word_file)
-    n = write_token_shards(docs.coalesce(1), f"{scratch}/shards", word_file, length=32, per_shard=10, key=9)
-    rows = read_token_shards(spark, f"{scratch}/shards", length=32, per_shard=10).toPandas().sort_values("slot")
-    assert rows["slot"].tolist() == list(range(n))
-    stream = np.stack(rows["ids"])[permuted(np.arange(n), n, 9)]
+    settings = {"length": 32, "per_shard": 10}
+    found = []
+    for parts in (1, 4):
+        path = f"{scratch}/shards-{parts}"
+        n = write_token_shards(docs.repartition(parts), path, word_file, key=9, **settings)
+        found.append(read_token_shards(spark, path, **settings).toPandas().sort_values("slot"))
+    one, four = (np.stack(rows["ids"]) for rows in found)
+    assert (one == four).all() and found[0]["slot"].tolist() == list(range(n))
+    stream = one[permuted(np.arange(n), n, 9)]
     assert (stream[:, -1] == 0).all()
-    expected = np.concatenate([whole(tokenizer, t) for t in TEXTS])
-    assert stream[:, :-1].ravel()[:len(expected)].tolist() == expected.tolist()
-    later = read_token_shards(spark, f"{scratch}/shards", length=32, per_shard=10, from_slot=25).toPandas()
+    assert documents_in(stream[:, :-1].ravel()) == sorted(whole(tokenizer, t)[:-1] for t in TEXTS)
+    later = read_token_shards(spark, f"{scratch}/shards-1", from_slot=25, **settings).toPandas()
     assert sorted(later["slot"]) == list(range(25, n))
+    described = describe_token_shards(spark, f"{scratch}/shards-4", **settings).toPandas()
+    assert described["documents_ended"].sum() == len(TEXTS) and sorted(described["slot"]) == list(range(n))
     assert write_token_shards(docs.limit(0), f"{scratch}/none", word_file) == 0
 
 
+def test_every_document_ends_once(spark, sf0001):
+    rows = write_documents_in_training_order(spark, sf0001)
+    assert rows.columns == ["slot", "documents_ended", "ids_hash"]
+    assert rows.agg({"documents_ended": "sum"}).first()[0] == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+
+
+def test_other_tokenizers_are_refused():
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_pieces_of_split_texts_and_round_trip(spark, docs, piece_file):
     model = SentencePieceProcessor(model_file=piece_file)
     for chunk_chars in (50, 1_000_000):
