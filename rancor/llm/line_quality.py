@@ -108,9 +108,12 @@ def _boilerplate(figures: DataFrame, min_docs: int) -> DataFrame:
     held = held.join(common, "hash", "left_semi")
     holders = stored(held.select("page").distinct(), "common-line-pages")
 
-    lines = pages.join(holders, "page", "left_semi").select("page", F.explode("lines").alias("x")).select(
-        "page", "x.hash", "x.runs")
-    others = stored(lines.join(common, "hash", "left_anti").dropDuplicates(["page", "hash"]), "other-lines")
+    # The pages grow with the table, so they are never broadcast.
+    compared = F.transform("lines", lambda x: F.struct(x["hash"].alias("hash"), x["runs"].alias("runs")))
+    texts = stored(pages.select("page", "sketch", compared.alias("lines")).join(holders.hint("merge"), "page", "left_semi")
+                   .dropDuplicates(["page"]), "host-texts")
+    lines = texts.select("page", F.explode(F.array_distinct("lines")).alias("x")).select("page", "x.hash", "x.runs")
+    others = lines.join(common, "hash", "left_anti")
     # The runs of common lines recur as often as these do.
     of_common = lines.join(common, "hash", "left_semi").groupBy("hash").agg(F.first("runs").alias("runs"))
     recurring = stored(others.select(F.explode("runs").alias("run")).groupBy("run").agg(n).filter(often).select("run")
@@ -119,8 +122,7 @@ def _boilerplate(figures: DataFrame, min_docs: int) -> DataFrame:
     own = (others.select("page", "hash", F.explode("runs").alias("run")).join(recurring, "run", "left")
            .groupBy("page", "hash").agg(F.max("recurs").alias("recurs")).filter("recurs IS NULL")
            .groupBy("page").agg(F.xxhash64(F.sort_array(F.collect_set("hash"))).alias("own")))
-    sketches = pages.select("page", "sketch").join(holders, "page", "left_semi").dropDuplicates(["page"])
-    origins = sketches.join(own, "page", "left").select("page", F.coalesce("own", "sketch").alias("origin"))
+    origins = texts.select("page", "sketch").join(own, "page", "left").select("page", F.coalesce("own", "sketch").alias("origin"))
     return held.join(origins, "page").select("hash", "origin").distinct().groupBy("hash").agg(n).filter(often).select("hash")
 
 
