@@ -310,7 +310,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **limits) -> DataFrame:
-    """Of each component, keep the document with the smallest id; rows with a null id all stay."""
+    """Of each component, keep the document with the smallest id; rows with a null id all stay.
+
+    Rows that repeat an id are one document, so they stay or go together.
+    """
     others = (similar_documents(docs, doc_id, text, **limits).filter("id != component_id")
               .select(F.col("id").alias("__id")).distinct())
     return docs.join(others, F.col(doc_id) == F.col("__id"), "left_anti")

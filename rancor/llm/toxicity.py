@@ -139,13 +139,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, label: str = "t
 
     The labels are chosen before they meet the texts. There are about
     ``max_rows`` at most, so they are broadcast and no text is shuffled.
-    Repeated labels count once; null keys have none.
+    Repeated labels count once; null keys have none. A column of ``docs`` with
+    the label's name is replaced.
     """
     chosen = labels.filter(F.col(label).isin(0, 1)).select(key, label).distinct()
     n = chosen.count()
     if n > max_rows:
         chosen = chosen.filter(_draw(key) / 3 < 1_000_000 * max_rows / n)
-    return docs.join(F.broadcast(chosen), key)
+    return docs.drop(label).join(F.broadcast(chosen), key)
 
 
 def _draw(key: str) -> Column:
