@@ -30,8 +30,11 @@ def _term_counts(prepared: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _idf(counts: DataFrame):
-    return IDF(inputCol="term_counts", outputCol="features").fit(counts)
+def _with_tfidf(counts: DataFrame) -> DataFrame:
+    """Add ``features``: the term counts times IDF weights fitted on these rows, if there are any."""
+    if counts.isEmpty():
+        return counts.withColumn("features", F.col("term_counts"))
+    return IDF(inputCol="term_counts", outputCol="features").fit(counts).transform(counts)
 
 
 def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +52,7 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """``comment_id, bucket, value``: term counts times IDF, zero weights kept."""
     counts = _term_counts(corpus.prepared(spark, folder, ["comment_id"]))
-    return fx.tfidf_entries(_idf(counts).transform(counts))
+    return fx.tfidf_entries(_with_tfidf(counts))
 
 
 def bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +70,7 @@ def featurize(prepared: DataFrame, materialize: bool = True) -> DataFrame:
     labelled = lb.with_flag(prepared, out="label")
     counts = (_term_counts(labelled) if materialize
               else fx.hashing_tf().transform(fx.with_space_tokens(labelled)).drop("tokens"))
-    return _idf(counts).transform(counts).select("comment_id", "clean_text", "label", "features")
+    return _with_tfidf(counts).select("comment_id", "clean_text", "label", "features")
 
 
 def build_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
