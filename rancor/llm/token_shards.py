@@ -18,6 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -62,12 +63,14 @@ def _sequences(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
         encoder, end = word_encoder(tokenizer_file), DOCUMENT_END.to_bytes(2, "little")
         if encoder.tokenizer.get_vocab_size() > DOCUMENT_END:
             raise ValueError(f"{tokenizer_file} has ids that don't fit in 16 bits")
+        compress = zstandard.ZstdCompressor(1).compress
         for batch in batches:
-            ids = [np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes() + end for text in batch["text"]]
+            ids = [compress(np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes() + end) for text in batch["text"]]
             yield batch[["group", "key"]].assign(ids=ids)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in zip(batch["group"], batch["ids"]))
+        decompress = zstandard.ZstdDecompressor().decompress
+        rows = (row for batch in batches for row in zip(batch["group"], map(decompress, batch["ids"])))
         for group, members in groupby(rows, key=itemgetter(0)):
             nth, rest, more = 0, b"", True
             while more:
@@ -111,8 +114,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, length:
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), n, key))
 
-    # The other side has two numbers for each ten thousand documents.
-    placed = (sequences.join(firsts, "group")
+    # The broadcast side has two numbers for each ten thousand documents.
+    placed = (sequences.join(F.broadcast(firsts), "group")
               .select(slot(F.col("first") + F.col("nth")).alias("slot"), F.col("ids").cast("string").alias("value"))
               .withColumn("shard", F.floor(F.col("slot") / per_shard)))
     (placed.repartitionByRange(max(1, -(-n // per_shard)), "shard").sortWithinPartitions("shard", "slot")
