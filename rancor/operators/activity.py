@@ -183,3 +183,22 @@ def hostile_reply_pairs(replies: DataFrame, latest: DataFrame, flag: str = "flag
     return (counted.join(targets, "parent_id").where(F.col("author") != F.col("target")).groupBy("author", "target")
             .agg(*[F.sum(name).cast("bigint").alias(name) for name in ("replies", "flagged_replies")])
             .where(F.col("flagged_replies") > 0))
+
+
+def join_runs(runs: DataFrame, gap_hours: int) -> DataFrame:
+    """Join an author's runs of comments wherever one starts at most ``gap_hours`` after another's end.
+
+    ``author, started, ended, comments``, where ``comments`` lists structs of
+    posting time and id, in that order. A single comment is a run of its own.
+    Runs are first joined within each day, so that the task that joins an
+    author's days gets few of them however much the author posts.
+    """
+    def joined(parts: DataFrame, *keys: Column) -> DataFrame:
+        length = F.unix_micros("ended") - F.unix_micros("started")
+        lasting = F.make_interval(hours=F.lit(gap_hours), secs=length.cast("decimal(18,0)") / 1_000_000)
+        return parts.groupBy("author", *keys, F.session_window("started", lasting)).agg(
+            F.min("started").alias("started"), F.max("ended").alias("ended"),
+            F.array_sort(F.flatten(F.collect_list("comments"))).alias("comments"))
+
+    days = joined(runs, F.date_trunc("day", "started").alias("day"))
+    return joined(days.drop("day", "session_window")).drop("session_window")

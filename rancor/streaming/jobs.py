@@ -25,12 +25,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rancor.functions import text as tx
 from rancor.operators import classifier as clf
-from rancor.operators.activity import utc_hour_start
+from rancor.operators.activity import join_runs, utc_hour_start
 from rancor.sources import models as model_io
 from rancor.sources.tables import COMMENTS_SCHEMA
+from rancor.sources.workspace import path_exists
 from rancor.streaming.first_rows import first_row_updates, new_first_rows
 from rancor.streaming.sources import body_flag, comment_stream
 
@@ -41,10 +43,17 @@ def _append_files(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
+def _read_output(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """The output table; empty while no file has arrived and nothing has been written."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out)
+
+
 def _totals(spark: SparkSession, out: str, keys: dict[str, str], counts: list[str]) -> DataFrame:
     """The stored ``counts`` of all batches, added up by ``keys`` (names and types)."""
     columns = [f"{name} {kind}" for name, kind in keys.items()] + [f"{name} bigint" for name in counts]
-    return (spark.read.schema(", ".join(columns)).parquet(out).groupBy(*keys)
+    return (_read_output(spark, out, ", ".join(columns)).groupBy(*keys)
             .agg(*[F.sum(name).alias(name) for name in counts]))
 
 
@@ -64,7 +73,7 @@ def ingest_distinct(spark: SparkSession, source: str, out: str, checkpoint: str,
     """
     stream = comment_stream(spark, source, max_files, with_arrival=False)
     _drain(_append_files(stream.dropDuplicates(["comment_id", "retrieved_on"]), out, checkpoint))
-    return spark.read.schema(COMMENTS_SCHEMA).parquet(out)
+    return _read_output(spark, out, COMMENTS_SCHEMA)
 
 
 def forum_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -153,10 +162,43 @@ def keyword_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     _drain(_first_row_job(spark, stream, ["comment_id"], [*FIRST_ROW_VALUES, "flag"], checkpoint, handle))
     # Declared, because a run without alerts leaves no file to infer it from.
-    alerts = spark.read.schema("comment_id bigint, forum_id bigint, author string, created_utc timestamp").parquet(out)
+    alerts = _read_output(spark, out, "comment_id bigint, forum_id bigint, author string, created_utc timestamp")
     return alerts.drop("batch_id")
 
 
+RUN_SCHEMA = "author string, started timestamp, ended timestamp, comments array<struct<created_utc: timestamp, comment_id: bigint>>"
+SPREE_SCHEMA = "author string, started timestamp, ended timestamp, flagged bigint, comment_ids array<bigint>, batch_id int"
+
+
+def hostile_sprees(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None,
+                   gap_hours: int = 6, at_least: int = 3) -> DataFrame:
+    """Authors who post ``at_least`` flagged comments, each at most ``gap_hours`` after the one before.
+
+    ``<out>/runs`` keeps each batch's flagged comments, joined into runs.
+    ``<out>/sprees`` gets, with each batch, all sprees of the authors flagged in
+    it, so that moderators see a spree as soon as it is one. A late comment may
+    extend or join sprees; those of an author's latest batch count.
+    """
+    stream = comment_stream(spark, source, max_files).withColumn("flag", body_flag())
+
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        flagged = fresh.where((F.col("flag") == 1.0) & (F.col("author") != "[deleted]")).select(
+            "author", F.col("created_utc").alias("started"), F.col("created_utc").alias("ended"),
+            F.array(F.struct("created_utc", "comment_id")).alias("comments"))
+        _append_batch(join_runs(flagged, gap_hours), f"{out}/runs", batch_id)
+        runs = _read_output(spark, f"{out}/runs", f"{RUN_SCHEMA}, batch_id int").where(F.col("batch_id") <= batch_id)
+        authors = runs.where(F.col("batch_id") == batch_id).select("author").distinct()
+        sprees = join_runs(runs.join(authors, "author", "left_semi"), gap_hours).where(F.size("comments") >= at_least)
+        _append_batch(sprees.select(
+            "author", "started", "ended", F.size("comments").cast("bigint").alias("flagged"),
+            F.col("comments.comment_id").alias("comment_ids")), f"{out}/sprees", batch_id)
+
+    _drain(_first_row_job(spark, stream, ["comment_id"], ["author", "created_utc", "flag"], checkpoint, handle))
+    sprees = _read_output(spark, f"{out}/sprees", SPREE_SCHEMA)
+    latest = sprees.groupBy("author").agg(F.max("batch_id").alias("batch_id"))
+    return sprees.join(latest, ["author", "batch_id"]).drop("batch_id")
+
+
 def score_stream(spark: SparkSession, source: str, model_path: str, out: str, checkpoint: str,
                  max_files: int | None = None) -> DataFrame:
     """Score each comment's first row with a saved model (loaded once) as it arrives.
@@ -178,4 +220,4 @@ def score_stream(spark: SparkSession, source: str, model_path: str, out: str, ch
     query = _first_row_job(spark, scored, ["comment_id"], ["usable", "probability", "prediction"],
                            checkpoint, handle)
     _drain(query)
-    return spark.read.schema("comment_id bigint, probability double, prediction double").parquet(out).drop("batch_id")
+    return _read_output(spark, out, "comment_id bigint, probability double, prediction double").drop("batch_id")

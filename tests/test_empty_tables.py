@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rancor.operators.classifier import OneClassError
-from rancor.plans import features, models
+from rancor.plans import features, models, topics
 from rancor.sources.tables import COMMENTS_SCHEMA
+from rancor.streaming import jobs as streams
 
 
 @pytest.fixture()
@@ -25,3 +28,15 @@ def test_feature_jobs_return_empty_tables(spark, no_comments):
 def test_training_says_that_classes_are_missing(spark, no_comments):
     with pytest.raises(OneClassError):
         models.toxicity_end_to_end(spark, no_comments)
+
+
+def test_there_are_no_topics_without_comments(spark, no_comments):
+    assert topics.discover_comment_topics(spark, no_comments).isEmpty()
+
+
+@pytest.mark.parametrize("job", [streams.ingest_distinct, streams.forum_totals, streams.hourly_flag_counts,
+                                 streams.hourly_flag_counts_watermarked, streams.keyword_alerts, streams.hostile_sprees],
+                         ids=lambda job: job.__name__)
+def test_streams_are_empty_before_the_first_file(spark, scratch, job):
+    os.makedirs(f"{scratch}/arriving")
+    assert job(spark, f"{scratch}/arriving", f"{scratch}/out", f"{scratch}/checkpoint").isEmpty()
