@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rancor.llm.common import ascii_lower, row_key, strip_ascii
+from rancor.llm.common import ascii_lower, row_key, stored, strip_ascii
 
 
 def _long_lines(text: Column, min_chars: int) -> Column:
@@ -51,6 +51,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                             F.explode(F.array_distinct(F.transform(lines, lambda x: x["hash"]))).alias("hash"))
                 .groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
                 .filter(F.col("n") >= min_docs).select("hash", "keeper"))
+    # Written, so that Spark can split a line that very many documents hold in the join below.
+    frequent = stored(frequent, "frequent-lines")
     dropped = (docs.select(row_key(docs, doc_id, text).alias("__row"), F.explode(lines).alias("line"))
                .select("__row", "line.position", "line.hash")
                .join(frequent, "hash")
