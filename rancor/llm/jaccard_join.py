@@ -6,7 +6,8 @@ only documents that share a prefix n-gram are compared.
 
 * Documents with equal sets are one class from the start.
 * Classes with the same prefix and set size form a group and are joined as one.
-* Group pairs are filtered by set sizes, by how many n-grams can still follow
+* Groups only meet groups whose set sizes are in the same or a neighbouring band.
+* Group pairs are filtered by their exact set sizes, by how many n-grams can still follow
   the shared one, and by a 256-bit parity map of each set: two maps differ in no
   more bits than the sets do in n-grams.
 * Members of the remaining pairs are compared by how many n-grams fall into each
@@ -23,6 +24,7 @@ size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -36,8 +38,6 @@ from pyspark.sql import functions as F
 from rancor.llm.common import stored
 from rancor.llm.components import connected_components
 
-#: A million ids take some tens of megabytes.
-MAX_BROADCAST_IDS = 1_000_000
 BITS = [f"bits{i}" for i in range(4)]
 SKETCH = ("id long, n long, digest binary, group_key binary, prefix array<long>, counts binary, "
           + ", ".join(f"{b} long" for b in BITS))
@@ -199,9 +199,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs ``a``-``b`` of ids whose full sets are similar enough."""
     pairs = stored(_likely(pairs, classes, percent), "jaccard-pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    if wanted.count() <= MAX_BROADCAST_IDS:  # then the texts needn't be shuffled to find those wanted
-        wanted = F.broadcast(wanted)
+    # Written, so that Spark knows its size and shuffles the texts only if it must.
+    wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "jaccard-wanted")
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor().compress
@@ -231,6 +230,21 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n_words: in
     return both.select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
+def _sharing_pairs(sides: DataFrame, percent: int) -> DataFrame:
+    """Each pair ``x``-``y`` of entries with a common ``gram``, but for those whose set sizes differ too much.
+
+    Sizes fall into bands so wide that similar sets are in the same or in
+    neighbouring bands. Entries only meet those of their own band and the next,
+    which splits the entries of a frequent n-gram.
+    """
+    band = F.floor(F.log("x.n") / math.log(100 / percent * (1 + 1e-9)))
+    left = sides.select("gram", F.posexplode(F.array(band, band + 1)).alias("up", "band"), "x",
+                        F.col("low").alias("low_x"), F.col("high").alias("high_x"))
+    right = sides.select("gram", band.alias("band"), F.col("x").alias("y"), F.col("low").alias("low_y"),
+                         F.col("high").alias("high_y"))
+    return left.join(right, ["gram", "band"]).filter((F.col("up") == 1) | (F.col("x.id") < F.col("y.id")))
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_words: int = 5,
                       percent: int = 80, common_share: float = 0.001) -> DataFrame:
     """For each document its set size ``n_shingles`` and ``component_id``.
@@ -286,10 +300,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     "jaccard-placed")
     whole = placed.groupBy("id").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     sides = shared.select("gram", "x").join(whole.withColumnRenamed("id", "__id"), F.col("x.id") == F.col("__id"))
-    left = sides.select("gram", "x", F.col("low").alias("low_x"), F.col("high").alias("high_x"))
-    right = sides.select("gram", F.col("x").alias("y"), F.col("low").alias("low_y"), F.col("high").alias("high_y"))
-    apart = (F.least("low_x", "low_y") != F.greatest("high_x", "high_y")) & (F.col("x.id") < F.col("y.id"))
-    group_pairs = (left.join(right, "gram").filter(
+    apart = F.least("low_x", "low_y") != F.greatest("high_x", "high_y")
+    group_pairs = (_sharing_pairs(sides, percent).filter(
         apart & _may_match("x", "y", percent, F.col("x.radius") + F.col("y.radius"))
         & _shared_gram_allows("x", "y", percent)).select(F.col("x.id").alias("g"), F.col("y.id").alias("h"))
         .union(whole.filter("low < high").select("id", "id")).distinct())
