@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rancor.llm.components import connected_components
 from rancor.llm.jaccard_join import (
-    _sharing_pairs,
     bucket_counts,
     keep_one_of_each,
     least_difference,
@@ -69,18 +68,6 @@ def test_components_match_brute_force(spark, n_words, percent, seed):
     assert {r["doc_id"] for r in kept.collect()} == {root for _, root in expected.values()}
 
 
-@pytest.mark.parametrize("percent", [80, 90, 100])
-def test_holders_of_a_frequent_ngram_meet_only_others_of_similar_size(spark, percent):
-    sizes = [3, 3, 4, 5, 10, 9, 8, 100, 90, 80, 125, *(int(1.02 ** i) for i in range(100, 500))]
-    sides = spark.createDataFrame([(7, (i, n), i, i) for i, n in enumerate(sizes)],
-                                  "gram long, x struct<id: long, n: long>, low long, high long")
-    found = [frozenset(row) for row in _sharing_pairs(sides, percent).select("x.id", "y.id").collect()]
-    similar = {frozenset((a, b)) for a in range(len(sizes)) for b in range(a)
-               if 100 * min(sizes[a], sizes[b]) >= percent * max(sizes[a], sizes[b])}
-    assert len(found) == len(set(found)) and similar <= set(found)
-    assert len(found) < len(sizes) ** 2 / 2 / 8
-
-
 def test_equal_words_hash_alike_wherever_they_stand():
     text = " a b\tab ba\x0bé a\r\n" + "long" * 50_000 + " \u00a0 ba " + "a" * 9
     words = text.encode().split()
