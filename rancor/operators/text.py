@@ -106,19 +106,32 @@ def remove_stopwords(df: DataFrame, tokens: str = "tokens", out: str = "filtered
     return remover.transform(df)
 
 
-def token_document_frequency(tokenized: DataFrame, key: str = "comment_id",
-                             tokens: str = "tokens") -> DataFrame:
-    """``token, docs, occurrences`` over all comments.
-
-    Counting is two-level: per (comment, token) first, which the map side
-    reduces completely because a comment's tokens sit in one task, then per
-    token with partial aggregation, so even a token found in every comment
-    moves only one row per task.
+def count_tokens(tokenized: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """Each row once for each of its distinct tokens, with ``token`` and ``occurrences`` in place of ``tokens``.
+
+    Tokens are counted within their row: sorted, equal ones stand side by side.
+    So no task has to hold the tokens of many rows.
+    """
+    kept = [c for c in tokenized.columns if c != tokens]
+    placed = F.transform("_sorted", lambda token, at: F.struct(token.alias("token"), at.alias("at")))
+    starts = F.filter(placed, lambda x: (x["at"] == 0) | (x["token"] != F.get("_sorted", x["at"] - 1)))
+    end = F.size("_sorted")
+    counts = F.transform("_starts", lambda x, i: F.struct(
+        x["token"].alias("token"),
+        (F.coalesce(F.get("_starts", i + 1)["at"], end) - x["at"]).cast("bigint").alias("occurrences")))
+    return (tokenized.select(*kept, F.sort_array(tokens).alias("_sorted")).withColumn("_starts", starts)
+            .select(*kept, F.inline(counts)))
+
+
+def token_document_frequency(tokenized: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """``token, docs, occurrences`` over all comments, of which each has one row.
+
+    Tokens are counted within each comment first, then added up with partial
+    aggregation, so even a token found in every comment moves only one row per
+    task, and a task's memory holds its distinct tokens only.
     """
-    per_doc = (tokenized.select(key, F.explode(tokens).alias("token"))
-               .groupBy(key, "token").agg(F.count(F.lit(1)).alias("n")))
-    return (per_doc.groupBy("token")
-            .agg(F.count(F.lit(1)).alias("docs"), F.sum("n").cast("bigint").alias("occurrences")))
+    return (count_tokens(tokenized.select(tokens), tokens).groupBy("token")
+            .agg(F.count(F.lit(1)).alias("docs"), F.sum("occurrences").alias("occurrences")))
 
 
 def top_tokens(tokenized: DataFrame, k: int = 100, tokens: str = "tokens") -> DataFrame:

@@ -23,6 +23,7 @@ from rancor.operators.sampling import assign_split, split_sizes
 from rancor.operators.threads import reply_depth
 from rancor.operators.validation import with_problem
 from rancor.operators.versions import latest_versions, merge_into, read_merged
+from rancor.plans import text as text_jobs
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -290,3 +291,19 @@ def test_first_rows_are_found_whatever_the_clock_says(spark):
                named_struct('_batch_time', greatest(seen, now), 'row', 2) AS last_arrival
         FROM VALUES (1, 500L, 100L), (2, 100L, 100L) AS t(id, seen, now)""")
     assert [tuple(r) for r in new_first_rows(updates).collect()] == [(2, 1.0)]
+
+
+def test_tokens_are_counted_within_each_row(spark):
+    rows = [(1, ["b", "a", "b", ""]), (1, ["b"]), (2, []), (3, None), (None, ["", ""])]
+    df = spark.createDataFrame(rows, "comment_id long, tokens array<string>")
+    counted = tops.count_tokens(df)
+    assert sorted(map(tuple, counted.collect()), key=repr) == sorted(
+        [(1, "", 1), (1, "a", 1), (1, "b", 2), (1, "b", 1), (None, "", 2)], key=repr)
+    frequency = tops.token_document_frequency(df)
+    assert sorted(map(tuple, frequency.collect())) == [("", 2, 3), ("a", 1, 1), ("b", 2, 3)]
+
+
+def test_no_task_groups_the_tokens_of_many_comments(spark, sf0001):
+    for job in (text_jobs.token_document_frequency,):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate(keys=[comment_id" not in plan
