@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rancor.functions.text import tokenize_space
 from rancor.operators import classifier as clf
 from rancor.operators.features import token_buckets
-from rancor.operators.text import prepare_latest
+from rancor.operators.text import count_tokens, prepare_latest
 from rancor.operators.versions import latest_versions
 from rancor.plans import corpus
 from rancor.plans.models import fit_keyword_model, truth_rows
@@ -55,8 +55,7 @@ def explain_toxic_predictions(spark: SparkSession, folder: str) -> DataFrame:
     coefficients, _ = clf.coefficients(model)
     weights = [(bucket, float(idf) * weight) for bucket, (idf, weight) in enumerate(zip(model.stages[2].idf.toArray(), coefficients))]
     toxic = clf.score(model, rows, keep=("comment_id", "clean_text")).where("prediction = 1.0")
-    terms = (toxic.select("comment_id", "margin", F.explode(tokenize_space("clean_text")).alias("term"))
-             .groupBy("comment_id", "margin", "term").agg(F.count(F.lit(1)).alias("occurrences")))
+    terms = count_tokens(toxic.select("comment_id", "margin", tokenize_space("clean_text").alias("tokens"))).withColumnRenamed("token", "term")
     # One row for each of the model's buckets, whose number is fixed.
     table = F.broadcast(spark.createDataFrame(weights, "bucket int, weight double"))
     return token_buckets(terms, "term").join(table, "bucket").select(

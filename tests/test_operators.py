@@ -23,6 +23,7 @@ from rancor.operators.sampling import assign_split, split_sizes
 from rancor.operators.threads import reply_depth
 from rancor.operators.validation import with_problem
 from rancor.operators.versions import latest_versions, merge_into, read_merged
+from rancor.plans import review
 from rancor.plans import text as text_jobs
 
 
@@ -304,6 +305,6 @@ def test_tokens_are_counted_within_each_row(spark):
 
 
 def test_no_task_groups_the_tokens_of_many_comments(spark, sf0001):
-    for job in (text_jobs.token_document_frequency,):
+    for job in (text_jobs.token_document_frequency, review.explain_toxic_predictions):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate(keys=[comment_id" not in plan
