@@ -19,7 +19,7 @@ from urllib.parse import quote
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rancor.llm.common import stored
@@ -75,6 +75,17 @@ def _frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"frame": frames + [compressor.compress(r) for r in records]})
 
 
+def deal_to_archives(rows: DataFrame, revisits: DataFrame, n_archives: int) -> DataFrame:
+    """``rows`` with their ``refers_to``, in one partition for each archive.
+
+    Revisits travel as rows of their own and meet their page there, so that payloads are shuffled once.
+    """
+    own = Window.partitionBy("page_id")
+    both = rows.withColumn("is_page", F.lit(True)).unionByName(revisits, allowMissingColumns=True)
+    return (both.repartition(n_archives, "page_id").withColumn("refers_to", F.max("refers_to").over(own))
+            .filter("is_page").drop("is_page"))
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, page_id: str = "page_id",
                    url: str = "url", html: str = "html", pages_per_archive: int = 20_000) -> None:
     """Write a record for each page into archives in the new folder ``path``.
@@ -92,9 +103,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, p
     revisits = (digests.filter(F.col("bytes") >= min_revisit_bytes).join(same, "digest")
                 .filter("page_id != refers_to").select("page_id", "refers_to").distinct())
     n_archives = max(1, -(-digests.count() // pages_per_archive), digests.rdd.getNumPartitions())
-    (rows.withColumn("digest", F.sha1("payload")).join(revisits, "page_id", "left")
+    (deal_to_archives(rows.withColumn("digest", F.sha1("payload")), revisits, n_archives)
      .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
-     .repartition(n_archives, "page_id")
      .mapInPandas(_frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
      .write.option("lineSep", EMPTY_FRAME).text(path))
 

@@ -19,7 +19,7 @@ from rancor.llm.jaccard_join import (
 )
 from rancor.llm.topk import nearest_by_product
 from rancor.llm.toxicity import fit_toxicity
-from rancor.llm.warc import archive_records, read_archives, write_archives
+from rancor.llm.warc import archive_records, deal_to_archives, read_archives, write_archives
 
 
 def near_copies(seed):
@@ -165,3 +165,13 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in model.score(odd).collect())
     nothing = fit_toxicity(docs.limit(0), "doc_id")
     assert {r["score"] for r in nothing.score(odd).collect()} == {0.0}
+
+
+def test_payloads_are_shuffled_once(spark):
+    pages = spark.createDataFrame([(i, bytes([i])) for i in range(9)], "page_id long, payload binary")
+    revisits = spark.createDataFrame([(1, 8), (2, 8)], "page_id long, refers_to long")
+    dealt = deal_to_archives(pages, revisits, 3)
+    assert {row.page_id: row.refers_to for row in dealt.collect()} == {i: 8 if i in (1, 2) else None for i in range(9)}
+    assert dealt.rdd.getNumPartitions() == 3
+    plan = dealt._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(page_id") == 1
