@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def processor(model_file: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model_file)
 
 
+def piece_ids(texts: pd.Series, model_file: str) -> pd.Series:
+    """Each text's ids as a packed array, as lists of numbers take nine times the memory."""
+    return pd.Series([np.array(processor(model_file).encode(text), dtype=np.int32) for text in texts], dtype=object)
+
+
 def split_text(text: str, chunk_chars: int) -> list[str]:
     """Chunks of at least ``chunk_chars``, each up to the next word start, without the blank there."""
     chunks, start = [], 0
@@ -44,7 +50,7 @@ def encode_texts(docs: DataFrame, model_file: str, output: str = "ids", text: st
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(processor(model_file).encode(texts.tolist(), num_threads=1), dtype=object)
+            yield piece_ids(texts, model_file)
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
@@ -69,6 +75,6 @@ def decode_ids(docs: DataFrame, model_file: str, ids: str = "ids", output: str =
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for lists in batches:
-            yield pd.Series(processor(model_file).decode([x.tolist() for x in lists]), dtype=object)
+            yield pd.Series([processor(model_file).decode(ids.tolist()) for ids in lists], dtype=object)
 
     return docs.withColumn(output, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from rancor.llm.jobs import write_documents_in_training_order
 from rancor.llm.packing import pack_documents, plan_sequences
-from rancor.llm.pieces import decode_ids, encode_texts
+from rancor.llm.pieces import decode_ids, encode_texts, piece_ids
 from rancor.llm.token_shards import (DOCUMENT_END, FILLER, describe_token_shards, permuted, read_token_shards,
                                      write_token_shards)
 from rancor.llm.word_ids import WordEncoder
@@ -136,3 +137,10 @@ def test_pieces_of_split_texts_and_round_trip(spark, docs, piece_file):
         for row in rows:
             assert row["ids"] == model.encode(row["text"] or "")
             assert row["decoded"] == (row["text"] or "")
+
+
+def test_piece_ids_are_packed(piece_file):
+    texts = ["A few words.", "", "naïve words"]
+    packed = piece_ids(pd.Series(texts), piece_file)
+    assert all(ids.dtype == np.int32 for ids in packed)
+    assert [ids.tolist() for ids in packed] == SentencePieceProcessor(model_file=piece_file).encode(texts)
