@@ -27,7 +27,7 @@ def processor(model_file: str) -> SentencePieceProcessor:
 
 
 def piece_ids(texts: pd.Series, model_file: str) -> pd.Series:
-    """Each text's ids as a packed array, as lists of numbers take nine times the memory."""
+    """Each text's ids as a packed array, as lists of numbers take several times the memory."""
     return pd.Series([np.array(processor(model_file).encode(text), dtype=np.int32) for text in texts], dtype=object)
 
 
