@@ -8,17 +8,20 @@ the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 #: A single blank between two characters that are no white space.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: How many rows of a batch are turned into Python objects at a time.
+SLICE_ROWS = 64
 
 
 @lru_cache(maxsize=1)
@@ -26,9 +29,16 @@ def processor(model_file: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model_file)
 
 
-def piece_ids(texts: pd.Series, model_file: str) -> pd.Series:
+def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in short arrays, so that few are held as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
+def piece_ids(texts: Iterable[str], model_file: str) -> list[np.ndarray]:
     """Each text's ids as a packed array, as lists of numbers take several times the memory."""
-    return pd.Series([np.array(processor(model_file).encode(text), dtype=np.int32) for text in texts], dtype=object)
+    return [np.array(processor(model_file).encode(text), dtype=np.int32) for text in texts]
 
 
 def split_text(text: str, chunk_chars: int) -> list[str]:
@@ -47,10 +57,10 @@ def encode_texts(docs: DataFrame, model_file: str, output: str = "ids", text: st
     Only texts longer than ``chunk_chars`` are split and moved. Repeated rows
     are encoded alike; a column named ``output`` is replaced.
     """
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield piece_ids(texts, model_file)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices(batches):
+            yield pa.array(piece_ids(texts.to_pylist(), model_file), pa.list_(pa.int32()))
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
@@ -72,9 +82,10 @@ def encode_texts(docs: DataFrame, model_file: str, output: str = "ids", text: st
 
 def decode_ids(docs: DataFrame, model_file: str, ids: str = "ids", output: str = "text") -> DataFrame:
     """Add ``output``, the text that the piece ids stand for; null ids give an empty text."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([processor(model_file).decode(ids.tolist()) for ids in lists], dtype=object)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in slices(batches):
+            arrays = lists.to_numpy(zero_copy_only=False)
+            yield pa.array([processor(model_file).decode(ids.tolist()) for ids in arrays], pa.string())
 
     return docs.withColumn(output, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))

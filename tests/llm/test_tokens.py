@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from rancor.llm.jobs import write_documents_in_training_order
 from rancor.llm.packing import pack_documents, plan_sequences
-from rancor.llm.pieces import decode_ids, encode_texts, piece_ids
+from rancor.llm.pieces import SLICE_ROWS, decode_ids, encode_texts, piece_ids, slices
 from rancor.llm.token_shards import (DOCUMENT_END, FILLER, describe_token_shards, permuted, read_token_shards,
                                      write_token_shards)
 from rancor.llm.word_ids import WordEncoder
@@ -144,3 +145,18 @@ def test_piece_ids_are_packed(piece_file):
     packed = piece_ids(pd.Series(texts), piece_file)
     assert all(ids.dtype == np.int32 for ids in packed)
     assert [ids.tolist() for ids in packed] == SentencePieceProcessor(model_file=piece_file).encode(texts)
+
+
+def test_few_rows_of_a_batch_are_python_objects_at_once():
+    batches = [pa.array(range(10 * SLICE_ROWS + 1)), pa.array([], pa.int64()), pa.array([7, None])]
+    parts = list(slices(batches))
+    assert max(map(len, parts)) == SLICE_ROWS
+    assert [x for part in parts for x in part.to_pylist()] == [*range(10 * SLICE_ROWS + 1), 7, None]
+
+
+def test_pieces_of_more_rows_than_a_slice(spark, piece_file):
+    texts = [f"Text {i} " * (i % 5) for i in range(3 * SLICE_ROWS + 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = decode_ids(encode_texts(docs, piece_file), piece_file, output="decoded").collect()
+    ids = SentencePieceProcessor(model_file=piece_file).encode(texts)
+    assert sorted((row["doc_id"], row["ids"], row["decoded"]) for row in rows) == list(zip(range(len(texts)), ids, texts))
