@@ -62,19 +62,23 @@ def fit_classifier(train: DataFrame, label_col: str = "label", text_col: str = "
                    sizes: tuple[int, int] | None = None, **params) -> PipelineModel:
     """Fit the pipeline on ``train``; raises :class:`OneClassError` on one class.
 
-    Pass the ``sizes`` of both classes when they are known and ``train`` is
-    cached; otherwise it is cached here and counted.
+    Terms are counted and hashed once: the passes of the IDF and of the
+    regression read the cached counts.  Pass the ``sizes`` of both classes when
+    they are known; otherwise the cached rows are counted.
     """
-    data = train.select(text_col, F.col(label_col).cast("double").alias(label_col))
+    tokens, hashing, *estimators = classifier_pipeline(label_col, text_col, **params).getStages()
     if sizes is not None:
         require_two_classes(*sizes)
-        return classifier_pipeline(label_col, text_col, **params).fit(data)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = train.select(text_col, F.col(label_col).cast("double").alias(label_col))
+    counted = (hashing.transform(tokens.transform(data)).select(label_col, hashing.getOutputCol())
+               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        check_two_classes(data, label_col)
-        return classifier_pipeline(label_col, text_col, **params).fit(data)
+        if sizes is None:
+            check_two_classes(counted, label_col)
+        fitted = Pipeline(stages=estimators).fit(counted)
     finally:
-        data.unpersist()
+        counted.unpersist()
+    return PipelineModel([tokens, hashing, *fitted.stages])
 
 
 def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ("comment_id",)) -> DataFrame:

@@ -64,6 +64,21 @@ def test_one_class_training_is_an_error(spark):
         clf.fit_classifier(df)
 
 
+def test_fitting_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    # Made-up texts.
+    rows = spark.createDataFrame([("you idiot", 1.0), ("so dumb", 1.0), ("nice day", 0.0), ("nice one", 0.0)],
+                                 "clean_text string, label double")
+    clf.fit_classifier(rows.withColumn("clean_text", counted("clean_text")), sizes=(2, 2))
+    assert read.value == 4
+
+
 def test_closed_form_logistic_fit(spark):
     # Three positives and one negative at x=1, one positive and three negatives at x=0:
     # the optimum is intercept -ln 3 and coefficient 2 ln 3, so p = 0.75 at x = 1.
