@@ -11,8 +11,10 @@ looked at twice. Many texts are divided at once, level by level.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from rancor.llm.common import stored
+from rancor.llm.pieces import WORD_START
 
 #: How the byte-level tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -59,19 +62,23 @@ class Vocabularies:
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.bytes_b = [bytes([int(name[3:-1], 16)]) if self.pieces.is_byte(i) else name.replace(PIECE_SPACE, " ").encode()
                         for i, name in enumerate(names)]
+        # No token of the split pattern spans a word start; a piece may, if its model was trained so.
+        self.by_word = not any(PIECE_SPACE in name.lstrip(PIECE_SPACE) for name in names)
         self.size_a, self.size_b = max(self.bytes_a) + 1, len(names)
         self.lengths_a = np.array([len(self.bytes_a.get(i, b"")) for i in range(self.size_a)])
         self.lengths_b = np.array([len(token) for token in self.bytes_b])
         self.written = [f"{i}{end}" for i in range(self.size_a) for end in ",|"] + \
                        [f"{i}{end}" for i in range(self.size_b) for end in (",", ";", "")]
 
-    def tokens(self, text: str) -> tuple[list[int], list[int]]:
-        """Both tokenizers' ids of a space and the text, or none where they don't spell exactly that."""
-        spelled = f" {text}".encode()
-        a, b = self.byte_level.encode_ordinary(f" {text}"), self.pieces.encode(text)
-        same = (b"".join(map(self.bytes_a.__getitem__, a)) == spelled
-                and b"".join(map(self.bytes_b.__getitem__, b)) == spelled)
-        return (a, b) if text and same else ([], [])
+    def split(self, text: str) -> list[str]:
+        """The text's words, each of which has its own tokens. An empty text has none."""
+        return [] if not text else WORD_START.split(text) if self.by_word else [text]
+
+    def tokens(self, words: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Both tokenizers' ids of a space and each word, or none where they don't spell exactly that."""
+        both = zip(words, map(self.byte_level.encode_ordinary, map(" ".__add__, words)), self.pieces.encode(words, num_threads=1))
+        # The first tokenizer takes bytes as they are; the second one may change or drop characters.
+        return [(a, b) if b"".join(map(self.bytes_b.__getitem__, b)) == f" {word}".encode() else ([], []) for word, a, b in both]
 
 
 @lru_cache(maxsize=1)
@@ -107,18 +114,21 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, last: np.ndarray) -> np.
     return np.sort(np.concatenate(cuts))
 
 
-def align(texts: list[str], both: Vocabularies) -> dict[str, pa.Array]:
-    """The values of ``COLUMNS`` for a batch of texts."""
-    ids = [both.tokens(text) for text in texts]
+def align_words(words: list[str], both: Vocabularies) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Each word's numbers of tokens and groups, its groups as text, and the links of all words in turn.
+
+    Words that one of the tokenizers can't spell have no groups. A link is the
+    B id times ``both.size_a`` plus the A id; there is one to a group.
+    """
+    ids = both.tokens(words)
     n_a, n_b = (np.array([len(x[side]) for x in ids], dtype=np.int64) for side in (0, 1))
-    a, b = (np.fromiter((i for x in ids for i in x[side]), np.int64) for side in (0, 1))
+    a, b = (np.fromiter(chain.from_iterable(x[side] for x in ids), np.int64) for side in (0, 1))
     ends_a, ends_b = np.cumsum(both.lengths_a[a]), np.cumsum(both.lengths_b[b])
     last_a, last_b = (np.cumsum(n)[n > 0] - 1 for n in (n_a, n_b))
 
     cuts = shared_cuts(ends_a, ends_b, last_a)
     cuts_b = np.searchsorted(ends_b, ends_a[cuts])
-    document = np.repeat(np.arange(len(texts)), n_a)[cuts]
-    n_groups = np.bincount(document, minlength=len(texts))
+    n_groups = np.bincount(np.repeat(np.arange(len(words)), n_a)[cuts], minlength=len(words))
 
     # Each group's ids in turn: those of the first tokenizer, then those of the second.
     after_a, after_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
@@ -129,15 +139,40 @@ def align(texts: list[str], both: Vocabularies) -> dict[str, pa.Array]:
     written = np.empty(len(a) + len(b), np.int64)
     written[place_a] = 2 * a + after_a
     written[place_b] = 2 * both.size_a + 3 * b + after_b
-    stops = np.cumsum(n_a + n_b)
-    groups = ["".join(map(both.written.__getitem__, written[stop - n:stop].tolist())) for stop, n in zip(stops, n_a + n_b)]
-
+    parts = map(both.written.__getitem__, written.tolist())
+    groups = ["".join(islice(parts, n)) for n in (n_a + n_b).tolist()]
     # No token is empty, so exactly one token of each side ends at a cut.
+    return n_a, n_b, n_groups, groups, b[cuts_b] * both.size_a + a[cuts]
+
+
+def align(texts: list[str], both: Vocabularies) -> dict[str, pa.Array]:
+    """The values of ``COLUMNS`` for a batch of texts.
+
+    Tokens of both tokenizers end where a word does. So each distinct word of
+    the batch is aligned once, and texts are put together from their words.
+    """
+    split = [both.split(text) for text in texts]
+    document = np.repeat(np.arange(len(texts)), [len(words) for words in split])
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, len(document))
+    *figures, groups, links = align_words(list(numbers), both)
+    n_links = figures[-1]
+
+    spelled = np.ones(len(texts), dtype=bool)
+    spelled[document[n_links[used] == 0]] = False
+    used, document = used[spelled[document]], document[spelled[document]]
+    totals = [np.bincount(document, n[used], len(texts)).astype(np.int64) for n in figures]
+    written = map(groups.__getitem__, used.tolist())
+    joined = [";".join(islice(written, n)) for n in np.bincount(document, minlength=len(texts)).tolist()]
+
+    sizes = n_links[used]
+    places = np.arange(sizes.sum()) + np.repeat((np.cumsum(n_links) - n_links)[used] - (np.cumsum(sizes) - sizes), sizes)
     pairs = both.size_a * both.size_b
-    keys, counts = np.unique(document * pairs + b[cuts_b] * both.size_a + a[cuts], return_counts=True)
+    keys, counts = np.unique(np.repeat(document, sizes) * pairs + links[places], return_counts=True)
     offsets = pa.array(np.searchsorted(keys, np.arange(len(texts) + 1) * pairs), pa.int32())
     linked_b, linked_a = np.divmod(keys % pairs, both.size_a)
-    return {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups), "groups": pa.array(groups, pa.string()),
+    return {**dict(zip(("n_a", "n_b", "n_groups"), map(pa.array, totals))), "groups": pa.array(joined, pa.string()),
             "links": pa.ListArray.from_arrays(offsets, pa.array((linked_b << B_SHIFT) + linked_a)),
             "link_counts": pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64)))}
 

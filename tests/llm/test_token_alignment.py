@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from rancor.llm.jobs import align_document_tokens
-from rancor.llm.token_alignment import BATCH_CHARS, shared_cuts, vocabularies
+from rancor.llm.token_alignment import BATCH_CHARS, Vocabularies, align, shared_cuts, vocabularies
 
 TEXTS = [None, "", " ", "Hello, World! It's 3.14", "naïve ÉTÉ straße Σίσυφος", "a  b \x00 \x1c c\r\n\n", "<|endoftext|> <s> x",
          "emoji 🙂🙂 don't!!?", "a lower ▁ bar", "漢字かな交じり文" * 50, "long " * 3000, "unbroken" * 2000, "same text", "same text",
@@ -64,6 +64,28 @@ def plain_groups(text, tokenizers):
     return groups
 
 
+def test_each_distinct_word_is_encoded_once():
+    class Watched(Vocabularies):
+        def tokens(self, words):
+            seen.extend(words)
+            return super().tokens(words)
+
+    seen = []
+    found = align(["one two one", "two  two", "", "one"], Watched(*files()))
+    assert seen == ["one", "two", "two  two"]
+    assert [n > 0 for n in found["n_a"].to_pylist()] == [True, True, False, True]
+
+
+def test_pieces_may_span_words(tmp_path):
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(["of the day", "of the sea", "of the sun"] * 20), model_prefix=str(tmp_path / "spanning"),
+        vocab_size=40, model_type="bpe", split_by_whitespace=False, hard_vocab_limit=False, minloglevel=2)
+    both = Vocabularies(files()[0], str(tmp_path / "spanning.model"))
+    found = align(["of the sea"], both)
+    assert found["n_b"].to_pylist() == [len(both.pieces.encode("of the sea"))]
+    assert found["n_b"][0].as_py() < 3
+
+
 def expected_rows(texts, tokenizers):
     all_groups = [plain_groups(text or "", tokenizers) for text in texts]
     counts = Counter((a[-1], b[-1]) for groups in all_groups for a, b in groups)
