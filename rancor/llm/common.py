@@ -1,4 +1,4 @@
-"""What several operators of this subpackage share: ASCII text rules and written tables."""
+"""What several operators of this subpackage share: ASCII text rules, byte-level vocabularies and written tables."""
 
 from __future__ import annotations
 
@@ -27,6 +27,13 @@ def strip_ascii(text: Column) -> Column:
     return F.btrim(text, F.lit(ASCII_SPACE))
 
 
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
 def row_key(docs: DataFrame, doc_id: str, text: str) -> Column:
     """A key of one document row that holds up when ids are null or repeated.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from rancor.llm.common import stored
+from rancor.llm.common import byte_characters, stored
 from rancor.llm.pieces import WORD_START
 
 #: How the byte-level tokenizer splits text before it merges bytes.
@@ -40,13 +40,6 @@ COLUMNS = [*FIGURES, T.StructField("groups", T.StringType()),
            *[T.StructField(name, T.ArrayType(T.LongType())) for name in ("links", "link_counts")]]
 
 
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 class Vocabularies:
     """The two tokenizers, the bytes of each of their tokens, and the ids as text with what may follow them."""
 

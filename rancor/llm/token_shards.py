@@ -18,6 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,17 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return result.astype(np.int64)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """``group``, ``key`` and each text's compressed ids. Only one text at a time is a Python object."""
+    encoder, end = word_encoder(tokenizer_file), DOCUMENT_END.to_bytes(2, "little")
+    if encoder.tokenizer.get_vocab_size() > DOCUMENT_END:
+        raise ValueError(f"{tokenizer_file} has ids that don't fit in 16 bits")
+    compress = zstandard.ZstdCompressor(1).compress
+    for batch in batches:
+        ids = [compress(np.frombuffer(encoder.encode(text.as_py()), "<u4").astype("<u2").tobytes() + end) for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["group"], batch["key"], pa.array(ids, pa.binary())], ["group", "key", "ids"])
+
+
 def _sequences(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
     """``group``, ``nth`` and ``ids``: sequences of ``length`` - 1 ids, as the shards' separator is the last.
 
@@ -59,15 +71,6 @@ def _sequences(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
     """
     size = 2 * (length - 1)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = word_encoder(tokenizer_file), DOCUMENT_END.to_bytes(2, "little")
-        if encoder.tokenizer.get_vocab_size() > DOCUMENT_END:
-            raise ValueError(f"{tokenizer_file} has ids that don't fit in 16 bits")
-        compress = zstandard.ZstdCompressor(1).compress
-        for batch in batches:
-            ids = [compress(np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes() + end) for text in batch["text"]]
-            yield batch[["group", "key"]].assign(ids=ids)
-
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decompress = zstandard.ZstdDecompressor().decompress
         rows = (row for batch in batches for row in zip(batch["group"], map(decompress, batch["ids"])))
@@ -88,7 +91,7 @@ def _sequences(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
 
     n_groups = -(-docs.count() // GROUP_DOCS)
     dealt = docs.withColumn("group", F.pmod(F.shiftright("key", 32), F.lit(max(1, n_groups))))
-    return (dealt.mapInPandas(encode, "group long, key long, ids binary")
+    return (dealt.mapInArrow(lambda batches: encode_batches(batches, tokenizer_file), "group long, key long, ids binary")
             .repartition("group").sortWithinPartitions("group", "key").mapInPandas(cut, "group long, nth long, ids binary"))
 
 

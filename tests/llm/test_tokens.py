@@ -1,7 +1,9 @@
 """Token ids, packing, training order and piece encoding on small texts made up for these tests."""
 
 import os
+import tracemalloc
 import zlib
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -15,9 +17,9 @@ from tokenizers import Tokenizer
 from rancor.llm.jobs import write_documents_in_training_order
 from rancor.llm.packing import pack_documents, plan_sequences
 from rancor.llm.pieces import SLICE_ROWS, decode_ids, encode_texts, piece_ids, slices
-from rancor.llm.token_shards import (DOCUMENT_END, FILLER, describe_token_shards, permuted, read_token_shards,
-                                     write_token_shards)
-from rancor.llm.word_ids import WordEncoder
+from rancor.llm.token_shards import (DOCUMENT_END, FILLER, describe_token_shards, encode_batches, permuted,
+                                     read_token_shards, write_token_shards)
+from rancor.llm.word_ids import LONGEST_KEPT, WordEncoder
 
 TEXTS = [None, "", "Hello, World! It's 3.14", "naïve ÉTÉ straße Σίσυφος", "a b \x00 \x1c c", "<|endoftext|> x",
          "emoji 🙂🙂 don't!!?", "é combining", "long " * 3000, "unbroken" * 2000, "same text", "same text"]
@@ -42,11 +44,15 @@ def whole(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+@cache
+def forgetful_encoder():
+    return WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 100)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60))
 def test_word_by_word_ids_are_those_of_the_text(text):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoder = test_word_by_word_ids_are_those_of_the_text.__dict__.setdefault("encoder", WordEncoder(path, 100))
+    encoder = forgetful_encoder()
     expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
 
@@ -124,6 +130,34 @@ def test_every_document_ends_once(spark, sf0001):
     assert rows.agg({"documents_ended": "sum"}).first()[0] == spark.read.parquet(f"{sf0001}/documents.parquet").count()
 
 
+def test_a_batch_of_texts_is_encoded_without_copying_it(word_file):
+    numbers = pa.array(range(2000))
+    texts = pa.array([str(i).ljust(10_000) for i in range(2000)])
+    batch = pa.RecordBatch.from_arrays([numbers, numbers, texts], ["group", "key", "text"])
+    list(encode_batches([batch.slice(0, 1)], word_file))
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in encode_batches([batch], word_file))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2000 and peak < batch.nbytes / 4
+
+
+def test_merged_letters_have_the_ids_of_the_tokenizer(word_file):
+    encoder = WordEncoder(word_file)
+    letters = [chr(code) for code in range(0x300) if chr(code).isalpha()]
+    for word in [*encoder.tokenizer.get_vocab(), *letters, *(letter * 7 + "Ab" for letter in letters), "naïvely***", "ends'"]:
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == whole(encoder.tokenizer, word)[:-1]
+
+
+def test_long_words_are_encoded_but_not_remembered(word_file):
+    encoder = WordEncoder(word_file)
+    for word in ("unbroken" * 50, "漢字" * 500, "short"):
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == whole(encoder.tokenizer, word)[:-1]
+    assert "short" in encoder and max(map(len, encoder)) <= LONGEST_KEPT
+
+
 def test_other_tokenizers_are_refused():
     with pytest.raises(ValueError, match="word by word"):
         WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
